@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +28,7 @@ def fold_name(name: str) -> str:
     return "".join(ch for ch in s if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_country_name(names: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_name`; null stays null."""
     return names.map(fold_name, na_action="ignore")

@@ -276,3 +276,9 @@ def seizure_losses_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     valued = seizures.ingest_seizure_value(t.drug_prices, t.drug_seizures, t.country_aliases)
     return seizures.seizure_losses_by_region(valued, t.country_groups)
+
+
+def snake_case_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from indicatorlake.plans.headers import snake_case_headers as _snake
+
+    return _snake(Tables(spark, tables_dir).sheet_cells)

@@ -21,9 +21,14 @@ from indicatorlake.functions.country import fold_country_name
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only when the table is proven to hold at most ``max_rows`` rows.
+
+    ``bound`` is an optional cheaper table with at least as many rows as
+    ``df`` (its source before a filter or grouping); counting it proves the
+    same bound without evaluating ``df``.
+    """
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -54,7 +59,7 @@ def alias_conflicts(aliases: DataFrame) -> DataFrame:
 
 def name_codes(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Resolve a one-column table of distinct raw names to ``(name, iso3)``."""
-    index = broadcast_if_small(alias_index(aliases))
+    index = broadcast_if_small(alias_index(aliases), bound=aliases)
     return (
         names.select(F.col("name"), fold_country_name(F.col("name")).alias("folded"))
         .join(index, "folded", "left")
@@ -111,3 +116,9 @@ def attach_classifiers(facts: DataFrame, groups: DataFrame, keep_country: bool =
     joined = facts.join(dim, facts["country"] == dim["iso3"], "left")
     cols = [facts[c] for c in facts.columns if keep_country or c != "country"]
     return joined.select(*cols, *[dim[c] for c in groups.columns])
+
+
+# Reference SQL (DuckDB, raw tables as views) for the classifier key check.
+CLASSIFIER_KEY_VIOLATIONS_SQL = """
+SELECT iso3, count(*) AS rows FROM country_groups GROUP BY iso3 HAVING iso3 IS NULL OR count(*) > 1
+"""

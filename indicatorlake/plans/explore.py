@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from indicatorlake import schema
 from indicatorlake.operators.reshape import pivot_mean
 
-ONE = F.lit(1)
 
 
 def _nonnull(*cols: str) -> Column:
@@ -31,7 +30,7 @@ def catalog(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return (
         table.where(_nonnull(*keys))
         .groupBy(*keys)
-        .agg(F.count(ONE).alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(*keys, "count")
     )
 
@@ -65,7 +64,7 @@ def describe(table: DataFrame, exact: bool = True, accuracy: int = 10_000) -> Da
     return (
         m.groupBy("indicator_code")
         .agg(
-            F.count(ONE).alias("count"),
+            F.count(F.lit(1)).alias("count"),
             F.avg("m").alias("mean"),
             F.stddev_samp("m").alias("std"),
             F.min("m").alias("min"),
@@ -85,7 +84,7 @@ def describe(table: DataFrame, exact: bool = True, accuracy: int = 10_000) -> Da
 def profile_columns(table: DataFrame) -> DataFrame:
     """Each column's position, type and non-null count, with the row count, from one scan."""
     fields = table.schema.fields
-    counts = table.agg(F.count(ONE).alias("__rows"), *[F.count(f.name).alias(f"__c{i}") for i, f in enumerate(fields)])
+    counts = table.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(f.name).alias(f"__c{i}") for i, f in enumerate(fields)])
     stack = F.explode(F.array(*[
         F.struct(
             F.lit(f.name).alias("column_name"),
@@ -124,7 +123,7 @@ def region_indicator_panel(table: DataFrame, region: str = "Africa") -> DataFram
     return (
         table.where((F.col("region_name") == region) & _nonnull("country", "year", "indicator_code", "value"))
         .groupBy("country", "year", "indicator_code")
-        .agg(F.avg("value").alias("value"), F.count(ONE).alias("rows"))
+        .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("rows"))
     )
 
 
@@ -137,7 +136,7 @@ def tax_indicator_panel(table: DataFrame, countries: tuple[str, ...] = ("USA", "
             & _nonnull("year", "value")
         )
         .groupBy("country", "year", "indicator_code")
-        .agg(F.avg("value").alias("value"), F.count(ONE).alias("rows"))
+        .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("rows"))
     )
 
 
@@ -147,7 +146,7 @@ def indicator_coverage(table: DataFrame) -> DataFrame:
         table.where(F.col("indicator_code").isNotNull())
         .groupBy("indicator_code")
         .agg(
-            F.count(ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("valued"),
             F.count_if(~valued).alias("coded_missing"),
             F.count_distinct(F.when(valued, F.col("country"))).alias("countries"),
@@ -164,7 +163,7 @@ def country_coverage(table: DataFrame) -> DataFrame:
         table.where(F.col("country").isNotNull())
         .groupBy("country")
         .agg(
-            F.count(ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.count("value").alias("valued"),
             F.count_distinct(F.when(valued, F.col("indicator_code"))).alias("indicators"),
             F.count_distinct(F.when(valued, F.col("source"))).alias("sources"),
@@ -177,7 +176,7 @@ def missing_code_summary(table: DataFrame) -> DataFrame:
     return (
         table.where(F.col("value_meta").isNotNull())
         .groupBy("source", "value_meta")
-        .agg(F.count(ONE).alias("rows"), F.count("value").alias("numeric"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("numeric"))
     )
 
 
@@ -186,7 +185,7 @@ def duplicate_observation_keys(table: DataFrame) -> DataFrame:
         table.where(_nonnull("country", "year", "indicator_code"))
         .groupBy("country", "year", "indicator_code")
         .agg(
-            F.count(ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.count_distinct("value").alias("distinct_values"),
             F.count_distinct("source").alias("sources"),
             F.count_distinct("collection").alias("collections"),
@@ -202,7 +201,7 @@ def indicator_label_conflicts(table: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("indicator_label").alias("labels"),
             F.count_distinct("source").alias("sources"),
-            F.count(ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
         )
         .where(F.col("labels") > 1)
     )
@@ -215,7 +214,7 @@ def income_group_indicator_means(table: DataFrame) -> DataFrame:
         .agg(
             F.avg("value").alias("mean_value"),
             F.count_distinct("country").alias("countries"),
-            F.count(ONE).alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
         )
     )
 
@@ -230,7 +229,7 @@ def latest_indicator_values(table: DataFrame) -> DataFrame:
     per_year = (
         table.where(_nonnull("country", "year", "indicator_code", "value"))
         .groupBy("country", "indicator_code", "year")
-        .agg(F.avg("value").alias("value"), F.count(ONE).alias("rows"))
+        .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("rows"))
     )
     return per_year.groupBy("country", "indicator_code").agg(
         F.max("year").alias("latest_year"),
@@ -244,6 +243,6 @@ def approx_country_counts(table: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
         table.where(_nonnull("indicator_code", "country", "value"))
         .groupBy("indicator_code")
-        .agg(F.approx_count_distinct("country", rsd).alias("__c"), F.count(ONE).alias("rows"))
+        .agg(F.approx_count_distinct("country", rsd).alias("__c"), F.count(F.lit(1)).alias("rows"))
         .select("indicator_code", F.least("__c", "rows").cast("bigint").alias("countries"), "rows")
     )

@@ -149,3 +149,70 @@ def ingest_publisher_bundle(cells: DataFrame, tax: DataFrame, dump: DataFrame, s
             ingest_governance(scores),
         ])
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the dump, tax-gap and governance rows.
+INDICATOR_DUMP_ROWS_SQL = """
+WITH kept AS (
+  SELECT * FROM dev_indicators
+  WHERE indicator_code IN ('FS.AST.DOMS.GD.ZS','FB.BNK.CAPA.ZS','FD.RES.LIQU.AS.ZS','GC.TAX.TOTL.GD.ZS',
+    'IQ.CPA.PUBS.XQ','IQ.CPA.PADM.XQ','FX.OWN.TOTL.YG.ZS','FX.OWN.TOTL.OL.ZS','CM.MKT.LCAP.CD',
+    'NY.GDP.MKTP.CD','DT.NFL.BOND.CD','BN.RES.INCL.CD','DT.DOD.DSTC.CD','CC.EST')
+), long AS (
+  UNPIVOT kept ON COLUMNS('^y[0-9]{4}$') INTO NAME year_col VALUE value
+)
+SELECT country_code AS country, CAST(substr(year_col, 2, 4) AS BIGINT) AS year, value,
+       CAST(NULL AS VARCHAR) AS value_meta, indicator_code, indicator_name AS indicator_label,
+       'World Bank' AS source, 'WDI' AS database, 'WDI' AS collection
+FROM long WHERE value IS NOT NULL
+"""
+
+ALL_INDICATOR_DUMP_ROWS_SQL = """
+WITH long AS (
+  UNPIVOT dev_indicators ON COLUMNS('^y[0-9]{4}$') INTO NAME year_col VALUE value
+)
+SELECT country_code AS country, CAST(substr(year_col, 2, 4) AS BIGINT) AS year, value,
+       CAST(NULL AS VARCHAR) AS value_meta, indicator_code, indicator_name AS indicator_label,
+       'World Bank' AS source, 'WDI' AS database, 'WDI' AS collection
+FROM long WHERE value IS NOT NULL
+"""
+
+TAX_GAP_ROWS_SQL = """
+WITH long AS (
+  SELECT year, iso3_code, indicator_code, indicator_name, indicator_unit, m.measure, m.txt
+  FROM tax_capacity,
+  LATERAL (VALUES ('value', value), ('buoyancy', buoyancy), ('capacity', capacity), ('gap', gap),
+                  ('tax_revenue_percent', tax_revenue_percent)) AS m(measure, txt)
+), parsed AS (
+  SELECT *, trim(txt, E' \\t\\n\\r\\f\\v') AS t FROM long
+)
+SELECT iso3_code AS country, year, CAST(t AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS value_meta,
+       indicator_code, concat_ws(' - ', indicator_name, indicator_unit, measure) AS indicator_label,
+       'World Bank' AS source, 'WB_TAX CPACITY AND GAP.xlsx' AS database, 'TAXGAP' AS collection
+FROM parsed
+WHERE regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""
+
+GOVERNANCE_ROWS_SQL = """
+WITH raw AS (
+  SELECT code AS country, year, indicator AS indicator_code,
+         CASE WHEN estimate IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+              '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL
+              ELSE estimate END AS v
+  FROM governance_scores
+), t AS (
+  SELECT *, replace(trim(v, E' \\t\\n\\r\\f\\v'), ',', '') AS t FROM raw WHERE v IS NOT NULL
+)
+SELECT country, year,
+       CASE WHEN t IN ('D', 'N/A', '..', 'N/D', '-', '', 'o', 'n') THEN NULL
+            WHEN t = 'Yes' THEN 1.0 WHEN t = 'No' THEN 0.0 ELSE CAST(t AS DOUBLE) END AS value,
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
+            ELSE t END AS value_meta,
+       indicator_code,
+       CASE indicator_code WHEN 'va' THEN 'Voice and Accountability'
+            WHEN 'pv' THEN 'Political Stability and Absence of Violence/Terrorism'
+            WHEN 'ge' THEN 'Government Effectiveness' WHEN 'rq' THEN 'Regulatory Quality'
+            WHEN 'rl' THEN 'Rule of Law' WHEN 'cc' THEN 'Control of Corruption' END AS indicator_label,
+       'World Bank' AS source, 'wgidataset.xlsx' AS database, 'WGI' AS collection
+FROM t
+"""

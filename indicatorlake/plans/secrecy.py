@@ -34,3 +34,30 @@ def ingest_secrecy_index(scores: DataFrame, key: str = "iso3",
         F.lit(presets.SECRECY_DATABASE).alias("collection"),
     )
     return out if raw else clean_observations(out)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the secrecy index rows.
+SECRECY_INDEX_ROWS_SQL = """
+WITH numbered AS (
+  SELECT * EXCLUDE (jurisdiction_note) FROM secrecy_scores
+), long AS (
+  UNPIVOT numbered ON COLUMNS(* EXCLUDE (iso3)) INTO NAME header VALUE v
+), t AS (
+  SELECT iso3 AS country, header, replace(trim(v, E' \\t\\n\\r\\f\\v'), ',', '') AS t
+  FROM long
+  WHERE v NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                  '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+)
+SELECT country,
+       CASE WHEN CAST(regexp_extract(header, '([0-9]{2,4})', 1) AS BIGINT) > 50
+            THEN CAST(regexp_extract(header, '([0-9]{2,4})', 1) AS BIGINT)
+            ELSE CAST(regexp_extract(header, '([0-9]{2,4})', 1) AS BIGINT) + 2000 END AS year,
+       CASE WHEN t IN ('D', 'N/A', '..', 'N/D', '-', '', 'o', 'n') THEN NULL
+            WHEN t = 'Yes' THEN 1.0 WHEN t = 'No' THEN 0.0 ELSE CAST(t AS DOUBLE) END AS value,
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
+            ELSE t END AS value_meta,
+       regexp_replace(header, '[0-9]{2,4}', '', 'g') AS indicator_code,
+       header AS indicator_label,
+       'TJN' AS source, 'Financial Secrecy Index (FSI)' AS database, 'Financial Secrecy Index (FSI)' AS collection
+FROM t
+"""

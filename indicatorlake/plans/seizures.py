@@ -142,3 +142,39 @@ def seizure_losses_by_region(valued: DataFrame, groups: DataFrame) -> DataFrame:
         F.count_distinct("country").alias("countries"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the price and seizure quality reports.
+PRICE_DUPLICATES_SQL = """
+SELECT country_territory AS country_name, drug, year, count(*) AS prices,
+       min(CASE WHEN unit = 'Grams' THEN typical_usd * 1000 ELSE typical_usd END) AS min_price,
+       max(CASE WHEN unit = 'Grams' THEN typical_usd * 1000 ELSE typical_usd END) AS max_price
+FROM drug_prices
+WHERE unit IN ('Grams', 'Kilograms') AND country_territory IS NOT NULL AND drug IS NOT NULL AND year IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) > 1
+"""
+
+UNMATCHED_SEIZURES_SQL = """
+SELECT s.country AS country_name, s.reference_year AS year, count(*) AS unmatched,
+       coalesce(sum(s.kilograms), 0.0) AS kilograms
+FROM drug_seizures s
+WHERE s.country IS NOT NULL AND s.reference_year IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM drug_prices p
+    WHERE p.unit IN ('Grams', 'Kilograms') AND p.country_territory = s.country
+      AND p.drug = s.drug_name AND p.year = s.reference_year)
+GROUP BY 1, 2
+"""
+
+SEIZURE_LOSSES_BY_COUNTRY_TEXT_SQL = """
+WITH p AS (
+  SELECT country_territory, drug, year,
+         CASE WHEN unit = 'Grams' THEN typical_usd * 1000 ELSE typical_usd END AS price
+  FROM drug_prices WHERE unit IN ('Grams', 'Kilograms')
+)
+SELECT s.country AS country_name, s.reference_year AS year, coalesce(sum(s.kilograms * p.price), 0.0) AS value
+FROM drug_seizures s JOIN p
+  ON p.country_territory = s.country AND p.drug = s.drug_name AND p.year = s.reference_year
+GROUP BY 1, 2
+"""

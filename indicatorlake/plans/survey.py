@@ -70,7 +70,7 @@ def block_columns(cells: DataFrame, merges: DataFrame, manifest: DataFrame) -> D
 
 def header_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame) -> DataFrame:
     """The indicator blocks of every survey sheet with their labels and years in column order."""
-    manifest = broadcast_if_small(survey_manifest(bounds))
+    manifest = broadcast_if_small(survey_manifest(bounds), bound=bounds)
     cols = block_columns(cells, merges, manifest)
     return (
         cols.groupBy(*SHEET, "min_col", "max_col", "label")
@@ -114,7 +114,7 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
     through a short table of exact fallback names. Values that are blank or
     a reader null token are null; nothing is deduplicated.
     """
-    manifest = broadcast_if_small(survey_manifest(bounds, prefix))
+    manifest = broadcast_if_small(survey_manifest(bounds, prefix), bound=bounds)
     cells = cells.where(F.col("workbook").startswith(prefix))
     if check:
         require_sheets(cells, manifest, "survey ingestion")
@@ -152,7 +152,7 @@ def survey_observations(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
 def survey_sheet_report(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
                         prefix: str = presets.SURVEY_PREFIX) -> DataFrame:
     """Per manifest sheet: presence, blocks, data rows, long rows, and skipped header cells."""
-    manifest = broadcast_if_small(survey_manifest(bounds, prefix))
+    manifest = broadcast_if_small(survey_manifest(bounds, prefix), bound=bounds)
     cells = cells.where(F.col("workbook").startswith(prefix))
     present = cells.select(*SHEET).distinct().withColumn("present", F.lit(True))
     cols = block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest)

@@ -29,7 +29,7 @@ def ingest_trade_gaps(cells: DataFrame, bounds: DataFrame, aliases: DataFrame,
     in which case they take that code. Blank cells and null tokens drop out
     in cleaning.
     """
-    manifest = broadcast_if_small(trade_gap_manifest(bounds, prefix))
+    manifest = broadcast_if_small(trade_gap_manifest(bounds, prefix), bound=bounds)
     cells = cells.where(F.col("workbook").startswith(prefix))
     if check:
         require_sheets(cells, manifest, "trade-gap ingestion")
