@@ -19,7 +19,7 @@ VERSION_PREFIX = "version="
 COMMIT_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -27,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, root = _fs(spark, table_path)
+    fs, root = filesystem(spark, table_path)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
