@@ -282,3 +282,9 @@ def snake_case_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from indicatorlake.plans.headers import snake_case_headers as _snake
 
     return _snake(Tables(spark, tables_dir).sheet_cells)
+
+
+def resolve_country_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from indicatorlake.plans.countries import resolve_country_fuzzy as _fuzzy
+
+    return _fuzzy(Tables(spark, tables_dir))
