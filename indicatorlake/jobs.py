@@ -20,7 +20,8 @@ from indicatorlake.sources.tables import Tables
 
 
 def _table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build.indicator_table(Tables(spark, tables_dir))
+    """The indicator table of these inputs: built and stored once, then scanned."""
+    return build.stored_indicator_table(spark, tables_dir, f"{workspace_dir(spark)}/indicator_tables")
 
 
 # --- sources -----------------------------------------------------------------

@@ -186,6 +186,52 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
     )
 
 
+def code_fingerprint() -> str:
+    """Digest of this package's source, so a changed build never reuses an older table."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        digest.update(f.relative_to(root).as_posix().encode())
+        digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+# Raw tables the build reads.
+BUILD_INPUTS = (
+    "sheet_bounds", "sheet_cells", "sheet_merges", "country_aliases", "tax_capacity", "dev_indicators",
+    "governance_scores", "secrecy_scores", "drug_prices", "drug_seizures", "country_groups",
+)
+
+
+def stored_indicator_table(spark: SparkSession, tables_dir: str, root: str,
+                           mode: BuildMode = BuildMode()) -> DataFrame:
+    """The indicator table for these inputs, built once and then read from storage.
+
+    The storage folder is keyed by the build mode and a fingerprint of the
+    input files, so changed inputs get a fresh build while repeated analyses
+    of the same inputs are pruned Parquet scans. Column order and types are
+    those of the lazy plan.
+    """
+    from indicatorlake.sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + code_fingerprint()
+    tag = "reference" if mode == BuildMode.reference() else "default"
+    path = f"{root.rstrip('/')}/{tag}-{key}"
+    if not store.committed_versions(spark, path):
+        build_indicator_table(spark, tables_dir, path, mode)
+    return store.read_table_version(spark, path).select(*table_columns(Tables(spark, tables_dir), mode))
+
+
+def table_columns(t: Tables, mode: BuildMode = BuildMode()) -> list:
+    """The indicator table's columns in order with their types, without planning the build."""
+    clean = [F.col(c).cast(tp).alias(c) for c, tp in schema.CLEAN_TYPES.items()
+             if mode.keep_country or c != "country"]
+    return clean + [F.col(f.name).cast(f.dataType).alias(f.name) for f in t.country_groups.schema.fields]
+
+
 def source_report(spark: SparkSession, tables_dir: str, mode: BuildMode = BuildMode()) -> DataFrame:
     """Per build source: rows, columns, and ok or the error text."""
     t = Tables(spark, tables_dir)

@@ -73,3 +73,26 @@ def reload_partitioned(spark: SparkSession, table_path: str, like: DataFrame) ->
     """Load the newest version with the columns, order and types of ``like``."""
     df = read_table_version(spark, table_path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of every file under the given paths: name, size and modification time.
+
+    A listing of file metadata only, so it is cheap however large the files are.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, root = filesystem(spark, path)
+        if not fs.exists(root):
+            digest.update(f"{path}:absent".encode())
+            continue
+        files = fs.listFiles(root, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:16]
