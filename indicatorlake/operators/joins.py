@@ -28,7 +28,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound:
     ``df`` (its source before a filter or grouping); counting it proves the
     same bound without evaluating ``df``.
     """
-    n = (df if bound is None else bound).limit(max_rows + 1).count()
+    basis = df if bound is None else bound
+    n = getattr(basis, "_proven_rows", None)
+    if n is None:
+        n = basis.limit(max_rows + 1).count()
+        basis._proven_rows = n
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -160,8 +160,13 @@ class BuildReport:
 
 
 def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
-                          mode: BuildMode = BuildMode(), validate: bool = True) -> BuildReport:
-    """Build and store the indicator table; the previous version stays until this one commits."""
+                          mode: BuildMode = BuildMode(), validate: bool = False) -> BuildReport:
+    """Build and store the indicator table; the previous version stays until this one commits.
+
+    Bad value tokens fail the write, which then commits nothing; the error
+    lists every rejected token, found by one report over the text sources
+    that runs only on that failure path (or up front with ``validate=True``).
+    """
     t = Tables(spark, tables_dir)
     check_classifiers(t.country_groups)
     built = construct_sources(t, mode)
@@ -176,7 +181,12 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
         F.count("iso3").alias("matched"),
         *[F.count_if(F.col("source").isin(*stamps)).alias(name) for name, stamps in SOURCE_STAMPS.items()],
     )
-    path = store.write_table(counted, table_path)
+    try:
+        path = store.write_table(counted, table_path)
+    except Exception as exc:
+        if "unknown value token" in str(exc) or "not a whole number" in str(exc):
+            validate_values(t, mode)
+        raise
     m = obs.get
     return BuildReport(
         path=path,

@@ -119,3 +119,32 @@ def test_slices_add_up(spark, sf001):
     in_groups = sum(explore.slice_by_country_group(table, "income_group", g).count() for g in groups)
     assert in_groups + table.where("income_group is null").count() == total
     table.unpersist()
+
+
+def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
+    # Made-up corruption: two survey cells get tokens that strict cleaning rejects.
+    for name in os.listdir(sf001):
+        if name != "sheet_cells.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    cells = spark.read.parquet(os.path.join(sf001, "sheet_cells.parquet"))
+    bounds = spark.read.parquet(os.path.join(sf001, "sheet_bounds.parquet"))
+    target = (
+        cells.join(bounds.where(F.col("workbook").startswith("revenue survey")), ["workbook", "sheet"])
+        .where((F.col("row_num") == F.col("header_row") + 2) & (F.col("col_num") == 2))
+        .select("workbook", "sheet", "row_num", "col_num").limit(2).collect()
+    )
+    assert len(target) == 2
+    bad = {(r["workbook"], r["sheet"], r["row_num"], r["col_num"]): tok for r, tok in zip(target, ["12%", "yes"])}
+    cond = F.lit(None).cast("string")
+    for (wb, sh, rn, cn), tok in bad.items():
+        hit = (F.col("workbook") == wb) & (F.col("sheet") == sh) & (F.col("row_num") == rn) & (F.col("col_num") == cn)
+        cond = F.when(hit, F.lit(tok)).otherwise(cond)
+    cells.withColumn("cell_text", F.coalesce(cond, F.col("cell_text"))).write.parquet(
+        str(tmp_path / "sheet_cells.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="bad-"), "t")
+    with pytest.raises(ValueError) as err:
+        build.build_indicator_table(spark, str(tmp_path), path)
+    assert "'12%'" in str(err.value) and "'yes'" in str(err.value)
+    assert store.committed_versions(spark, path) == []
+    tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
+    assert tokens == {"12%", "yes"}
