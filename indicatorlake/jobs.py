@@ -19,9 +19,13 @@ from indicatorlake.sources import store
 from indicatorlake.sources.tables import Tables
 
 
+def _tables_root(spark: SparkSession) -> str:
+    return f"{workspace_dir(spark)}/indicator_tables"
+
+
 def _table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The indicator table of these inputs: built and stored once, then scanned."""
-    return build.stored_indicator_table(spark, tables_dir, f"{workspace_dir(spark)}/indicator_tables")
+    return build.stored_indicator_table(spark, tables_dir, _tables_root(spark))
 
 
 # --- sources -----------------------------------------------------------------
@@ -110,22 +114,26 @@ def ingest_seizure_value_table_scope(spark: SparkSession, tables_dir: str) -> Da
 
 # --- build -------------------------------------------------------------------
 
-def _store_and_reload(spark: SparkSession, tables_dir: str, mode: build.BuildMode, table_path: str | None,
-                      name: str) -> DataFrame:
-    path = table_path or f"{workspace_dir(spark)}/{name}"
+def _build_and_read(spark: SparkSession, tables_dir: str, mode: build.BuildMode,
+                    table_path: str | None) -> DataFrame:
+    path = table_path or build.stored_table_path(spark, tables_dir, _tables_root(spark), mode)
     build.build_indicator_table(spark, tables_dir, path, mode)
-    return store.read_table_version(spark, path)
+    return store.read_table_version(spark, path).select(*build.table_columns(Tables(spark, tables_dir), mode))
 
 
 def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Build, store as a new version, and return the stored table."""
-    return _store_and_reload(spark, tables_dir, build.BuildMode(), table_path, "indicator_table")
+    """Build, store as a new committed version, and return the stored table.
+
+    Without ``table_path`` the table goes to the folder the analyses read for
+    these inputs, so they reuse this build.
+    """
+    return _build_and_read(spark, tables_dir, build.BuildMode(), table_path)
 
 
 def build_indicator_table_reference_mode(spark: SparkSession, tables_dir: str,
                                          table_path: str | None = None) -> DataFrame:
-    return _store_and_reload(spark, tables_dir, build.BuildMode.reference(), table_path,
-                             "indicator_table_reference_mode")
+    """The build in the publishers' own mode (default country, table-wide gram rule, no country)."""
+    return _build_and_read(spark, tables_dir, build.BuildMode.reference(), table_path)
 
 
 def store_and_reload_indicator_table(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

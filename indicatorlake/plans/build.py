@@ -216,6 +216,15 @@ BUILD_INPUTS = (
 )
 
 
+def stored_table_path(spark: SparkSession, tables_dir: str, root: str, mode: BuildMode = BuildMode()) -> str:
+    """Storage folder of the table built from these inputs by this library version in this mode."""
+    from indicatorlake.sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + code_fingerprint()
+    tag = "reference" if mode == BuildMode.reference() else "default"
+    return f"{root.rstrip('/')}/{tag}-{key}"
+
+
 def stored_indicator_table(spark: SparkSession, tables_dir: str, root: str,
                            mode: BuildMode = BuildMode()) -> DataFrame:
     """The indicator table for these inputs, built once and then read from storage.
@@ -225,11 +234,7 @@ def stored_indicator_table(spark: SparkSession, tables_dir: str, root: str,
     of the same inputs are pruned Parquet scans. Column order and types are
     those of the lazy plan.
     """
-    from indicatorlake.sources.tables import table_path
-
-    key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + code_fingerprint()
-    tag = "reference" if mode == BuildMode.reference() else "default"
-    path = f"{root.rstrip('/')}/{tag}-{key}"
+    path = stored_table_path(spark, tables_dir, root, mode)
     if not store.committed_versions(spark, path):
         build_indicator_table(spark, tables_dir, path, mode)
     return store.read_table_version(spark, path).select(*table_columns(Tables(spark, tables_dir), mode))

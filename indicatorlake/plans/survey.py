@@ -118,7 +118,9 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
     cells = cells.where(F.col("workbook").startswith(prefix))
     if check:
         require_sheets(cells, manifest, "survey ingestion")
-    cols = block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest)
+    # One row per block column of each sheet (sheets x columns): broadcast, so data
+    # rows are never shuffled by sheet.
+    cols = broadcast_if_small(block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest))
     rows = data_rows(cells, manifest)
     long = rows.join(cols, SHEET).select(
         "workbook",

@@ -8,7 +8,9 @@ joins and aggregations, so many workbooks are read by one distributed job.
 Rows are assembled by grouping a row's cells into a ``map<int, string>`` of
 column to text: one shuffle keyed by (workbook, sheet, row), after which a
 column is a map lookup. Header rows become a per-sheet map in both
-directions (column to text and text to column); they are tiny.
+directions (column to text and text to column). Those maps hold one row per
+sheet, so they are broadcast after a size check: rows never shuffle by
+sheet, and one huge sheet never lands in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicatorlake.operators.joins import broadcast_if_small
+
 SHEET_KEY = ("workbook", "sheet", "sheet_index")
 
 
@@ -71,7 +75,7 @@ def sheet_table(cells: DataFrame, header_row: int, keys: tuple[str, ...] = SHEET
 
     Output: ``keys..., row_num, cells, by_col, by_name``.
     """
-    headers = header_maps(cells.where(F.col("row_num") == header_row), keys)
+    headers = broadcast_if_small(header_maps(cells.where(F.col("row_num") == header_row), keys))
     body = row_maps(cells.where(F.col("row_num") > header_row), keys)
     return body.join(headers, list(keys), "left")
 
@@ -84,7 +88,7 @@ def manifest_sheet_table(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     by_name``.
     """
     spec = cells.join(manifest.select("workbook", "sheet", "header_row"), ["workbook", "sheet"])
-    headers = header_maps(spec.where(F.col("row_num") == F.col("header_row")))
+    headers = broadcast_if_small(header_maps(spec.where(F.col("row_num") == F.col("header_row"))))
     body = row_maps(spec.where(F.col("row_num") > F.col("header_row")))
     return body.join(headers, list(SHEET_KEY), "left").join(manifest, ["workbook", "sheet"])
 
