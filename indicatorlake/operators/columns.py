@@ -1,0 +1,60 @@
+"""Column selection, renaming and provenance stamps."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from indicatorlake.functions.text import snake_case
+
+
+def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Keep the listed columns that exist, in list order; absent names are ignored."""
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{n}`") for n in names if n in present])
+
+
+def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Drop columns; naming an absent column is an error, not a silent no-op."""
+    names = list(names)
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise KeyError(f"cannot drop absent columns: {missing}")
+    return df.drop(*names)
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Map source column names onto the shared schema."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to snake case; two columns that collide are an error."""
+    names = [snake_case(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for orig, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {orig!r} both become {new!r}")
+        seen[new] = orig
+    return df.toDF(*names)
+
+
+def select_by_position(df: DataFrame, start: int, stop: int) -> list[str]:
+    """Names of the columns at 0-based positions ``start`` up to, not including, ``stop``."""
+    return df.columns[start:stop]
+
+
+def select_year_columns(df: DataFrame, first: int | None = None, last: int | None = None,
+                        prefixes: tuple[str, ...] | None = None) -> list[str]:
+    """Names of the year columns: by inclusive year range (names equal to the year) or by name prefix."""
+    if prefixes is not None:
+        return [c for c in df.columns if c.startswith(prefixes)]
+    return [c for c in df.columns if c.isdigit() and (first is None or int(c) >= first)
+            and (last is None or int(c) <= last)]
+
+
+def stamp_provenance(df: DataFrame, **constants: str | None) -> DataFrame:
+    """Add constant columns such as source, database and collection (folded by Catalyst)."""
+    return df.withColumns({k: F.lit(v).cast("string") for k, v in constants.items()})

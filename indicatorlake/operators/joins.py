@@ -71,14 +71,18 @@ def name_codes(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def resolve_country(df: DataFrame, name_col: str, aliases: DataFrame, out_col: str = "country") -> DataFrame:
+def resolve_country(df: DataFrame, name_col: str, aliases: DataFrame, out_col: str = "country",
+                    names: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = ISO3 code of the raw name in ``name_col`` (null if unknown or ambiguous).
 
     Only the distinct names are folded and matched; the result joins back on
     the exact raw text, so the expensive part scales with the number of
-    spellings, not with the number of facts.
+    spellings, not with the number of facts. ``names`` is an optional cheap
+    one-column source of every raw name (a superset is fine); without it
+    the names are taken from ``df`` itself, which evaluates ``df`` twice.
     """
-    names = df.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
+    source = df.select(F.col(name_col).alias("name")) if names is None else names.toDF("name")
+    names = source.where(F.col("name").isNotNull()).distinct()
     codes = name_codes(names, aliases).select(F.col("name").alias(name_col), F.col("iso3").alias("__iso3"))
     out = df.drop(out_col) if out_col != name_col and out_col in df.columns else df
     return out.join(codes, on=name_col, how="left").withColumnRenamed("__iso3", out_col)

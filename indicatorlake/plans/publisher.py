@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indicatorlake import presets, schema
 from indicatorlake.functions.text import compose_label, null_reader_tokens, to_number_lenient
+from indicatorlake.operators.filters import filter_allowlist
 from indicatorlake.operators.joins import lookup_labels
 from indicatorlake.operators.reshape import unpivot_columns
 from indicatorlake.plans.clean import clean_observations, numeric_observations
@@ -97,7 +98,7 @@ def ingest_indicator_dump(dump: DataFrame, codes: tuple[str, ...] | None = prese
     are read. ``codes=None`` keeps every indicator.
     """
     if codes is not None:
-        dump = dump.where(F.col("indicator_code").isin(*codes))
+        dump = filter_allowlist(dump, "indicator_code", list(codes))
     years = year_columns(dump)
     long = unpivot_columns(
         dump.select("country_code", "indicator_code", "indicator_name", *years),

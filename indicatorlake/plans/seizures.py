@@ -81,9 +81,14 @@ def seizure_losses(seizure_sums: DataFrame, price_sums: DataFrame) -> DataFrame:
     )
 
 
-def stamp_losses(losses: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Resolve the country text and add the constant columns of the valuation."""
-    resolved = resolve_country(losses, "country_name", aliases, out_col="country")
+def stamp_losses(losses: DataFrame, aliases: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Resolve the country text and add the constant columns of the valuation.
+
+    ``names`` is a cheap superset of the country texts (the price table's:
+    a valued country always has a matching price row), which spares a
+    second pass over the seizures.
+    """
+    resolved = resolve_country(losses, "country_name", aliases, out_col="country", names=names)
     return resolved.select(
         "country",
         F.col("year").cast("bigint").alias("year"),
@@ -100,7 +105,11 @@ def stamp_losses(losses: DataFrame, aliases: DataFrame) -> DataFrame:
 def ingest_seizure_value(prices: DataFrame, seizures: DataFrame, aliases: DataFrame,
                          unit_scope: str = "row") -> DataFrame:
     """Seized drug value per country text and year, as clean long rows."""
-    return stamp_losses(seizure_losses(seizure_totals(seizures), price_totals(prices, unit_scope)), aliases)
+    return stamp_losses(
+        seizure_losses(seizure_totals(seizures), price_totals(prices, unit_scope)),
+        aliases,
+        names=prices.select("country_territory"),
+    )
 
 
 def unmatched_seizures(prices: DataFrame, seizures: DataFrame) -> DataFrame:

@@ -130,7 +130,9 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
         null_reader_tokens(F.try_element_at(F.col("cells"), F.col("col_num"))).alias("value"),
         F.col("label"),
     )
-    resolved = resolve_country(long, "country_name", aliases, out_col="__code")
+    # Every column-1 text of the survey sheets: a cheap superset of the country names.
+    names = cells.where(F.col("col_num") == 1).select("cell_text")
+    resolved = resolve_country(long, "country_name", aliases, out_col="__code", names=names)
     return schema.as_long(
         resolved.select(
             resolve_country_fallback("__code", "country_name").alias("country"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from indicatorlake import presets, schema
 from indicatorlake.functions.text import code_from_brackets, fill_default_country, null_reader_tokens
+from indicatorlake.operators.filters import drop_summary_rows
 from indicatorlake.operators.joins import broadcast_if_small, resolve_country
 from indicatorlake.plans.clean import clean_observations
 from indicatorlake.sources.sheets import cell, field, manifest_sheet_table, require_sheets, sheet_table
@@ -43,12 +44,12 @@ def ingest_trade_gaps(cells: DataFrame, bounds: DataFrame, aliases: DataFrame,
         "workbook", "sheet", "indicator_code", "indicator_label", "country_name",
         F.try_element_at(F.col("by_col"), F.col("col_num")).alias("year"),
         null_reader_tokens("text").alias("value"),
-    ).where(F.col("year").isNotNull() & ~F.col("year").eqNullSafe(F.lit("Average")))
-    resolved = resolve_country(long, "country_name", aliases, out_col="country")
+    ).where(F.col("year").isNotNull())
+    names = cells.where(F.col("col_num") == 2).select("cell_text")
+    resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
     if default_country is not None:
         resolved = resolved.withColumn("country", fill_default_country("country", default_country))
-    else:
-        resolved = resolved.where(F.col("country").isNotNull())
+    resolved = drop_summary_rows(resolved)
     out = resolved.select(
         "country", "year", "value", "indicator_code", "indicator_label",
         F.lit(presets.TRADE_GAP_SOURCE).alias("source"),
@@ -82,7 +83,14 @@ def ingest_tax_effort(cells: DataFrame, aliases: DataFrame, default_country: str
         null_reader_tokens("text").alias("value"),
         F.try_element_at(F.col("by_col"), F.col("col_num")).alias("indicator_label"),
     )
-    resolved = resolve_country(long, "country_name", aliases, out_col="country")
+    # Texts of each workbook's country_name column: a cheap superset of the names.
+    name_cols = book.where((F.col("row_num") == 1) & (F.col("cell_text") == "country_name")).select(
+        "workbook", "sheet_index", "col_num"
+    )
+    names = book.where(F.col("row_num") > 1).join(
+        broadcast_if_small(name_cols, bound=name_cols), ["workbook", "sheet_index", "col_num"], "left_semi"
+    ).select("cell_text")
+    resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
     if default_country is not None:
         resolved = resolved.withColumn("country", fill_default_country("country", default_country))
     out = resolved.select(

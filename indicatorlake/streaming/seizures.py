@@ -38,7 +38,8 @@ def start_seizure_valuation(spark: SparkSession, landing_dir: str, schema: Struc
     price_sums = seizures.price_totals(prices, unit_scope)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        valued = seizures.stamp_losses(seizures.seizure_losses(totals, price_sums), aliases)
+        valued = seizures.stamp_losses(seizures.seizure_losses(totals, price_sums), aliases,
+                                       names=prices.select("country_territory"))
         store.write_table(valued.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output_path)
 
     writer = (

@@ -115,3 +115,29 @@ def test_padding_is_unicode_aware(spark):
     df = _long(spark, [" 12.5\t"])
     assert clean_observations(df).select("value").first()[0] == 12.5
     assert F is not None
+
+
+def test_column_operators(spark):
+    from indicatorlake.operators.columns import (
+        drop_columns, select_by_position, select_existing, select_year_columns, snake_case_columns,
+        stamp_provenance,
+    )
+    from indicatorlake.operators.filters import drop_summary_rows, filter_allowlist
+
+    df = spark.createDataFrame([("KEN", "2019", "1"), (None, "2019", "2"), ("UGA", "Average", "3")],
+                               "`Economy ISO3` string, `2019` string, `Value X` string")
+    assert select_existing(df, ["Value X", "nope", "Economy ISO3"]).columns == ["Value X", "Economy ISO3"]
+    with pytest.raises(KeyError):
+        drop_columns(df, ["nope"])
+    assert snake_case_columns(df).columns == ["economy_iso3", "2019", "value_x"]
+    clash = spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int")
+    with pytest.raises(ValueError):
+        snake_case_columns(clash)
+    assert select_by_position(df, 1, 3) == ["2019", "Value X"]
+    assert select_year_columns(df, 2000, 2020) == ["2019"]
+    assert stamp_provenance(df, source="S").select("source").distinct().first()[0] == "S"
+    renamed = df.toDF("country", "year", "value")
+    assert [r[0] for r in drop_summary_rows(renamed).collect()] == ["KEN"]
+    assert filter_allowlist(renamed, "country", ["UGA"]).count() == 1
+    allowed = spark.createDataFrame([("KEN",)], "c string")
+    assert filter_allowlist(renamed, "country", allowed).count() == 1
