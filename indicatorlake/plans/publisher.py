@@ -217,3 +217,42 @@ SELECT country, year,
        'World Bank' AS source, 'wgidataset.xlsx' AS database, 'WGI' AS collection
 FROM t
 """
+
+ASSESSMENT_ROWS_SQL = """
+WITH book AS (
+  SELECT * FROM sheet_cells WHERE starts_with(workbook, 'pfm assessments') AND sheet_index IN (0, 1)
+), hdr AS (
+  SELECT workbook, sheet_index, cell_text AS h, min(col_num) AS c FROM book WHERE row_num = 1 GROUP BY ALL
+), body AS (
+  SELECT b.workbook, b.sheet_index, b.row_num, h.h, b.cell_text
+  FROM book b JOIN hdr h ON h.workbook = b.workbook AND h.sheet_index = b.sheet_index AND h.c = b.col_num
+  WHERE b.row_num > 1
+), facts AS (
+  SELECT workbook, row_num,
+         max(CASE WHEN h = 'Economy ISO3' THEN cell_text END) AS country,
+         max(CASE WHEN h = 'Indicator ID' THEN cell_text END) AS indicator_code
+  FROM body WHERE sheet_index = 0 GROUP BY ALL
+), meta AS (
+  SELECT workbook, max(CASE WHEN h = 'Indicator ID' THEN cell_text END) AS indicator_code,
+         max(CASE WHEN h = 'Indicator Name' THEN cell_text END) AS indicator_label
+  FROM body WHERE sheet_index = 1 GROUP BY workbook, row_num
+), vals AS (
+  SELECT workbook, row_num, h AS year, cell_text AS v FROM body
+  WHERE sheet_index = 0 AND h IN ('2005','2006','2007','2008','2009','2010','2011','2012','2013','2014','2015',
+                                  '2016','2017','2018','2019','2020','2021')
+    AND cell_text NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+                          '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+), t AS (
+  SELECT f.country, CAST(v.year AS BIGINT) AS year, replace(trim(v.v, E' \\t\\n\\r\\f\\v'), ',', '') AS t,
+         f.indicator_code, m.indicator_label, v.workbook
+  FROM vals v JOIN facts f USING (workbook, row_num)
+  LEFT JOIN meta m ON m.workbook = v.workbook AND m.indicator_code = f.indicator_code
+)
+SELECT country, year,
+       CASE WHEN t IN ('D', 'N/A', '..', 'N/D', '-', '', 'o', 'n') THEN NULL
+            WHEN t = 'Yes' THEN 1.0 WHEN t = 'No' THEN 0.0 ELSE CAST(t AS DOUBLE) END AS value,
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
+            ELSE t END AS value_meta,
+       indicator_code, indicator_label, 'World Bank' AS source, workbook AS database, 'PEFA' AS collection
+FROM t
+"""

@@ -8,6 +8,7 @@ from indicatorlake import jobs
 from indicatorlake.operators.joins import CLASSIFIER_KEY_VIOLATIONS_SQL
 from indicatorlake.plans.publisher import (
     ALL_INDICATOR_DUMP_ROWS_SQL,
+    ASSESSMENT_ROWS_SQL,
     GOVERNANCE_ROWS_SQL,
     INDICATOR_DUMP_ROWS_SQL,
     TAX_GAP_ROWS_SQL,
@@ -17,6 +18,7 @@ from indicatorlake.plans.seizures import PRICE_DUPLICATES_SQL, UNMATCHED_SEIZURE
 from tests.conftest import duck, rows_of, same_rows
 
 CASES = [
+    (jobs.ingest_assessments, ASSESSMENT_ROWS_SQL),
     (jobs.ingest_indicator_dump, INDICATOR_DUMP_ROWS_SQL),
     (jobs.unpivot_indicator_dump_all, ALL_INDICATOR_DUMP_ROWS_SQL),
     (jobs.ingest_tax_gap, TAX_GAP_ROWS_SQL),
