@@ -246,3 +246,73 @@ def approx_country_counts(table: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct("country", rsd).alias("__c"), F.count(F.lit(1)).alias("rows"))
         .select("indicator_code", F.least("__c", "rows").cast("bigint").alias("countries"), "rows")
     )
+
+
+# Reference SQL (DuckDB) of the analyses, over the stored table registered as view ``indicator_table``.
+ANALYSIS_SQL = {
+    "catalog_indicators": """
+        SELECT source, database, collection, indicator_code, count(*) AS count FROM indicator_table
+        WHERE source IS NOT NULL AND database IS NOT NULL AND collection IS NOT NULL AND indicator_code IS NOT NULL
+        GROUP BY ALL""",
+    "catalog_collections": """
+        SELECT source, database, collection, count(*) AS count FROM indicator_table
+        WHERE source IS NOT NULL AND database IS NOT NULL AND collection IS NOT NULL GROUP BY ALL""",
+    "describe_indicators": """
+        WITH m AS (SELECT country, year, indicator_code, avg(value) AS m FROM indicator_table
+                   WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL
+                     AND value IS NOT NULL GROUP BY ALL)
+        SELECT indicator_code, count(*) AS count, avg(m) AS mean, stddev_samp(m) AS std, min(m) AS min,
+               quantile_cont(m, 0.25) AS q25, quantile_cont(m, 0.5) AS q50, quantile_cont(m, 0.75) AS q75,
+               max(m) AS max
+        FROM m GROUP BY indicator_code""",
+    "region_indicator_panel": """
+        SELECT country, year, indicator_code, avg(value) AS value, count(*) AS rows FROM indicator_table
+        WHERE region_name = 'Africa' AND country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL
+          AND value IS NOT NULL GROUP BY ALL""",
+    "tax_indicator_panel": """
+        SELECT country, year, indicator_code, avg(value) AS value, count(*) AS rows FROM indicator_table
+        WHERE contains(indicator_code, 'tax') AND country IN ('USA', 'GBR', 'DEU') AND year IS NOT NULL
+          AND value IS NOT NULL GROUP BY ALL""",
+    "indicator_coverage": """
+        SELECT indicator_code, count(*) AS rows, count(value) AS valued, count(*) - count(value) AS coded_missing,
+               count(DISTINCT CASE WHEN value IS NOT NULL THEN country END) AS countries,
+               count(DISTINCT CASE WHEN value IS NOT NULL THEN year END) AS years,
+               min(CASE WHEN value IS NOT NULL THEN year END) AS first_year,
+               max(CASE WHEN value IS NOT NULL THEN year END) AS last_year
+        FROM indicator_table WHERE indicator_code IS NOT NULL GROUP BY indicator_code""",
+    "country_coverage": """
+        SELECT country, count(*) AS rows, count(value) AS valued,
+               count(DISTINCT CASE WHEN value IS NOT NULL THEN indicator_code END) AS indicators,
+               count(DISTINCT CASE WHEN value IS NOT NULL THEN source END) AS sources,
+               (count(*) - count(value)) / count(*) AS missing_share
+        FROM indicator_table WHERE country IS NOT NULL GROUP BY country""",
+    "missing_code_summary": """
+        SELECT source, value_meta, count(*) AS rows, count(value) AS numeric FROM indicator_table
+        WHERE value_meta IS NOT NULL GROUP BY ALL""",
+    "duplicate_observation_keys": """
+        SELECT country, year, indicator_code, count(*) AS rows, count(DISTINCT value) AS distinct_values,
+               count(DISTINCT source) AS sources, count(DISTINCT collection) AS collections
+        FROM indicator_table WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1""",
+    "indicator_label_conflicts": """
+        SELECT indicator_code, count(DISTINCT indicator_label) AS labels, count(DISTINCT source) AS sources,
+               count(*) AS rows
+        FROM indicator_table WHERE indicator_code IS NOT NULL GROUP BY ALL
+        HAVING count(DISTINCT indicator_label) > 1""",
+    "income_group_indicator_means": """
+        SELECT income_group, year, indicator_code, avg(value) AS mean_value, count(DISTINCT country) AS countries,
+               count(*) AS rows
+        FROM indicator_table WHERE income_group IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL
+          AND value IS NOT NULL GROUP BY ALL""",
+    "latest_indicator_values": """
+        WITH k AS (SELECT * FROM indicator_table WHERE country IS NOT NULL AND year IS NOT NULL
+                     AND indicator_code IS NOT NULL AND value IS NOT NULL),
+             l AS (SELECT country, indicator_code, max(year) AS latest_year FROM k GROUP BY ALL)
+        SELECT l.country, l.indicator_code, l.latest_year, avg(k.value) AS value, count(*) AS rows
+        FROM l JOIN k ON k.country = l.country AND k.indicator_code = l.indicator_code AND k.year = l.latest_year
+        GROUP BY ALL""",
+    "country_match_rate": """
+        SELECT count(iso3) AS matched, count(*) AS total,
+               CASE WHEN count(*) > 0 THEN round(100.0 * count(iso3) / count(*), 1) END AS pct
+        FROM indicator_table""",
+}

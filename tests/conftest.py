@@ -55,25 +55,33 @@ def duck(folder: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", float(f"{v:.9g}"))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    return ("v", v)
-
-
-def _key(row):
-    return tuple((0, "") if x is None else (1, repr(_norm(x))) for x in row)
+def _sort_key(row):
+    """Order rows by their non-float fields first, then by floats to six significant digits."""
+    exact = tuple((0, "") if x is None else (1, repr(x)) for x in row if not isinstance(x, float))
+    approx = tuple(float("-inf") if x is None or math.isnan(x) else float(f"{x:.6g}") for x in row
+                   if isinstance(x, float))
+    return exact, approx
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def same_rows(got: list[tuple], want: list[tuple]) -> bool:
-    """Multiset equality with doubles compared to nine significant digits."""
-    a = sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
-    b = sorted((tuple(_norm(x) for x in r) for r in want), key=repr)
-    return a == b
+    """Multiset equality; doubles compared with a relative tolerance of 1e-9."""
+    if len(got) != len(want):
+        return False
+    a = sorted(got, key=_sort_key)
+    b = sorted(want, key=_sort_key)
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
 
 
 def rows_of(df) -> list[tuple]:
