@@ -11,6 +11,7 @@ country match rate are gathered by ``observe`` during that single write.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
@@ -26,6 +27,8 @@ from indicatorlake.plans.publisher import union_sources
 from indicatorlake.sources import store
 from indicatorlake.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Names of the build's sources, in build order.
 SOURCE_NAMES = ("survey", "publisher_bundle", "trade_gaps", "tax_effort", "secrecy_index", "seizure_value")
 
@@ -150,6 +153,7 @@ class BuildReport:
     rows_by_source: dict[str, int]
     matched: int
     total: int
+    columns: int = len(schema.CLEAN_COLUMNS)
 
     @property
     def match_pct(self) -> float | None:
@@ -182,18 +186,27 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
         *[F.count_if(F.col("source").isin(*stamps)).alias(name) for name, stamps in SOURCE_STAMPS.items()],
     )
     try:
-        path = store.write_table(counted, table_path)
+        # Partitioned by source so slices by source prune whole folders. No repartition
+        # before the write: each task writes at most one file per source, and a source
+        # holding most rows is never gathered into one task.
+        path = store.write_table(counted, table_path, partition_by=["source"])
     except Exception as exc:
         if "unknown value token" in str(exc) or "not a whole number" in str(exc):
             validate_values(t, mode)
         raise
     m = obs.get
-    return BuildReport(
+    report = BuildReport(
         path=path,
         rows_by_source={name: int(m[name]) for name in SOURCE_STAMPS},
         matched=int(m["matched"]),
         total=int(m["total"]),
+        columns=len(facts.columns),
     )
+    log.info("indicator table written to %s", report.path)
+    for name, rows in report.rows_by_source.items():
+        log.info("source %s: %d rows, %d columns", name, rows, report.columns)
+    log.info("country match: %d/%d records (%s%%)", report.matched, report.total, report.match_pct)
+    return report
 
 
 def code_fingerprint() -> str:

@@ -21,8 +21,11 @@ def stored(spark, sf001):
     path = build.stored_table_path(spark, sf001, f"{workspace_dir(spark)}/indicator_tables")
     version = store.committed_versions(spark, path)[-1]
     con = duckdb.connect()
-    files = sorted(glob.glob(f"{path.replace('file:', '')}/{version}/*.parquet"))
-    con.execute(f"CREATE VIEW indicator_table AS SELECT * FROM read_parquet({files!r})")
+    files = sorted(glob.glob(f"{path.replace('file:', '')}/{version}/**/*.parquet", recursive=True))
+    con.execute(
+        f"CREATE VIEW indicator_table AS SELECT * REPLACE (CASE WHEN source = '__HIVE_DEFAULT_PARTITION__' "
+        f"THEN NULL ELSE source END AS source) FROM read_parquet({files!r}, hive_partitioning = true)"
+    )
     return con
 
 
