@@ -95,6 +95,15 @@ def resolve_country_fallback(code: Column | str, name: Column | str,
     return F.coalesce(code, lookup_labels(name, fallbacks))
 
 
+def attach_indicator_metadata(facts: DataFrame, meta: DataFrame, keys: list[str]) -> DataFrame:
+    """Left equi-join of facts to an indicator metadata table; a repeated key repeats facts.
+
+    The metadata side holds one row per indicator (per workbook), so it is
+    broadcast after a size check.
+    """
+    return facts.join(broadcast_if_small(meta), keys, "left")
+
+
 def classifier_key_violations(groups: DataFrame) -> DataFrame:
     """iso3 values of the classifier table that are null or held by several rows."""
     return groups.groupBy("iso3").agg(F.count(F.lit(1)).alias("rows")).where(

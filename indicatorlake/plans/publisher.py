@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from indicatorlake import presets, schema
 from indicatorlake.functions.text import compose_label, null_reader_tokens, to_number_lenient
 from indicatorlake.operators.filters import filter_allowlist
-from indicatorlake.operators.joins import lookup_labels
+from indicatorlake.operators.joins import attach_indicator_metadata, lookup_labels
 from indicatorlake.operators.reshape import unpivot_columns
 from indicatorlake.plans.clean import clean_observations, numeric_observations
 from indicatorlake.sources.sheets import field, sheet_table
@@ -40,7 +40,7 @@ def ingest_assessments(cells: DataFrame, prefix: str = presets.ASSESSMENT_PREFIX
         field("Indicator Name").alias("indicator_label"),
     )
     long = unpivot_columns(
-        facts.join(meta, ["workbook", "indicator_code"], "left"),
+        attach_indicator_metadata(facts, meta, ["workbook", "indicator_code"]),
         ids=["workbook", "country", "indicator_code", "indicator_label"],
         columns=list(years), name_col="year", value_col="value",
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicatorlake import presets
+from indicatorlake.functions.text import sale_value, scale_unit_price
 from indicatorlake.operators.joins import resolve_country
 
 KEY = ["country_name", "drug", "year"]
@@ -35,8 +36,8 @@ def price_per_kilogram(prices: DataFrame, unit_scope: str = "row") -> DataFrame:
     unit = F.col("unit")
     if unit_scope == "row":
         kept = prices.where(unit.isin(presets.GRAM_UNIT, presets.KILOGRAM_UNIT))
-        price: Column = F.when(unit == presets.GRAM_UNIT, F.col("typical_usd") * presets.GRAMS_PER_KILOGRAM).otherwise(
-            F.col("typical_usd")
+        price: Column = scale_unit_price(
+            "typical_usd", "unit", {presets.GRAM_UNIT: presets.GRAMS_PER_KILOGRAM, presets.KILOGRAM_UNIT: 1.0}
         )
     elif unit_scope == "table":
         kept = prices
@@ -73,14 +74,27 @@ def seizure_totals(seizures: DataFrame) -> DataFrame:
     )
 
 
-def seizure_losses(seizure_sums: DataFrame, price_sums: DataFrame) -> DataFrame:
-    """Value per raw country text and year from the two per-key aggregates."""
-    paired = seizure_sums.join(price_sums, KEY)
+def join_prices_quantities(seizure_sums: DataFrame, price_sums: DataFrame) -> DataFrame:
+    """Pair the per-key seizure and price aggregates on country text, drug and year.
+
+    Equality on all three keys; a null key never pairs. Each output row
+    stands for every seizure-price pair of its key at once.
+    """
+    return seizure_sums.join(price_sums, KEY)
+
+
+def sum_by_country_year(paired: DataFrame) -> DataFrame:
+    """Sum of non-null sales per country text and year; 0 when all are null."""
     return paired.groupBy("country_name", "year").agg(
-        F.coalesce(F.sum(F.col("kilograms") * F.col("price_sum")), F.lit(0.0)).alias("value")
+        F.coalesce(F.sum(sale_value("kilograms", "price_sum")), F.lit(0.0)).alias("value")
     )
 
 
+def seizure_losses(seizure_sums: DataFrame, price_sums: DataFrame) -> DataFrame:
+    """Value per raw country text and year from the two per-key aggregates."""
+    return sum_by_country_year(join_prices_quantities(seizure_sums, price_sums))
+
+
 def stamp_losses(losses: DataFrame, aliases: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Resolve the country text and add the constant columns of the valuation.
 

@@ -86,6 +86,23 @@ def header_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame) -> Dat
     )
 
 
+def sheet_range(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Headerless data rows of each manifest sheet, blank rows included (see :func:`data_rows`)."""
+    return data_rows(cells, manifest)
+
+
+def unpivot_blocks(rows: DataFrame, cols: DataFrame) -> DataFrame:
+    """One row per data row and block column: country name, year text, value text, block label."""
+    return rows.join(cols, SHEET).select(
+        "workbook",
+        "sheet",
+        cell(1).alias("country_name"),
+        F.col("year"),
+        null_reader_tokens(F.try_element_at(F.col("cells"), F.col("col_num"))).alias("value"),
+        F.col("label"),
+    )
+
+
 def data_rows(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every data row of each sheet, blank rows included, with its cell map.
 
@@ -121,15 +138,7 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
     # One row per block column of each sheet (sheets x columns): broadcast, so data
     # rows are never shuffled by sheet.
     cols = broadcast_if_small(block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest))
-    rows = data_rows(cells, manifest)
-    long = rows.join(cols, SHEET).select(
-        "workbook",
-        "sheet",
-        cell(1).alias("country_name"),
-        F.col("year"),
-        null_reader_tokens(F.try_element_at(F.col("cells"), F.col("col_num"))).alias("value"),
-        F.col("label"),
-    )
+    long = unpivot_blocks(sheet_range(cells, manifest), cols)
     # Every column-1 text of the survey sheets: a cheap superset of the country names.
     names = cells.where(F.col("col_num") == 1).select("cell_text")
     resolved = resolve_country(long, "country_name", aliases, out_col="__code", names=names)
