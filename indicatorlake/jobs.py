@@ -130,10 +130,10 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str
     return _build_and_read(spark, tables_dir, build.BuildMode(), table_path)
 
 
-def build_indicator_table_reference_mode(spark: SparkSession, tables_dir: str,
+def build_indicator_table_legacy_mode(spark: SparkSession, tables_dir: str,
                                          table_path: str | None = None) -> DataFrame:
     """The build in the publishers' own mode (default country, table-wide gram rule, no country)."""
-    return _build_and_read(spark, tables_dir, build.BuildMode.reference(), table_path)
+    return _build_and_read(spark, tables_dir, build.BuildMode.legacy(), table_path)
 
 
 def store_and_reload_indicator_table(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -135,7 +135,7 @@ def attach_classifiers(facts: DataFrame, groups: DataFrame, keep_country: bool =
     return joined.select(*cols, *[dim[c] for c in groups.columns])
 
 
-# Reference SQL (DuckDB, raw tables as views) for the classifier key check.
+# Equivalent SQL (DuckDB, raw tables as views) for the classifier key check.
 CLASSIFIER_KEY_VIOLATIONS_SQL = """
 SELECT iso3, count(*) AS rows FROM country_groups GROUP BY iso3 HAVING iso3 IS NULL OR count(*) > 1
 """

@@ -47,7 +47,7 @@ SOURCE_STAMPS = {
 class BuildMode:
     """Choices where the publishers' own build and the intended result differ.
 
-    The defaults give the intended result. ``BuildMode.reference()``
+    The defaults give the intended result. ``BuildMode.legacy()``
     reproduces the original behaviour: every unresolved trade-gap or
     tax-effort country becomes one default code, a single gram-priced row
     rescales every drug price, and the fact's own country code is dropped
@@ -59,7 +59,7 @@ class BuildMode:
     keep_country: bool = True
 
     @staticmethod
-    def reference() -> "BuildMode":
+    def legacy() -> "BuildMode":
         return BuildMode(default_country=presets.LEGACY_DEFAULT_COUNTRY, unit_scope="table", keep_country=False)
 
 
@@ -234,7 +234,7 @@ def stored_table_path(spark: SparkSession, tables_dir: str, root: str, mode: Bui
     from indicatorlake.sources.tables import table_path
 
     key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + code_fingerprint()
-    tag = "reference" if mode == BuildMode.reference() else "default"
+    tag = "legacy" if mode == BuildMode.legacy() else "default"
     return f"{root.rstrip('/')}/{tag}-{key}"
 
 

@@ -248,7 +248,7 @@ def approx_country_counts(table: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the analyses, over the stored table registered as view ``indicator_table``.
+# Equivalent SQL (DuckDB) of the analyses, over the stored table registered as view ``indicator_table``.
 ANALYSIS_SQL = {
     "catalog_indicators": """
         SELECT source, database, collection, indicator_code, count(*) AS count FROM indicator_table

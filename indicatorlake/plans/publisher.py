@@ -152,7 +152,7 @@ def ingest_publisher_bundle(cells: DataFrame, tax: DataFrame, dump: DataFrame, s
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) for the dump, tax-gap and governance rows.
+# Equivalent SQL (DuckDB, raw tables as views) for the dump, tax-gap and governance rows.
 INDICATOR_DUMP_ROWS_SQL = """
 WITH kept AS (
   SELECT * FROM dev_indicators

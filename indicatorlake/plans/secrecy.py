@@ -36,7 +36,7 @@ def ingest_secrecy_index(scores: DataFrame, key: str = "iso3",
     return out if raw else clean_observations(out)
 
 
-# Reference SQL (DuckDB, raw tables as views) for the secrecy index rows.
+# Equivalent SQL (DuckDB, raw tables as views) for the secrecy index rows.
 SECRECY_INDEX_ROWS_SQL = """
 WITH numbered AS (
   SELECT * EXCLUDE (jurisdiction_note) FROM secrecy_scores

@@ -167,7 +167,7 @@ def seizure_losses_by_region(valued: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) for the price and seizure quality reports.
+# Equivalent SQL (DuckDB, raw tables as views) for the price and seizure quality reports.
 PRICE_DUPLICATES_SQL = """
 SELECT country_territory AS country_name, drug, year, count(*) AS prices,
        min(CASE WHEN unit = 'Grams' THEN typical_usd * 1000 ELSE typical_usd END) AS min_price,

@@ -71,7 +71,11 @@ def block_columns(cells: DataFrame, merges: DataFrame, manifest: DataFrame) -> D
 def header_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame) -> DataFrame:
     """The indicator blocks of every survey sheet with their labels and years in column order."""
     manifest = broadcast_if_small(survey_manifest(bounds), bound=bounds)
-    cols = block_columns(cells, merges, manifest)
+    return blocks_with_years(block_columns(cells, merges, manifest))
+
+
+def blocks_with_years(cols: DataFrame) -> DataFrame:
+    """One row per block: ``workbook, sheet, min_col, max_col, label, years, width``."""
     return (
         cols.groupBy(*SHEET, "min_col", "max_col", "label")
         .agg(F.sort_array(F.collect_list(F.struct("col_num", "year"))).alias("__cols"))
@@ -91,15 +95,24 @@ def sheet_range(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     return data_rows(cells, manifest)
 
 
-def unpivot_blocks(rows: DataFrame, cols: DataFrame) -> DataFrame:
-    """One row per data row and block column: country name, year text, value text, block label."""
-    return rows.join(cols, SHEET).select(
-        "workbook",
-        "sheet",
-        cell(1).alias("country_name"),
-        F.col("year"),
-        null_reader_tokens(F.try_element_at(F.col("cells"), F.col("col_num"))).alias("value"),
-        F.col("label"),
+def unpivot_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per data row and block column: country name, year text, value text, block label.
+
+    ``blocks`` holds one row per block with its years in column order (see
+    :func:`header_blocks`); each block's columns are generated after the join.
+    """
+    return (
+        rows.join(blocks, SHEET)
+        .select("workbook", "sheet", "cells", "min_col", "label",
+                F.posexplode("years").alias("offset", "year"))
+        .select(
+            "workbook",
+            "sheet",
+            cell(1).alias("country_name"),
+            F.col("year"),
+            null_reader_tokens(F.try_element_at(F.col("cells"), F.col("min_col") + F.col("offset"))).alias("value"),
+            F.col("label"),
+        )
     )
 
 
@@ -135,10 +148,10 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
     cells = cells.where(F.col("workbook").startswith(prefix))
     if check:
         require_sheets(cells, manifest, "survey ingestion")
-    # One row per block column of each sheet (sheets x columns): broadcast, so data
-    # rows are never shuffled by sheet.
-    cols = broadcast_if_small(block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest))
-    long = unpivot_blocks(sheet_range(cells, manifest), cols)
+    # One row per block, so at most one per merged range: broadcast on the merge table's
+    # proven row count, and data rows are never shuffled by sheet.
+    blocks = blocks_with_years(block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest))
+    long = unpivot_blocks(sheet_range(cells, manifest), broadcast_if_small(blocks, bound=merges))
     # Every column-1 text of the survey sheets: a cheap superset of the country names.
     names = cells.where(F.col("col_num") == 1).select("cell_text")
     resolved = resolve_country(long, "country_name", aliases, out_col="__code", names=names)

@@ -88,7 +88,7 @@ def ingest_tax_effort(cells: DataFrame, aliases: DataFrame, default_country: str
         "workbook", "sheet_index", "col_num"
     )
     names = book.where(F.col("row_num") > 1).join(
-        broadcast_if_small(name_cols, bound=name_cols), ["workbook", "sheet_index", "col_num"], "left_semi"
+        name_cols, ["workbook", "sheet_index", "col_num"], "left_semi"
     ).select("cell_text")
     resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
     if default_country is not None:

@@ -88,7 +88,8 @@ def manifest_sheet_table(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     by_name``.
     """
     spec = cells.join(manifest.select("workbook", "sheet", "header_row"), ["workbook", "sheet"])
-    headers = broadcast_if_small(header_maps(spec.where(F.col("row_num") == F.col("header_row"))))
+    # One header row per manifest sheet: the manifest's proven count bounds it.
+    headers = broadcast_if_small(header_maps(spec.where(F.col("row_num") == F.col("header_row"))), bound=manifest)
     body = row_maps(spec.where(F.col("row_num") > F.col("header_row")))
     return body.join(headers, list(SHEET_KEY), "left").join(manifest, ["workbook", "sheet"])
 

@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder_fixture, job, sql):
+def test_matches_equivalent_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
     got = rows_of(job(spark, folder))
     want = duck(folder, sql)
