@@ -71,7 +71,9 @@ def block_columns(cells: DataFrame, merges: DataFrame, manifest: DataFrame) -> D
 def header_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame) -> DataFrame:
     """The indicator blocks of every survey sheet with their labels and years in column order."""
     manifest = broadcast_if_small(survey_manifest(bounds), bound=bounds)
-    return blocks_with_years(block_columns(cells, merges, manifest))
+    # A manifest sheet with no cells has no header, so no blocks, whatever its merges say.
+    present = cells.select(*SHEET).distinct()
+    return blocks_with_years(block_columns(cells, merges, manifest)).join(present, SHEET, "left_semi")
 
 
 def blocks_with_years(cols: DataFrame) -> DataFrame:

@@ -116,3 +116,17 @@ def test_survey_blocks_match_brute_force(spark, sf001):
     assert len(got) == len(want)
     assert same_rows(got, want)
     assert isinstance(pd.__version__, str)
+
+
+def test_sheet_without_cells_has_no_blocks(spark):
+    cells, merges, bounds, _ = small_sheet(spark)
+    # Made-up manifest sheet that has merged ranges but no cells.
+    ghost_merges = merges.unionByName(spark.createDataFrame([("revenue survey test.xlsx", "Ghost", 1, 6, 6, 2, 3)],
+                                                            MERGES))
+    ghost_bounds = bounds.unionByName(spark.createDataFrame([("revenue survey test.xlsx", "Ghost", 6, 9, None, None)],
+                                                            BOUNDS))
+    blocks = survey.header_blocks(cells, ghost_merges, ghost_bounds).collect()
+    assert {b["sheet"] for b in blocks} == {"Sheet A "}
+    report = {r["sheet"]: r for r in survey.survey_sheet_report(cells, ghost_merges, ghost_bounds).collect()}
+    ghost = report["Ghost"]
+    assert (ghost["present"], ghost["blocks"], ghost["data_rows"], ghost["long_rows"]) == (False, 0, 0, 0)
