@@ -36,11 +36,9 @@ def test_slice_by_source_prunes_partitions(spark, sf001):
 def test_classifiers_and_blocks_are_broadcast(spark, sf001):
     text = plan_text(build.indicator_table(Tables(spark, sf001)))
     assert "BroadcastHashJoin" in text
+    # The whole build, country folding included, runs in the JVM.
     assert "BatchEvalPython" not in text
-    # Python runs only to fold country names (vectorised), never row by row.
-    for line in text.splitlines():
-        if "ArrowEvalPython" in line and "[" in line:
-            assert "fold_country_name" in line
+    assert "ArrowEvalPython" not in text
 
 
 def test_catalog_reads_only_its_columns(spark, sf001):
