@@ -297,3 +297,13 @@ def resolve_country_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
     from indicatorlake.plans.countries import resolve_country_fuzzy as _fuzzy
 
     return _fuzzy(Tables(spark, tables_dir))
+
+
+def seizure_value_by_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return seizures.seizure_value_by_drug(t.drug_prices, t.drug_seizures, t.country_aliases)
+
+
+def pivot_source_by_code(spark: SparkSession, tables_dir: str, source: str = "World Bank") -> DataFrame:
+    """Wide country-year panel of one source's indicators, as explored source by source."""
+    return explore.pivot_by(explore.slice_by_source(_table(spark, tables_dir), source), "indicator_code")

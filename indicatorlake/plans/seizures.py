@@ -201,3 +201,20 @@ FROM drug_seizures s JOIN p
   ON p.country_territory = s.country AND p.drug = s.drug_name AND p.year = s.reference_year
 GROUP BY 1, 2
 """
+
+
+def seizure_value_by_drug(prices: DataFrame, seizures: DataFrame, aliases: DataFrame,
+                          unit_scope: str = "row") -> DataFrame:
+    """Seized value per country text, drug and year, before drugs are summed away.
+
+    Shows which drug drives each country's losses, with the seizure and price
+    row counts and the summed kilograms behind each value.
+    """
+    paired = join_prices_quantities(seizure_totals(seizures), price_totals(prices, unit_scope))
+    valued = paired.select(
+        "country_name", "drug", "year", "seizures", "kilograms", "prices",
+        F.coalesce(sale_value("kilograms", "price_sum"), F.lit(0.0)).alias("value"),
+    )
+    resolved = resolve_country(valued, "country_name", aliases, out_col="country",
+                               names=prices.select("country_territory"))
+    return resolved.select("country_name", "country", "drug", "year", "seizures", "kilograms", "prices", "value")

@@ -72,3 +72,14 @@ def test_table_scope_scales_every_unit(spark):
     assert value(p, s, "table") == [pytest.approx(3000.0)]
     p2, s2 = frames(spark, [("Z", "Tablets", 3.0)], [("Z", 1.0)])
     assert value(p2, s2, "table") == [pytest.approx(3.0)]
+
+
+def test_by_drug_sums_to_country_year(spark, sf001):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf001)
+    by_drug = seizures.seizure_value_by_drug(t.drug_prices, t.drug_seizures, t.country_aliases)
+    summed = rows_of(by_drug.groupBy("country_name", "year").agg(F.sum("value")))
+    total = rows_of(seizures.seizure_losses(seizures.seizure_totals(t.drug_seizures),
+                                            seizures.price_totals(t.drug_prices)))
+    assert same_rows(summed, total)
