@@ -25,6 +25,7 @@ from indicatorlake.plans import publisher, secrecy, seizures, survey, workbook_s
 from indicatorlake.plans.clean import invalid_tokens
 from indicatorlake.plans.publisher import union_sources
 from indicatorlake.sources import store
+from indicatorlake.sources.sheets import missing_sheets
 from indicatorlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -116,10 +117,33 @@ class SourceFailures(Exception):
         return f"{len(self.failures)} source(s) failed, nothing written: {listed}"
 
 
+def missing_manifest_sheets(t: Tables) -> dict[str, str]:
+    """Survey and trade-gap manifest sheets absent from the workbooks, by source, in one job."""
+    manifest = t.sheet_bounds.where(
+        F.col("workbook").startswith(presets.SURVEY_PREFIX) | F.col("workbook").startswith(presets.TRADE_GAP_PREFIX)
+    )
+    absent = missing_sheets(t.sheet_cells, manifest).collect()
+    failures: dict[str, list[str]] = {}
+    for r in absent:
+        source = "survey" if r["workbook"].startswith(presets.SURVEY_PREFIX) else "trade_gaps"
+        failures.setdefault(source, []).append(f"{r['workbook']!r} / {r['sheet']!r}")
+    return {k: "manifest sheet(s) missing from the workbooks: " + "; ".join(v) for k, v in failures.items()}
+
+
 def construct_sources(t: Tables, mode: BuildMode = BuildMode()) -> dict[str, DataFrame]:
-    """Construct every source's plan, collecting all setup failures before failing."""
+    """Construct every source's plan, collecting all setup failures before failing.
+
+    The manifest sheets of both manifest-driven sources are checked by one job.
+    """
     built, failures = {}, {}
-    for name, make in source_plans(t, mode).items():
+    try:
+        failures.update(missing_manifest_sheets(t))
+    except Exception as exc:  # an unreadable manifest fails both sources
+        message = f"{type(exc).__name__}: {exc}".splitlines()[0]
+        failures.update({"survey": message, "trade_gaps": message})
+    for name, make in source_plans(t, mode, check=False).items():
+        if name in failures:
+            continue
         try:
             built[name] = schema.as_clean(make())
         except Exception as exc:  # every failure is reported together below

@@ -148,3 +148,19 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     assert store.committed_versions(spark, path) == []
     tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
     assert tokens == {"12%", "yes"}
+
+
+def test_missing_manifest_sheets_fail_both_sources(spark, sf001, tmp_path):
+    # Made-up manifest rows naming sheets that no workbook has.
+    for name in os.listdir(sf001):
+        if name != "sheet_bounds.parquet":
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    bounds = spark.read.parquet(os.path.join(sf001, "sheet_bounds.parquet"))
+    extra = spark.createDataFrame(
+        [("revenue survey ghost.xlsx", "Nowhere", 5, 9, None, None),
+         ("trade gap estimates ghost.xlsx", "Table Z", 5, 9, "Z", "z")], bounds.schema)
+    bounds.unionByName(extra).write.parquet(str(tmp_path / "sheet_bounds.parquet"))
+    with pytest.raises(build.SourceFailures) as err:
+        build.construct_sources(Tables(spark, str(tmp_path)))
+    assert set(err.value.failures) == {"survey", "trade_gaps"}
+    assert "Nowhere" in err.value.failures["survey"] and "Table Z" in err.value.failures["trade_gaps"]
