@@ -112,9 +112,19 @@ def classifier_key_violations(groups: DataFrame) -> DataFrame:
 
 
 def check_classifiers(groups: DataFrame) -> None:
-    """Fail on a null or repeated iso3 before the classifier table is joined."""
-    bad = classifier_key_violations(groups).limit(50).collect()
-    if bad:
+    """Fail on a null or repeated iso3 before the classifier table is joined.
+
+    One job counts the rows and the bad keys; the count also proves the
+    table's size for the broadcast that follows.
+    """
+    per_key = groups.groupBy("iso3").agg(F.count(F.lit(1)).alias("rows"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("iso3").isNull() | (F.col("rows") > 1)).alias("bad"),
+    ).first()
+    groups._proven_rows = int(totals["rows"])
+    if totals["bad"]:
+        bad = classifier_key_violations(groups).limit(50).collect()
         listed = ", ".join(f"{r['iso3']!r} x{r['rows']}" for r in bad)
         raise ValueError(f"country classifiers: null or repeated iso3 keys: {listed}")
 
