@@ -83,3 +83,21 @@ def test_by_drug_sums_to_country_year(spark, sf001):
     total = rows_of(seizures.seizure_losses(seizures.seizure_totals(t.drug_seizures),
                                             seizures.price_totals(t.drug_prices)))
     assert same_rows(summed, total)
+
+
+def test_hot_country_is_pre_aggregated(spark):
+    # Made-up skew: one country holds a third of 3,000 seizures, the rest are a long tail.
+    rows = [(i, "Hotland" if i % 3 == 0 else f"Tail{i % 97}", "X", 2020, 1.0 + (i % 5)) for i in range(3000)]
+    s = spark.createDataFrame(rows, SEIZURES)
+    prices = [("R", "S", "G", c, "X", "Kilograms", 2020, 10.0, None, None) for c in ["Hotland"] + [f"Tail{k}" for k in range(97)]]
+    p = spark.createDataFrame(prices + prices[:1], PRICES)
+    out = seizures.seizure_losses(seizures.seizure_totals(s), seizures.price_totals(p))
+    got = {r["country_name"]: r["value"] for r in out.collect()}
+    hot_kg = sum(r[4] for r in rows if r[1] == "Hotland")
+    assert got["Hotland"] == pytest.approx(hot_kg * 20.0)
+    spread = seizures.seizure_losses(seizures.seizure_totals(s.repartition(16)), seizures.price_totals(p))
+    assert same_rows(rows_of(spread), rows_of(out))
+    totals = seizures.seizure_totals(s)
+    totals.collect()
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum(kilograms" in plan and "partial_count(1)" in plan
