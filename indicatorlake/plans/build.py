@@ -285,16 +285,44 @@ def table_columns(t: Tables, mode: BuildMode = BuildMode()) -> list:
 
 
 def source_report(spark: SparkSession, tables_dir: str, mode: BuildMode = BuildMode()) -> DataFrame:
-    """Per build source: rows, columns, and ok or the error text."""
+    """Per build source: rows, columns, and ok or the error text.
+
+    Sources whose plan cannot be built are reported from that error. The
+    rest are counted together by one job over their union; only if that job
+    fails is each counted on its own, so a failing source is isolated and
+    named while the others still report their rows.
+    """
     t = Tables(spark, tables_dir)
-    rows = []
+    built: dict[str, DataFrame] = {}
+    rows: dict[str, tuple] = {}
     for name, make in source_plans(t, mode).items():
         try:
-            df = schema.as_clean(make())
-            rows.append((name, int(df.count()), len(df.columns), "ok", None))
-        except Exception as exc:  # a failing source is a row of the report
-            rows.append((name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0][:2000]))
-    return spark.createDataFrame(rows, "source string, rows bigint, columns int, status string, message string")
+            built[name] = schema.as_clean(make())
+        except Exception as exc:  # a source that cannot be planned is a row of the report
+            rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0][:2000])
+    def checked_count(df: DataFrame) -> DataFrame:
+        # Counting the value and year forces cleaning to run; a bare count would let the
+        # optimizer prune the expression that rejects bad tokens.
+        return df.agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("__v"), F.count("year").alias("__y"))
+
+    if built:
+        tagged = [df.select(F.lit(name).alias("__source"), "value", "year") for name, df in built.items()]
+        try:
+            counts = {
+                r[0]: r[1]
+                for r in union_sources(tagged).groupBy("__source").agg(
+                    F.count(F.lit(1)), F.count("value"), F.count("year")).collect()
+            }
+            for name, df in built.items():
+                rows[name] = (name, int(counts.get(name, 0)), len(df.columns), "ok", None)
+        except Exception:  # some source fails at run time: count each alone to name it
+            for name, df in built.items():
+                try:
+                    rows[name] = (name, int(checked_count(df).first()["rows"]), len(df.columns), "ok", None)
+                except Exception as exc:
+                    rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0][:2000])
+    ordered = [rows[name] for name in SOURCE_NAMES if name in rows]
+    return spark.createDataFrame(ordered, "source string, rows bigint, columns int, status string, message string")
 
 
 def country_match_rate(table: DataFrame) -> DataFrame:

@@ -148,6 +148,9 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     assert store.committed_versions(spark, path) == []
     tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
     assert tokens == {"12%", "yes"}
+    report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
+    assert report["survey"]["status"] == "error" and "unknown value token" in report["survey"]["message"]
+    assert all(report[s]["status"] == "ok" for s in report if s != "survey")
 
 
 def test_missing_manifest_sheets_fail_both_sources(spark, sf001, tmp_path):
