@@ -11,6 +11,7 @@ country match rate are gathered by ``observe`` during that single write.
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -30,6 +31,9 @@ from indicatorlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# Rejected tokens named in a failed build's error message.
+MAX_LISTED_TOKENS = 500
+
 # Names of the build's sources, in build order.
 SOURCE_NAMES = ("survey", "publisher_bundle", "trade_gaps", "tax_effort", "secrecy_index", "seizure_value")
 
@@ -165,10 +169,14 @@ def indicator_table(t: Tables, mode: BuildMode = BuildMode()) -> DataFrame:
 
 def validate_values(t: Tables, mode: BuildMode = BuildMode()) -> None:
     """Fail, listing every rejected token, before anything is written."""
-    bad = invalid_value_tokens(t, mode).limit(200).collect()
-    if bad:
-        listed = "; ".join(f"{r['source']} / {r['collection']}: {r['token']!r} x{r['rows']}" for r in bad)
-        raise ValueError(f"unknown value tokens, nothing written: {listed}")
+    report = invalid_value_tokens(t, mode)
+    # The message names at most this many tokens; the full list is the invalid_value_tokens report.
+    shown = report.limit(MAX_LISTED_TOKENS).collect()
+    if shown:
+        total = report.count() if len(shown) == MAX_LISTED_TOKENS else len(shown)
+        listed = "; ".join(f"{r['source']} / {r['collection']}: {r['token']!r} x{r['rows']}" for r in shown)
+        more = "" if total == len(shown) else f" (and {total - len(shown)} more; see invalid_value_tokens)"
+        raise ValueError(f"{total} unknown value token(s), nothing written: {listed}{more}")
 
 
 @dataclass
@@ -233,8 +241,9 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
     return report
 
 
+@functools.lru_cache(maxsize=1)
 def code_fingerprint() -> str:
-    """Digest of this package's source, so a changed build never reuses an older table."""
+    """Digest of this package's source as loaded by this process, so changed code never reuses an older table."""
     import hashlib
     import pathlib
 
@@ -299,7 +308,7 @@ def source_report(spark: SparkSession, tables_dir: str, mode: BuildMode = BuildM
         try:
             built[name] = schema.as_clean(make())
         except Exception as exc:  # a source that cannot be planned is a row of the report
-            rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0][:2000])
+            rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0])
     def checked_count(df: DataFrame) -> DataFrame:
         # Counting the value and year forces cleaning to run; a bare count would let the
         # optimizer prune the expression that rejects bad tokens.
@@ -320,7 +329,7 @@ def source_report(spark: SparkSession, tables_dir: str, mode: BuildMode = BuildM
                 try:
                     rows[name] = (name, int(checked_count(df).first()["rows"]), len(df.columns), "ok", None)
                 except Exception as exc:
-                    rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0][:2000])
+                    rows[name] = (name, None, None, "error", f"{type(exc).__name__}: {exc}".splitlines()[0])
     ordered = [rows[name] for name in SOURCE_NAMES if name in rows]
     return spark.createDataFrame(ordered, "source string, rows bigint, columns int, status string, message string")
 
