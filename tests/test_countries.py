@@ -49,3 +49,30 @@ def test_fuzzy_never_overrides_exact(spark, sf001):
     for name, code in exact.items():
         if code is not None:
             assert fuzzy[name]["iso3"] == code and fuzzy[name]["method"] == "exact"
+
+
+def test_fuzzy_recovers_reworded_aliases(spark, sf001):
+    from indicatorlake.plans.countries import match_country_names
+
+    t = Tables(spark, sf001)
+    aliases = t.country_aliases.toPandas()
+    codes: dict = {}
+    for a, i in zip(aliases["alias"], aliases["iso3"]):
+        codes.setdefault(fold_name(a), set()).add(i)
+    # Held-out spellings: multi-word aliases reworded (words reversed, upper-cased, comma inserted).
+    cases = {}
+    for a, i in zip(aliases["alias"], aliases["iso3"]):
+        words = a.split()
+        if len(words) < 2 or len(codes[fold_name(a)]) != 1:
+            continue
+        variant = ", ".join([" ".join(reversed(words[1:])), words[0]]).upper()
+        if fold_name(variant) in codes:
+            continue
+        cases[variant] = i
+    assert len(cases) >= 10
+    names = spark.createDataFrame([(n,) for n in cases], "name string")
+    got = {r["name"]: r["iso3"] for r in match_country_names(names, t.country_aliases).collect()}
+    hits = sum(got[n] == code for n, code in cases.items())
+    wrong = [n for n, code in cases.items() if got[n] is not None and got[n] != code]
+    assert hits / len(cases) >= 0.9
+    assert not wrong
