@@ -130,3 +130,31 @@ def test_sheet_without_cells_has_no_blocks(spark):
     report = {r["sheet"]: r for r in survey.survey_sheet_report(cells, ghost_merges, ghost_bounds).collect()}
     ghost = report["Ghost"]
     assert (ghost["present"], ghost["blocks"], ghost["data_rows"], ghost["long_rows"]) == (False, 0, 0, 0)
+
+
+def brute_sheet_report(t: Tables) -> list[tuple]:
+    cells = t.sheet_cells.toPandas()
+    merges = t.sheet_merges.toPandas()
+    out = []
+    for b in t.sheet_bounds.toPandas().itertuples():
+        if not b.workbook.startswith("revenue survey"):
+            continue
+        sc = cells[(cells.workbook == b.workbook) & (cells.sheet == b.sheet)]
+        if sc.empty:
+            out.append((b.workbook, b.sheet, False, 0, 0, 0, 0))
+            continue
+        sm = merges[(merges.workbook == b.workbook) & (merges.sheet == b.sheet)]
+        blocks = [m for m in sm.itertuples() if m.min_row == b.header_row and m.max_col > m.min_col]
+        in_block = {c for m in blocks for c in range(m.min_col, m.max_col + 1)}
+        rows = [r for r in sc.row_num if b.header_row + 2 <= r <= b.end_row]
+        data_rows = (max(rows) - b.header_row - 1) if rows else 0
+        heads = [c for r, c in zip(sc.row_num, sc.col_num) if r == b.header_row and c > 1]
+        skipped = sum(c not in in_block for c in heads)
+        out.append((b.workbook, b.sheet, True, len(blocks), data_rows, data_rows * len(in_block), skipped))
+    return out
+
+
+def test_sheet_report_matches_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    got = rows_of(survey.survey_sheet_report(t.sheet_cells, t.sheet_merges, t.sheet_bounds))
+    assert same_rows(got, brute_sheet_report(t))
