@@ -158,3 +158,25 @@ def test_sheet_report_matches_brute_force(spark, sf001):
     t = Tables(spark, sf001)
     got = rows_of(survey.survey_sheet_report(t.sheet_cells, t.sheet_merges, t.sheet_bounds))
     assert same_rows(got, brute_sheet_report(t))
+
+
+def test_header_blocks_match_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    cells = t.sheet_cells.toPandas()
+    merges = t.sheet_merges.toPandas()
+    want = []
+    for b in t.sheet_bounds.toPandas().itertuples():
+        if not b.workbook.startswith("revenue survey"):
+            continue
+        sc = cells[(cells.workbook == b.workbook) & (cells.sheet == b.sheet)]
+        if sc.empty:
+            continue
+        grid = {(r, c): x for r, c, x in zip(sc.row_num, sc.col_num, sc.cell_text)}
+        for m in merges[(merges.workbook == b.workbook) & (merges.sheet == b.sheet)].itertuples():
+            if m.min_row == b.header_row and m.max_col > m.min_col:
+                years = [grid.get((b.header_row + 1, c)) for c in range(m.min_col, m.max_col + 1)]
+                want.append((b.workbook, b.sheet, m.min_col, m.max_col, grid.get((b.header_row, m.min_col)), years,
+                             m.max_col - m.min_col + 1))
+    got = rows_of(survey.header_blocks(t.sheet_cells, t.sheet_merges, t.sheet_bounds))
+    assert len(got) == len(want)
+    assert same_rows(got, want)
