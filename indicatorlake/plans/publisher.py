@@ -256,3 +256,9 @@ SELECT country, year,
        indicator_code, indicator_label, 'World Bank' AS source, workbook AS database, 'PEFA' AS collection
 FROM t
 """
+
+GOVERNANCE_PANEL_SQL = (
+    "PIVOT (SELECT country, year, indicator_code, value FROM (" + GOVERNANCE_ROWS_SQL + ") AS g "
+    "WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL AND value IS NOT NULL) "
+    "ON indicator_code USING avg(value) GROUP BY country, year"
+)

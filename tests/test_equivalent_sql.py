@@ -9,6 +9,7 @@ from indicatorlake.operators.joins import CLASSIFIER_KEY_VIOLATIONS_SQL
 from indicatorlake.plans.publisher import (
     ALL_INDICATOR_DUMP_ROWS_SQL,
     ASSESSMENT_ROWS_SQL,
+    GOVERNANCE_PANEL_SQL,
     GOVERNANCE_ROWS_SQL,
     INDICATOR_DUMP_ROWS_SQL,
     TAX_GAP_ROWS_SQL,
@@ -23,6 +24,7 @@ CASES = [
     (jobs.unpivot_indicator_dump_all, ALL_INDICATOR_DUMP_ROWS_SQL),
     (jobs.ingest_tax_gap, TAX_GAP_ROWS_SQL),
     (jobs.ingest_governance, GOVERNANCE_ROWS_SQL),
+    (jobs.pivot_governance_by_code, GOVERNANCE_PANEL_SQL),
     (jobs.ingest_secrecy_index, SECRECY_INDEX_ROWS_SQL),
     (jobs.price_duplicates, PRICE_DUPLICATES_SQL),
     (jobs.unmatched_seizures, UNMATCHED_SEIZURES_SQL),
