@@ -262,3 +262,17 @@ GOVERNANCE_PANEL_SQL = (
     "WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL AND value IS NOT NULL) "
     "ON indicator_code USING avg(value) GROUP BY country, year"
 )
+
+PUBLISHER_BUNDLE_SQL = (
+    "(" + ASSESSMENT_ROWS_SQL + ") UNION ALL (" + TAX_GAP_ROWS_SQL + ") UNION ALL ("
+    + INDICATOR_DUMP_ROWS_SQL + ") UNION ALL (" + GOVERNANCE_ROWS_SQL + ")"
+)
+
+ASSESSMENT_SUMMARY_SQL = (
+    "WITH m AS (SELECT country, year, indicator_code, avg(value) AS m FROM (" + ASSESSMENT_ROWS_SQL + ") AS a "
+    "WHERE country IS NOT NULL AND year IS NOT NULL AND indicator_code IS NOT NULL AND value IS NOT NULL "
+    "GROUP BY ALL) "
+    "SELECT indicator_code, count(*) AS count, avg(m) AS mean, stddev_samp(m) AS std, min(m) AS min, "
+    "quantile_cont(m, 0.25) AS q25, quantile_cont(m, 0.5) AS q50, quantile_cont(m, 0.75) AS q75, max(m) AS max "
+    "FROM m GROUP BY indicator_code"
+)

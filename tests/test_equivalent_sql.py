@@ -11,9 +11,12 @@ from indicatorlake.plans.publisher import (
     ASSESSMENT_ROWS_SQL,
     GOVERNANCE_PANEL_SQL,
     GOVERNANCE_ROWS_SQL,
+    ASSESSMENT_SUMMARY_SQL,
     INDICATOR_DUMP_ROWS_SQL,
+    PUBLISHER_BUNDLE_SQL,
     TAX_GAP_ROWS_SQL,
 )
+from indicatorlake.plans.headers import SNAKE_CASE_HEADERS_SQL
 from indicatorlake.plans.secrecy import SECRECY_INDEX_ROWS_SQL
 from indicatorlake.plans.seizures import PRICE_DUPLICATES_SQL, UNMATCHED_SEIZURES_SQL
 from tests.conftest import duck, rows_of, same_rows
@@ -25,6 +28,9 @@ CASES = [
     (jobs.ingest_tax_gap, TAX_GAP_ROWS_SQL),
     (jobs.ingest_governance, GOVERNANCE_ROWS_SQL),
     (jobs.pivot_governance_by_code, GOVERNANCE_PANEL_SQL),
+    (jobs.ingest_publisher_bundle, PUBLISHER_BUNDLE_SQL),
+    (jobs.describe_assessments, ASSESSMENT_SUMMARY_SQL),
+    (jobs.snake_case_headers, SNAKE_CASE_HEADERS_SQL),
     (jobs.ingest_secrecy_index, SECRECY_INDEX_ROWS_SQL),
     (jobs.price_duplicates, PRICE_DUPLICATES_SQL),
     (jobs.unmatched_seizures, UNMATCHED_SEIZURES_SQL),
