@@ -224,3 +224,63 @@ def survey_sheet_report(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
         (zero_if_absent("data_rows") * zero_if_absent("block_cols")).cast("bigint").alias("long_rows"),
         zero_if_absent("skipped_headers").cast("int").alias("skipped_headers"),
     )
+
+
+# Equivalent SQL (DuckDB, raw tables as views) for the survey block and sheet reports.
+SURVEY_HEADER_BLOCKS_SQL = """
+WITH man AS (
+  SELECT workbook, sheet, header_row FROM sheet_bounds WHERE starts_with(workbook, 'revenue survey')
+), present AS (
+  SELECT DISTINCT workbook, sheet FROM sheet_cells
+), blocks AS (
+  SELECT DISTINCT g.workbook, g.sheet, m.header_row, g.min_col, g.max_col
+  FROM sheet_merges g JOIN man m USING (workbook, sheet) JOIN present p USING (workbook, sheet)
+  WHERE g.min_row = m.header_row AND g.max_col > g.min_col
+), cols AS (
+  SELECT b.*, unnest(generate_series(b.min_col, b.max_col)) AS col FROM blocks b
+), yrs AS (
+  SELECT c.workbook, c.sheet, c.header_row, c.min_col, c.max_col, c.col, y.cell_text AS year
+  FROM cols c LEFT JOIN sheet_cells y
+    ON y.workbook = c.workbook AND y.sheet = c.sheet AND y.row_num = c.header_row + 1 AND y.col_num = c.col
+)
+SELECT y.workbook, y.sheet, y.min_col, y.max_col, l.cell_text AS label, list(y.year ORDER BY y.col) AS years,
+       y.max_col - y.min_col + 1 AS width
+FROM yrs y LEFT JOIN sheet_cells l
+  ON l.workbook = y.workbook AND l.sheet = y.sheet AND l.row_num = y.header_row AND l.col_num = y.min_col
+GROUP BY y.workbook, y.sheet, y.min_col, y.max_col, l.cell_text
+"""
+
+SURVEY_SHEET_REPORT_SQL = """
+WITH man AS (
+  SELECT workbook, sheet, header_row, end_row FROM sheet_bounds WHERE starts_with(workbook, 'revenue survey')
+), present AS (
+  SELECT DISTINCT workbook, sheet FROM sheet_cells
+), blocks AS (
+  SELECT DISTINCT g.workbook, g.sheet, g.min_col, g.max_col
+  FROM sheet_merges g JOIN man m USING (workbook, sheet)
+  WHERE g.min_row = m.header_row AND g.max_col > g.min_col
+), bstats AS (
+  SELECT workbook, sheet, count(*) AS blocks, sum(max_col - min_col + 1) AS block_cols FROM blocks GROUP BY ALL
+), body AS (
+  SELECT c.workbook, c.sheet, max(c.row_num) - max(m.header_row) - 1 AS data_rows
+  FROM sheet_cells c JOIN man m USING (workbook, sheet)
+  WHERE c.row_num BETWEEN m.header_row + 2 AND m.end_row GROUP BY ALL
+), skipped AS (
+  SELECT c.workbook, c.sheet, count(*) AS skipped
+  FROM sheet_cells c JOIN man m USING (workbook, sheet)
+  WHERE c.row_num = m.header_row AND c.col_num > 1 AND NOT EXISTS (
+    SELECT 1 FROM blocks b WHERE b.workbook = c.workbook AND b.sheet = c.sheet
+      AND c.col_num BETWEEN b.min_col AND b.max_col)
+  GROUP BY ALL
+)
+SELECT m.workbook, m.sheet, p.workbook IS NOT NULL AS present,
+       CASE WHEN p.workbook IS NULL THEN 0 ELSE coalesce(bs.blocks, 0) END AS blocks,
+       CASE WHEN p.workbook IS NULL THEN 0 ELSE coalesce(bd.data_rows, 0) END AS data_rows,
+       CASE WHEN p.workbook IS NULL THEN 0 ELSE coalesce(bd.data_rows, 0) * coalesce(bs.block_cols, 0) END AS long_rows,
+       CASE WHEN p.workbook IS NULL THEN 0 ELSE coalesce(sk.skipped, 0) END AS skipped_headers
+FROM man m
+LEFT JOIN present p USING (workbook, sheet)
+LEFT JOIN bstats bs USING (workbook, sheet)
+LEFT JOIN body bd USING (workbook, sheet)
+LEFT JOIN skipped sk USING (workbook, sheet)
+"""
