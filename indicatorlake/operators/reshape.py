@@ -43,16 +43,19 @@ def pivot_mean(df: DataFrame, index: list[str], pivot_col: str, value_col: str =
 
     Rows with a null index, pivot key or value are dropped first, so null
     never forms a row or column and all-null columns do not appear. The
-    distinct pivot values are collected (they are the output's schema) and
-    passed sorted, which spares Spark its own discovery job. The mean per
-    cell is computed by a shuffle on the full key before the pivot.
+    distinct pivot values are collected (they are the output's schema: one
+    row per indicator, bounded by the number of indicators) and passed
+    sorted, which spares Spark its own discovery job. The mean per cell is
+    computed by a shuffle on the full key before the pivot.
     """
     base = df.where(F.col(pivot_col).isNotNull() & F.col(value_col).isNotNull())
     for c in index:
         base = base.where(F.col(c).isNotNull())
     cells = base.groupBy(*index, pivot_col).agg(F.avg(value_col).alias("__mean"))
     if values is None:
-        values = sorted(r[0] for r in cells.select(pivot_col).distinct().collect())
+        # Read from the filtered input's one pivot column, not from the per-cell means, so
+        # the mean aggregation runs once (for the pivot itself).
+        values = sorted(r[0] for r in base.select(pivot_col).distinct().collect())
     names = unique_names(values)
     wide = cells.groupBy(*index).pivot(pivot_col, values).agg(F.first("__mean"))
     return wide.toDF(*index, *names)
