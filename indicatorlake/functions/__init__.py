@@ -1,17 +1,46 @@
-"""Column -> Column functions. All run inside the JVM except country folding."""
+"""Column -> Column functions; all of them run inside the JVM."""
 
+from indicatorlake.functions.country import fold_country_name, fold_name
 from indicatorlake.functions.text import (
     capture_value_meta,
     code_from_brackets,
     code_without_year,
     compose_label,
+    encode_yes_no,
     fill_default_country,
     is_decimal,
     normalize_value_text,
+    null_missing_codes,
     null_reader_tokens,
+    sale_value,
+    scale_unit_price,
     snake_case,
+    snake_case_column,
     to_number_lenient,
     to_number_strict,
     to_year,
     year_from_label,
 )
+
+__all__ = [
+    "capture_value_meta",
+    "code_from_brackets",
+    "code_without_year",
+    "compose_label",
+    "encode_yes_no",
+    "fill_default_country",
+    "fold_country_name",
+    "fold_name",
+    "is_decimal",
+    "normalize_value_text",
+    "null_missing_codes",
+    "null_reader_tokens",
+    "sale_value",
+    "scale_unit_price",
+    "snake_case",
+    "snake_case_column",
+    "to_number_lenient",
+    "to_number_strict",
+    "to_year",
+    "year_from_label",
+]

@@ -141,3 +141,13 @@ def test_column_operators(spark):
     assert filter_allowlist(renamed, "country", ["UGA"]).count() == 1
     allowed = spark.createDataFrame([("KEN",)], "c string")
     assert filter_allowlist(renamed, "country", allowed).count() == 1
+
+
+def test_answer_and_missing_helpers(spark):
+    from indicatorlake.functions import encode_yes_no, null_missing_codes, sale_value, scale_unit_price
+
+    df = spark.createDataFrame([("Yes", "D", 2.0, "Grams"), ("No", "12", None, "Kilograms"), ("x", "..", 3.0, "Tablets")],
+                               "a string, m string, p double, u string")
+    out = df.select(encode_yes_no("a"), null_missing_codes("m"), sale_value("p", F.lit(2.0)),
+                    scale_unit_price("p", "u", {"Grams": 1000.0, "Kilograms": 1.0})).collect()
+    assert [tuple(r) for r in out] == [(1.0, None, 4.0, 2000.0), (0.0, "12", None, None), (None, None, 6.0, None)]
