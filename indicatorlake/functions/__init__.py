@@ -14,7 +14,6 @@ from indicatorlake.functions.text import (
     null_reader_tokens,
     sale_value,
     scale_unit_price,
-    snake_case,
     snake_case_column,
     to_number_lenient,
     to_number_strict,
@@ -37,7 +36,6 @@ __all__ = [
     "null_reader_tokens",
     "sale_value",
     "scale_unit_price",
-    "snake_case",
     "snake_case_column",
     "to_number_lenient",
     "to_number_strict",

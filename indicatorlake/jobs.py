@@ -193,6 +193,11 @@ def describe_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.describe(_table(spark, tables_dir))
 
 
+def describe_indicators_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As describe_indicators, but per label, so measures that share one code stay apart."""
+    return explore.describe(_table(spark, tables_dir), by="indicator_label")
+
+
 def approx_describe_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As describe_indicators with sketch-based quartiles, for very large tables."""
     return explore.describe(_table(spark, tables_dir), exact=False)
@@ -327,6 +332,11 @@ def price_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seizures.price_duplicates(Tables(spark, tables_dir).drug_prices)
 
 
+def seizure_reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seizures per reference year and year of report, with the share reported by then."""
+    return seizures.reporting_lag(Tables(spark, tables_dir).drug_seizures)
+
+
 def seizure_losses_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seized value per region and year."""
     t = Tables(spark, tables_dir)

@@ -26,14 +26,6 @@ def filter_allowlist(df: DataFrame, column: str, values: Sequence[str] | DataFra
     return df.join(F.broadcast(table), column, "left_semi")
 
 
-def drop_blank_values(df: DataFrame, column: str = "value") -> DataFrame:
-    """Drop rows whose value is null (or NaN for numbers)."""
-    cond = F.col(column).isNotNull()
-    if df.schema[column].dataType.typeName() in ("double", "float"):
-        cond = cond & ~F.isnan(column)
-    return df.where(cond)
-
-
 def drop_summary_rows(df: DataFrame, country: str = "country", year: str = "year",
                       label: str = "Average") -> DataFrame:
     """Drop rows with no country or whose year is a summary label such as ``Average``."""

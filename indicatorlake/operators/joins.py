@@ -124,11 +124,8 @@ def check_classifiers(groups: DataFrame) -> None:
     ).first()
     groups._proven_rows = int(totals["rows"])
     if totals["bad"]:
-        # The message names at most 50 keys; classifier_key_violations lists them all.
-        bad = classifier_key_violations(groups).limit(50).collect()
-        listed = ", ".join(f"{r['iso3']!r} x{r['rows']}" for r in bad)
-        more = "" if totals["bad"] <= len(bad) else f" (and {totals['bad'] - len(bad)} more)"
-        raise ValueError(f"country classifiers: {totals['bad']} null or repeated iso3 key(s): {listed}{more}")
+        listed = "; ".join(f"{r['iso3']!r} x{r['rows']}" for r in classifier_key_violations(groups).collect())
+        raise ValueError(f"country classifiers: {totals['bad']} null or repeated iso3 key(s): {listed}")
 
 
 def attach_classifiers(facts: DataFrame, groups: DataFrame, keep_country: bool = True,

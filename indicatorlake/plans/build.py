@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from indicatorlake import presets, schema
 from indicatorlake.operators.joins import attach_classifiers, check_classifiers
 from indicatorlake.plans import publisher, secrecy, seizures, survey, workbook_sources
-from indicatorlake.plans.clean import invalid_tokens
+from indicatorlake.plans.clean import invalid_tokens, invalid_years
 from indicatorlake.plans.publisher import union_sources
 from indicatorlake.sources import store
 from indicatorlake.sources.sheets import missing_sheets
@@ -31,9 +31,6 @@ from indicatorlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Rejected tokens named in a failed build's error message.
-MAX_LISTED_TOKENS = 500
-
 # Names of the build's sources, in build order.
 SOURCE_NAMES = ("survey", "publisher_bundle", "trade_gaps", "tax_effort", "secrecy_index", "seizure_value")
 
@@ -167,16 +164,27 @@ def indicator_table(t: Tables, mode: BuildMode = BuildMode()) -> DataFrame:
     return attach_classifiers(indicator_rows(t, mode), t.country_groups, keep_country=mode.keep_country)
 
 
-def validate_values(t: Tables, mode: BuildMode = BuildMode()) -> None:
-    """Fail, listing every rejected token, before anything is written."""
-    report = invalid_value_tokens(t, mode)
-    # The message names at most this many tokens; the full list is the invalid_value_tokens report.
-    shown = report.limit(MAX_LISTED_TOKENS).collect()
-    if shown:
-        total = report.count() if len(shown) == MAX_LISTED_TOKENS else len(shown)
-        listed = "; ".join(f"{r['source']} / {r['collection']}: {r['token']!r} x{r['rows']}" for r in shown)
-        more = "" if total == len(shown) else f" (and {total - len(shown)} more; see invalid_value_tokens)"
-        raise ValueError(f"{total} unknown value token(s), nothing written: {listed}{more}")
+def validate_values(t: Tables, table_path: str, mode: BuildMode = BuildMode()) -> None:
+    """Fail before anything is built if cleaning would reject any value or year.
+
+    Every rejected text is stored as a table beside ``table_path``. The error
+    names each failing source with its number of rejected texts, and that
+    table's folder.
+    """
+    long = union_sources([f.withColumn("year", F.col("year").cast("string")).select(*schema.LONG_COLUMNS)
+                          for f in raw_text_sources(t, mode)])
+    columns = ["source", "database", "collection", "token", "rows"]
+    rejected = invalid_tokens(long).select(F.lit("value").alias("field"), *columns).unionByName(
+        invalid_years(long).select(F.lit("year").alias("field"), *columns)).persist()
+    try:
+        failing = rejected.groupBy("source", "field").agg(F.count(F.lit(1)).alias("texts"), F.min("token").alias("one"))
+        found = failing.orderBy("source", "field").collect()
+        if found:
+            path = store.write_table(rejected, f"{table_path.rstrip('/')}-rejected")
+            listed = "; ".join(f"{r['source']}: {r['texts']} {r['field']} text(s) such as {r['one']!r}" for r in found)
+            raise ValueError(f"unknown values, no table written: {listed}. All are listed in {path}")
+    finally:
+        rejected.unpersist()
 
 
 @dataclass
@@ -196,18 +204,19 @@ class BuildReport:
 
 
 def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
-                          mode: BuildMode = BuildMode(), validate: bool = False) -> BuildReport:
+                          mode: BuildMode = BuildMode(), validate: bool = True) -> BuildReport:
     """Build and store the indicator table; the previous version stays until this one commits.
 
-    Bad value tokens fail the write, which then commits nothing; the error
-    lists every rejected token, found by one report over the text sources
-    that runs only on that failure path (or up front with ``validate=True``).
+    Values and years that cleaning would reject fail the build before it
+    writes, with the full list (see ``validate_values``). ``validate=False``
+    saves that pass over the text sources; a bad value then fails the write,
+    which commits nothing.
     """
     t = Tables(spark, tables_dir)
     check_classifiers(t.country_groups)
     built = construct_sources(t, mode)
     if validate:
-        validate_values(t, mode)
+        validate_values(t, table_path, mode)
     facts = union_sources(list(built.values()))
     table = attach_classifiers(facts, t.country_groups, keep_country=mode.keep_country, checked=True)
     obs = Observation("indicator_build")
@@ -217,15 +226,10 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
         F.count("iso3").alias("matched"),
         *[F.count_if(F.col("source").isin(*stamps)).alias(name) for name, stamps in SOURCE_STAMPS.items()],
     )
-    try:
-        # Partitioned by source so slices by source prune whole folders. No repartition
-        # before the write: each task writes at most one file per source, and a source
-        # holding most rows is never gathered into one task.
-        path = store.write_table(counted, table_path, partition_by=["source"])
-    except Exception as exc:
-        if "unknown value token" in str(exc) or "not a whole number" in str(exc):
-            validate_values(t, mode)
-        raise
+    # Partitioned by source so slices by source prune whole folders. No repartition
+    # before the write: each task writes at most one file per source, and a source
+    # holding most rows is never gathered into one task.
+    path = store.write_table(counted, table_path, partition_by=["source"])
     m = obs.get
     report = BuildReport(
         path=path,

@@ -60,3 +60,18 @@ def invalid_tokens(long: DataFrame) -> DataFrame:
         .groupBy("source", "database", "collection", "token")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def invalid_years(long: DataFrame) -> DataFrame:
+    """Year texts strict cleaning would reject, counted per source, database and collection."""
+    from indicatorlake.functions.text import is_decimal, strip_text
+
+    number = F.col("token").try_cast("double")
+    whole = is_decimal("token") & (number == F.floor(number))
+    return (
+        long.where(F.col("value").isNotNull())
+        .select("source", "database", "collection", strip_text(F.col("year").cast("string")).alias("token"))
+        .where((F.col("token") != "") & ~F.coalesce(whole, F.lit(False)))
+        .groupBy("source", "database", "collection", "token")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

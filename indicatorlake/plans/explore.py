@@ -50,19 +50,22 @@ def cell_means(table: DataFrame, keys: tuple[str, ...] = ("country", "year", "in
     return table.where(_nonnull(*keys, "value")).groupBy(*keys).agg(F.avg("value").alias("m"))
 
 
-def describe(table: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+def describe(table: DataFrame, exact: bool = True, accuracy: int = 10_000, by: str = "indicator_code") -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per indicator over cell means.
 
+    ``by`` is the column that tells indicators apart: their code, or their
+    label where several measures share one code.
+
     ``exact`` quartiles interpolate linearly between neighbours; otherwise
     an approximate percentile sketch gives values from the data itself.
     """
-    m = cell_means(table)
+    m = cell_means(table, ("country", "year", by))
     if exact:
         qs = F.percentile("m", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     else:
         qs = F.percentile_approx("m", [0.25, 0.5, 0.75], accuracy)
     return (
-        m.groupBy("indicator_code")
+        m.groupBy(by)
         .agg(
             F.count(F.lit(1)).alias("count"),
             F.avg("m").alias("mean"),
@@ -72,7 +75,7 @@ def describe(table: DataFrame, exact: bool = True, accuracy: int = 10_000) -> Da
             F.max("m").alias("max"),
         )
         .select(
-            "indicator_code", "count", "mean",
+            by, "count", "mean",
             F.when(F.col("count") > 1, F.col("std")).alias("std"),
             "min",
             F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"),

@@ -33,20 +33,3 @@ def snake_case_headers(cells: DataFrame) -> DataFrame:
         "family", "header", "snake", (F.col("__n") > 1).alias("collides")
     )
 
-
-# Equivalent SQL (DuckDB, raw tables as views) for the header report.
-SNAKE_CASE_HEADERS_SQL = """
-WITH heads AS (
-  SELECT DISTINCT 'pfm assessments' AS family, cell_text AS header FROM sheet_cells
-  WHERE starts_with(workbook, 'pfm assessments') AND sheet_index IN (0, 1) AND row_num = 1
-  UNION
-  SELECT DISTINCT 'tax effort and buoyancy' AS family, cell_text AS header FROM sheet_cells
-  WHERE starts_with(workbook, 'tax effort and buoyancy') AND sheet = 'Data' AND row_num = 1
-), snaked AS (
-  SELECT family, header,
-         trim(regexp_replace(lower(regexp_replace(regexp_replace(header, '[^a-zA-Z0-9]', '_', 'g'),
-              '([a-z0-9])([A-Z])', '\\1_\\2', 'g')), '_+', '_', 'g'), '_') AS snake
-  FROM heads
-)
-SELECT family, header, snake, count(*) OVER (PARTITION BY family, snake) > 1 AS collides FROM snaked
-"""

@@ -15,7 +15,7 @@ aggregates, and the partial aggregation before the shuffle absorbs hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicatorlake import presets
@@ -218,3 +218,23 @@ def seizure_value_by_drug(prices: DataFrame, seizures: DataFrame, aliases: DataF
     resolved = resolve_country(valued, "country_name", aliases, out_col="country",
                                names=prices.select("country_territory"))
     return resolved.select("country_name", "country", "drug", "year", "seizures", "kilograms", "prices", "value")
+
+
+def reporting_lag(seizures: DataFrame) -> DataFrame:
+    """Seizures per reference year and year of report, with the share reported by then.
+
+    A case submitted several times counts once. ``reported_share`` is the part
+    of a reference year's cases reported in that year or earlier, so years
+    whose last rows are recent are still moving.
+    """
+    reported = F.col("reported_at")
+    if seizures.schema["reported_at"].dataType.typeName() == "timestamp":
+        reported = F.to_utc_timestamp(reported, F.current_timezone())  # the stored clock, whatever the session's zone
+    cases = seizures.select("case_id", F.col("reference_year").cast("bigint"), F.year(reported).cast("bigint").alias("reported_year"))
+    counted = cases.distinct().groupBy("reference_year", "reported_year").agg(F.count(F.lit(1)).alias("seizures"))
+    year = Window.partitionBy("reference_year")
+    so_far = F.sum("seizures").over(year.orderBy("reported_year"))
+    return counted.select(
+        "reference_year", "reported_year", (F.col("reported_year") - F.col("reference_year")).alias("lag_years"),
+        "seizures", (so_far / F.sum("seizures").over(year)).alias("reported_share"),
+    )

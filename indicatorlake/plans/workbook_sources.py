@@ -25,7 +25,7 @@ def ingest_trade_gaps(cells: DataFrame, bounds: DataFrame, aliases: DataFrame,
     """Trade-gap sheets (countries by year) to clean long rows, one indicator per sheet.
 
     Column 1 holds a row number and column 2 the country name; every later
-    column with a header is a year, except the ``Average`` column. Rows whose
+    column is a year, except the ``Average`` column; a blank header gives a null year. Rows whose
     name does not resolve are dropped, unless ``default_country`` is given,
     in which case they take that code. Blank cells and null tokens drop out
     in cleaning.
@@ -44,7 +44,7 @@ def ingest_trade_gaps(cells: DataFrame, bounds: DataFrame, aliases: DataFrame,
         "workbook", "sheet", "indicator_code", "indicator_label", "country_name",
         F.try_element_at(F.col("by_col"), F.col("col_num")).alias("year"),
         null_reader_tokens("text").alias("value"),
-    ).where(F.col("year").isNotNull())
+    )
     names = cells.where(F.col("col_num") == 2).select("cell_text")
     resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
     if default_country is not None:

@@ -41,7 +41,8 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
 
 
 def new_version_path(table_path: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
+    now = time.time_ns() // 1_000_000
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1000)) + f"{now % 1000:03d}"
     return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 

@@ -26,7 +26,7 @@ BATCH_PREFIX = "batch="
 
 def start_survey_ingestion(spark: SparkSession, cells_dir: str, merges_dir: str, cell_schema: StructType,
                            merge_schema: StructType, bounds: DataFrame, aliases: DataFrame, output_path: str,
-                           checkpoint_path: str, max_files_per_trigger: int | None = 1,
+                           checkpoint_path: str, max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream; each batch's clean rows land under ``output_path/batch=<id>``."""
 
@@ -34,6 +34,7 @@ def start_survey_ingestion(spark: SparkSession, cells_dir: str, merges_dir: str,
         books = cells.select("workbook").distinct()
         merges = spark.read.schema(merge_schema).parquet(merges_dir).join(books, "workbook", "left_semi")
         manifest = bounds.join(books, "workbook", "left_semi")
+        require_header_rows(cells, manifest)
         rows = survey.survey_observations(cells, merges, manifest, aliases)
         store.write_table(rows, f"{output_path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}")
 
@@ -50,6 +51,24 @@ def start_survey_ingestion(spark: SparkSession, cells_dir: str, merges_dir: str,
     return writer.start()
 
 
+def require_header_rows(cells: DataFrame, manifest: DataFrame) -> None:
+    """Fail, naming workbook and sheet, if a batch holds rows of a sheet but not its header row.
+
+    That happens when a workbook's files land apart; its rows would otherwise
+    lose their years and indicators.
+    """
+    sheets = manifest.where("indicator_code is null").select("workbook", "sheet", "header_row")
+    at_header = F.count_if(F.col("row_num") == F.col("header_row"))
+    apart = (
+        cells.join(sheets, ["workbook", "sheet"])
+        .groupBy("workbook", "sheet").agg(at_header.alias("headers"))
+        .where("headers = 0").select("workbook", "sheet").collect()
+    )
+    if apart:
+        listed = "; ".join(f"{r['workbook']!r} / {r['sheet']!r}" for r in apart)
+        raise ValueError(f"sheet(s) landed without their header row: {listed}")
+
+
 def ingested_rows(spark: SparkSession, output_path: str, like: DataFrame | None = None) -> DataFrame:
     """All committed batches of the output table, one version per batch, read in one scan."""
     fs, root = store.filesystem(spark, output_path)

@@ -97,6 +97,7 @@ def test_source_failures_are_listed_together(spark, sf001, tmp_path):
         build.construct_sources(Tables(spark, str(tmp_path)))
     assert set(err.value.failures) == {"publisher_bundle", "secrecy_index"}
     report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
+    assert report["trade_gaps"]["status"] == "error" and "20x9" in report["trade_gaps"]["message"]
     assert report["secrecy_index"]["status"] == "error" and report["secrecy_index"]["rows"] is None
     assert report["survey"]["status"] == "ok"
 
@@ -126,7 +127,10 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     for name in os.listdir(sf001):
         if name != "sheet_cells.parquet":
             os.symlink(os.path.join(sf001, name), tmp_path / name)
+    # A made-up bad header year as well: the trade-gap sheets' 2009 becomes 20x9.
     cells = spark.read.parquet(os.path.join(sf001, "sheet_cells.parquet"))
+    gap_header = F.col("workbook").startswith("trade gap") & (F.col("row_num") == 5) & (F.col("cell_text") == "2009")
+    cells = cells.withColumn("cell_text", F.when(gap_header, "20x9").otherwise(F.col("cell_text")))
     bounds = spark.read.parquet(os.path.join(sf001, "sheet_bounds.parquet"))
     target = (
         cells.join(bounds.where(F.col("workbook").startswith("revenue survey")), ["workbook", "sheet"])
@@ -144,13 +148,15 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     path = os.path.join(tempfile.mkdtemp(prefix="bad-"), "t")
     with pytest.raises(ValueError) as err:
         build.build_indicator_table(spark, str(tmp_path), path)
-    assert "'12%'" in str(err.value) and "'yes'" in str(err.value)
-    assert store.committed_versions(spark, path) == []
+    assert "2 value text(s)" in str(err.value) and "4 year text(s) such as '20x9'" in str(err.value)
+    listed = spark.read.parquet(str(err.value).rpartition(" ")[2]).collect()
+    assert {(r["field"], r["token"]) for r in listed} == {("value", "12%"), ("value", "yes"), ("year", "20x9")}
+    assert not os.path.exists(path)
     tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
     assert tokens == {"12%", "yes"}
     report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
     assert report["survey"]["status"] == "error" and "unknown value token" in report["survey"]["message"]
-    assert all(report[s]["status"] == "ok" for s in report if s != "survey")
+    assert all(report[s]["status"] == "ok" for s in report if s not in ("survey", "trade_gaps"))
 
 
 def test_missing_manifest_sheets_fail_both_sources(spark, sf001, tmp_path):

@@ -16,7 +16,6 @@ from indicatorlake.plans.publisher import (
     PUBLISHER_BUNDLE_SQL,
     TAX_GAP_ROWS_SQL,
 )
-from indicatorlake.plans.headers import SNAKE_CASE_HEADERS_SQL
 from indicatorlake.plans.secrecy import SECRECY_INDEX_ROWS_SQL
 from indicatorlake.plans.survey import SURVEY_HEADER_BLOCKS_SQL, SURVEY_SHEET_REPORT_SQL
 from indicatorlake.plans.seizures import PRICE_DUPLICATES_SQL, UNMATCHED_SEIZURES_SQL
@@ -31,7 +30,6 @@ CASES = [
     (jobs.pivot_governance_by_code, GOVERNANCE_PANEL_SQL),
     (jobs.ingest_publisher_bundle, PUBLISHER_BUNDLE_SQL),
     (jobs.describe_assessments, ASSESSMENT_SUMMARY_SQL),
-    (jobs.snake_case_headers, SNAKE_CASE_HEADERS_SQL),
     (jobs.survey_header_blocks, SURVEY_HEADER_BLOCKS_SQL),
     (jobs.survey_sheet_report, SURVEY_SHEET_REPORT_SQL),
     (jobs.ingest_secrecy_index, SECRECY_INDEX_ROWS_SQL),

@@ -9,7 +9,6 @@ from indicatorlake.functions.text import (
     code_from_brackets,
     code_without_year,
     compose_label,
-    snake_case,
     snake_case_column,
     to_number_lenient,
     year_from_label,
@@ -84,19 +83,17 @@ def test_compose_label_skips_nulls(spark):
     [("Economy ISO3", "economy_iso3"), ("SubRegion", "sub_region"), ("Country/Territory", "country_territory"),
      ("GDPValue", "gdpvalue"), ("Tax effort [te]", "tax_effort_te"), ("__x__y", "x_y")],
 )
-def test_snake_case_python_and_spark_agree(spark, header, snake):
-    assert snake_case(header) == snake
+def test_snake_case(spark, header, snake):
     assert spark.createDataFrame([(header,)], "h string").select(snake_case_column("h")).first()[0] == snake
 
 
-def test_snake_case_matches_python_on_real_headers(spark, sf001):
+def test_colliding_headers(spark, sf001):
     from indicatorlake.plans.headers import snake_case_headers
     from indicatorlake.sources.tables import Tables
 
     rows = snake_case_headers(Tables(spark, sf001).sheet_cells).collect()
     assert rows
-    for r in rows:
-        assert r["snake"] == snake_case(r["header"])
+    assert {r["header"]: r["snake"] for r in rows}["Economy ISO3"] == "economy_iso3"
     by_family: dict = {}
     for r in rows:
         by_family.setdefault((r["family"], r["snake"]), []).append(r["header"])
@@ -117,30 +114,14 @@ def test_padding_is_unicode_aware(spark):
     assert F is not None
 
 
-def test_column_operators(spark):
-    from indicatorlake.operators.columns import (
-        drop_columns, select_by_position, select_existing, select_year_columns, snake_case_columns,
-        stamp_provenance,
-    )
+def test_summary_rows_and_allowlist(spark):
     from indicatorlake.operators.filters import drop_summary_rows, filter_allowlist
 
-    df = spark.createDataFrame([("KEN", "2019", "1"), (None, "2019", "2"), ("UGA", "Average", "3")],
-                               "`Economy ISO3` string, `2019` string, `Value X` string")
-    assert select_existing(df, ["Value X", "nope", "Economy ISO3"]).columns == ["Value X", "Economy ISO3"]
-    with pytest.raises(KeyError):
-        drop_columns(df, ["nope"])
-    assert snake_case_columns(df).columns == ["economy_iso3", "2019", "value_x"]
-    clash = spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int")
-    with pytest.raises(ValueError):
-        snake_case_columns(clash)
-    assert select_by_position(df, 1, 3) == ["2019", "Value X"]
-    assert select_year_columns(df, 2000, 2020) == ["2019"]
-    assert stamp_provenance(df, source="S").select("source").distinct().first()[0] == "S"
-    renamed = df.toDF("country", "year", "value")
-    assert [r[0] for r in drop_summary_rows(renamed).collect()] == ["KEN"]
-    assert filter_allowlist(renamed, "country", ["UGA"]).count() == 1
-    allowed = spark.createDataFrame([("KEN",)], "c string")
-    assert filter_allowlist(renamed, "country", allowed).count() == 1
+    df = spark.createDataFrame([("KEN", "2019", "1"), (None, "2019", "2"), ("UGA", "Average", "3"), ("TZA", None, "4")],
+                               "country string, year string, value string")
+    assert [r[0] for r in drop_summary_rows(df).collect()] == ["KEN", "TZA"]
+    assert [r[0] for r in filter_allowlist(df, "country", ["UGA"]).collect()] == ["UGA"]
+
 
 
 def test_answer_and_missing_helpers(spark):

@@ -101,3 +101,25 @@ def test_hot_country_is_pre_aggregated(spark):
     totals.collect()
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum(kilograms" in plan and "partial_count(1)" in plan
+
+
+def test_reporting_lag(spark):
+    from indicatorlake.plans.seizures import reporting_lag
+
+    rows = [(1, 2019, "2019-12-31 23:59:59"), (1, 2019, "2019-12-31 23:59:59"), (2, 2019, "2021-01-01 00:00:00"),
+            (3, 2019, "2021-05-01 00:00:00"), (4, None, "2020-01-01 00:00:00"), (5, 2020, "2019-06-01 00:00:00")]
+    table = spark.createDataFrame(rows, "case_id long, reference_year int, reported_at string")
+    made = reporting_lag(table.selectExpr("case_id", "reference_year", "cast(reported_at as timestamp_ntz) as reported_at")).collect()
+    assert {tuple(r) for r in made} == {
+        (2019, 2019, 0, 1, 1 / 3), (2019, 2021, 2, 2, 1.0), (None, 2020, None, 1, 1.0), (2020, 2019, -1, 1, 1.0)}
+
+
+def test_statistics_by_label(spark):
+    from indicatorlake.plans.explore import describe
+
+    rows = [("KEN", 2000 + i, "C", "gap", float(v)) for i, v in enumerate([1, 2, 3, 10])]
+    rows += [("KEN", 2000, "C", "capacity", 5.0), ("KEN", 2000, None, "capacity", 7.0), ("KEN", 2001, "C", None, 9.0)]
+    table = spark.createDataFrame(rows, "country string, year int, indicator_code string, indicator_label string, value double")
+    made = {r[0]: tuple(r)[1:] for r in describe(table, by="indicator_label").collect()}
+    assert made["capacity"] == (1, 6.0, None, 6.0, 6.0, 6.0, 6.0, 6.0)
+    assert made["gap"][:2] == (4, 4.0) and made["gap"][4:7] == (1.75, 2.5, 4.75) and len(made) == 2

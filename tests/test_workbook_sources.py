@@ -111,3 +111,33 @@ def test_tax_effort(spark, request, folder_fixture, default):
     want = brute_tax_effort(t, default)
     assert len(got) == len(want)
     assert same_rows(got, want)
+
+
+def test_trade_gap_cells_under_a_blank_header_stay(spark):
+    from indicatorlake.plans.workbook_sources import ingest_trade_gaps
+
+    # A sheet made up for this test: column 4 has no header.
+    book, sheet = "trade gap estimates 1", "Table A"
+    texts = [(5, 3, "2009"), (5, 5, "Average"), (6, 1, "1"), (6, 2, "Kenya"), (6, 3, "7"), (6, 4, "8"), (6, 5, "9")]
+    cells = spark.createDataFrame([(book, sheet, 0, r, c, t, "s") for r, c, t in texts],
+                                  "workbook string, sheet string, sheet_index int, row_num int, col_num int, "
+                                  "cell_text string, cell_type string")
+    bounds = spark.createDataFrame([(book, sheet, 5, 6, "G", "gap")],
+                                   "workbook string, sheet string, header_row int, end_row int, indicator_code string, "
+                                   "indicator_label string")
+    aliases = spark.createDataFrame([("Kenya", "KEN")], "alias string, iso3 string")
+    made = ingest_trade_gaps(cells, bounds, aliases).select("country", "year", "value").collect()
+    assert sorted(map(tuple, made), key=str) == [("KEN", 2009, 7.0), ("KEN", None, 8.0)]
+
+
+def test_stream_batch_without_a_header_row_fails(spark):
+    import pytest
+
+    from indicatorlake.streaming.survey import require_header_rows
+
+    bounds = spark.createDataFrame([("w1", "s", 3, None), ("w2", "s", 3, None)],
+                                   "workbook string, sheet string, header_row int, indicator_code string")
+    cells = spark.createDataFrame([("w1", "s", 3), ("w1", "s", 4), ("w2", "s", 4)], "workbook string, sheet string, row_num int")
+    require_header_rows(cells.where("workbook = 'w1'"), bounds)
+    with pytest.raises(ValueError, match="'w2' / 's'"):
+        require_header_rows(cells, bounds)
