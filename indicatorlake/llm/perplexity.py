@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ WINDOW_WORDS = 5
 BAND_WIDTH = 8.0
 #: Texts of this many characters get a band wider by half; short texts vary more than long ones.
 SHORT_CHARS = 1_000
+#: Characters that one task turns into n-grams at once; bounds its memory whatever the texts' lengths.
+CHARS_AT_ONCE = 2_000_000
 
 
 def repeated_words(words: list) -> int:
@@ -56,12 +59,17 @@ def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len(text or "") - spaces, symbols, len(lines) - len(set(lines)), repeated_words(words)
 
 
-def by_language(languages: list, texts: list) -> dict[str, list[int]]:
-    rows = defaultdict(list)
+def by_language(languages: list, texts: list) -> Iterator[tuple[str, list[int]]]:
+    """Rows of each language that have text, in groups of about ``CHARS_AT_ONCE`` characters."""
+    rows, sizes = defaultdict(list), defaultdict(int)
     for i, (language, text) in enumerate(zip(languages, texts)):
         if text:
             rows[language].append(i)
-    return rows
+            sizes[language] += len(text)
+            if sizes[language] >= CHARS_AT_ONCE:
+                yield language, rows.pop(language)
+                del sizes[language]
+    yield from rows.items()
 
 
 def count_character_grams(texts: DataFrame) -> DataFrame:
@@ -70,7 +78,7 @@ def count_character_grams(texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             languages, own = (batch.column(i).to_pylist() for i in range(2))
-            for language, rows in by_language(languages, own).items():
+            for language, rows in by_language(languages, own):
                 grams, counts = count_grams([own[i] for i in rows])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(counts)],
@@ -147,7 +155,7 @@ def _scores(own: DataFrame, models) -> DataFrame:
         for batch in batches:
             ids, (languages, texts) = batch.column(0), (batch.column(i).to_pylist() for i in (1, 2))
             bits = np.zeros(len(texts))
-            for language, rows in by_language(languages, texts).items():
+            for language, rows in by_language(languages, texts):
                 model = models.value[language]
                 if language not in tables:
                     if len(tables) >= 4:  # a table takes 32 MB
