@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicatorlake import presets
 from indicatorlake.operators import joins
-from indicatorlake.plans import build, explore, publisher, secrecy, seizures, survey, workbook_sources
+from indicatorlake.plans import build, correlations, explore, publisher, secrecy, seizures, survey, workbook_sources
 from indicatorlake.plans.clean import clean_observations as _clean
 from indicatorlake.session import workspace_dir
 from indicatorlake.sources import store
@@ -293,6 +293,16 @@ def approx_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.approx_country_counts(_table(spark, tables_dir))
 
 
+def illicit_flows_to_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade-gap and drug-trade losses per country and year, in dollars and as shares of GDP."""
+    return explore.illicit_flows_to_gdp(_table(spark, tables_dir))
+
+
+def indicator_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of every pair of indicators over the countries and years that both cover."""
+    return correlations.indicator_correlations(_table(spark, tables_dir))
+
+
 # --- dimensions and quality ----------------------------------------------------
 
 def resolve_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicatorlake import schema
+from indicatorlake import presets, schema
 from indicatorlake.operators.reshape import pivot_mean
 
-
+GDP_CODE, TAX_SHARE_CODE = "NY.GDP.MKTP.CD", "GC.TAX.TOTL.GD.ZS"
+TRADE_GAP_CODE, DRUG_LOSSES_CODE = "GFI.TableE.gap_usd_all", presets.SEIZURE_CODE
 
 def _nonnull(*cols: str) -> Column:
     cond = F.lit(True)
@@ -251,6 +252,40 @@ def approx_country_counts(table: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def illicit_flows_to_gdp(table: DataFrame) -> DataFrame:
+    """Trade-gap and drug-trade losses of each country and year in dollars and as shares of its GDP.
+
+    Countries and years with neither flow are left out; those without GDP
+    stay, with null shares. Trade gaps are published in millions. Drug losses
+    are summed, since each spelling of a country has its own row.
+    """
+
+    def of(code: str) -> Column:
+        return F.when(F.col("indicator_code") == code, F.col("value"))
+
+    flows = (
+        table.where(
+            F.col("indicator_code").isin(GDP_CODE, TAX_SHARE_CODE, TRADE_GAP_CODE, DRUG_LOSSES_CODE)
+            & _nonnull("country", "year", "value")
+        )
+        .groupBy("country", "year")
+        .agg(
+            F.max("region_name").alias("region_name"),  # one per country
+            F.avg(of(GDP_CODE)).alias("gdp_usd"),
+            F.avg(of(TAX_SHARE_CODE)).alias("tax_pct_gdp"),
+            (F.avg(of(TRADE_GAP_CODE)) * 1e6).alias("trade_gap_usd"),
+            F.sum(of(DRUG_LOSSES_CODE)).alias("drug_losses_usd"),
+        )
+        .where("trade_gap_usd IS NOT NULL OR drug_losses_usd IS NOT NULL")
+    )
+    gdp = F.when(F.col("gdp_usd") != 0, F.col("gdp_usd"))
+    return flows.select(
+        "country", "region_name", "year", "gdp_usd", "tax_pct_gdp", "trade_gap_usd", "drug_losses_usd",
+        (100 * F.col("trade_gap_usd") / gdp).alias("trade_gap_pct_gdp"),
+        (100 * F.col("drug_losses_usd") / gdp).alias("drug_losses_pct_gdp"),
+    )
+
+
 # Equivalent SQL (DuckDB) of the analyses, over the stored table registered as view ``indicator_table``.
 ANALYSIS_SQL = {
     "catalog_indicators": """
@@ -314,6 +349,15 @@ ANALYSIS_SQL = {
         SELECT l.country, l.indicator_code, l.latest_year, avg(k.value) AS value, count(*) AS rows
         FROM l JOIN k ON k.country = l.country AND k.indicator_code = l.indicator_code AND k.year = l.latest_year
         GROUP BY ALL""",
+    "illicit_flows_to_gdp": """
+        WITH f AS (SELECT country, max(region_name) AS region_name, year,
+                          avg(value) FILTER (indicator_code = 'NY.GDP.MKTP.CD') AS gdp,
+                          avg(value) FILTER (indicator_code = 'GC.TAX.TOTL.GD.ZS') AS tax,
+                          avg(value) FILTER (indicator_code = 'GFI.TableE.gap_usd_all') * 1000000 AS gap,
+                          sum(value) FILTER (indicator_code = 'UNODC.DPS.losses') AS losses
+                   FROM indicator_table WHERE country IS NOT NULL AND year IS NOT NULL GROUP BY country, year)
+        SELECT *, 100 * gap / nullif(gdp, 0), 100 * losses / nullif(gdp, 0) FROM f
+        WHERE gap IS NOT NULL OR losses IS NOT NULL""",
     "country_match_rate": """
         SELECT count(iso3) AS matched, count(*) AS total,
                CASE WHEN count(*) > 0 THEN round(100.0 * count(iso3) / count(*), 1) END AS pct
