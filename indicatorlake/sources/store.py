@@ -40,15 +40,15 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     return sorted(out)
 
 
-def new_version_path(table_path: str) -> str:
+def new_version_path(table_path: str, tag: str | None = None) -> str:
     now = time.time_ns() // 1_000_000
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1000)) + f"{now % 1000:03d}"
-    return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{tag or uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Write a new committed version of the table; return its folder."""
-    target = new_version_path(table_path)
+def write_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+    """Write a new committed version of the table; return its folder, whose name ends in ``tag`` if given."""
+    target = new_version_path(table_path, tag)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
