@@ -1,7 +1,7 @@
 """Lookups and dimension joins.
 
 Dimensions (classifiers, aliases, manifests) are broadcast only after their
-row count is checked against a bound; a larger table falls back to a
+size is checked against a bound; a larger table falls back to a
 shuffle join that adaptive execution may still turn into a broadcast once it
 has measured the real size. Lookups derived from the facts (distinct country
 names) are left to adaptive execution for the same reason.
@@ -17,23 +17,19 @@ from pyspark.sql import functions as F
 from indicatorlake import presets
 from indicatorlake.functions.country import fold_country_name
 
-# Largest dimension, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
+# Largest table, by the plan's size estimate, that is shipped whole to every task. Stored columns unpack to several times that.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, bound: DataFrame | None = None) -> DataFrame:
+    """Broadcast hint only where the planner's size estimate is at most ``max_bytes``.
 
-    ``bound`` is an optional cheaper table with at least as many rows as
-    ``df`` (its source before a filter or grouping); counting it proves the
-    same bound without evaluating ``df``.
+    The estimate starts from the stored files' sizes and needs no job.
+    ``bound`` is an optional table at least as large as ``df`` (its source
+    before a filter or grouping), for plans whose own estimate is too rough.
     """
-    basis = df if bound is None else bound
-    n = getattr(basis, "_proven_rows", None)
-    if n is None:
-        n = basis.limit(max_rows + 1).count()
-        basis._proven_rows = n
-    return F.broadcast(df) if n <= max_rows else df
+    plan = (df if bound is None else bound)._jdf.queryExecution().optimizedPlan()
+    return F.broadcast(df) if int(str(plan.stats().sizeInBytes())) <= max_bytes else df
 
 
 def lookup_labels(code: Column | str, mapping: Mapping[str, str]) -> Column:
@@ -112,20 +108,11 @@ def classifier_key_violations(groups: DataFrame) -> DataFrame:
 
 
 def check_classifiers(groups: DataFrame) -> None:
-    """Fail on a null or repeated iso3 before the classifier table is joined.
-
-    One job counts the rows and the bad keys; the count also proves the
-    table's size for the broadcast that follows.
-    """
-    per_key = groups.groupBy("iso3").agg(F.count(F.lit(1)).alias("rows"))
-    totals = per_key.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.count_if(F.col("iso3").isNull() | (F.col("rows") > 1)).alias("bad"),
-    ).first()
-    groups._proven_rows = int(totals["rows"])
-    if totals["bad"]:
-        listed = "; ".join(f"{r['iso3']!r} x{r['rows']}" for r in classifier_key_violations(groups).collect())
-        raise ValueError(f"country classifiers: {totals['bad']} null or repeated iso3 key(s): {listed}")
+    """Fail on a null or repeated iso3 before the classifier table is joined."""
+    bad = classifier_key_violations(groups).collect()
+    if bad:
+        listed = "; ".join(f"{r['iso3']!r} x{r['rows']}" for r in bad)
+        raise ValueError(f"country classifiers: {len(bad)} null or repeated iso3 key(s): {listed}")
 
 
 def attach_classifiers(facts: DataFrame, groups: DataFrame, keep_country: bool = True,
