@@ -97,7 +97,7 @@ def test_source_failures_are_listed_together(spark, sf001, tmp_path):
         build.construct_sources(Tables(spark, str(tmp_path)))
     assert set(err.value.failures) == {"publisher_bundle", "secrecy_index"}
     report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
-    assert report["trade_gaps"]["status"] == "error" and "20x9" in report["trade_gaps"]["message"]
+    assert report["trade_gaps"]["status"] == "ok"
     assert report["secrecy_index"]["status"] == "error" and report["secrecy_index"]["rows"] is None
     assert report["survey"]["status"] == "ok"
 
@@ -155,6 +155,8 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
     assert tokens == {"12%", "yes"}
     report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
+    assert report["trade_gaps"]["status"] == "error" and "20x9" in report["trade_gaps"]["message"]
+    report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
     assert report["survey"]["status"] == "error" and "unknown value token" in report["survey"]["message"]
     assert all(report[s]["status"] == "ok" for s in report if s not in ("survey", "trade_gaps"))
 
