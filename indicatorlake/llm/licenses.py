@@ -1,4 +1,4 @@
-"""Licence statements in documents, by a paragraph classifier whose finds a template must confirm."""
+"""Licence statements in documents, by a passage classifier whose families a template must confirm."""
 
 from __future__ import annotations
 
@@ -38,16 +38,20 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
     ],
     "gpl": [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ],
     "lgpl": [
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
         "This work is licensed under the GNU Lesser General Public License, version 3.",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
     ],
@@ -56,12 +60,22 @@ TEMPLATES = {
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
 }
+#: What may follow a family's name in a short identifier: versions, clause counts and the like.
+IDENTIFIER_REST = re.compile(r"(?:-?v?[0-9][0-9.]*|-clause|-only|-or-later|\+)*")
+#: A tag such as ``SPDX-License-Identifier: MIT OR Apache-2.0`` or ``"license": "MIT"``.
+IDENTIFIER_TAG = re.compile(
+    r"""\b(spdx-license-identifier|licen[sc]e)["']?[ \t]*[:=][ \t]*["']?\(*([a-z0-9.+-]+(?:\)*[ \t]+(?:or|and)[ \t]+\(*[a-z0-9.+-]+)*)""", re.I
+)
 WORD = re.compile(r"[^\W\d_]+")
+#: Words of a piece at most. Lines are cut into pieces, and neighbouring pieces are joined into passages.
+PIECE_WORDS = 15
+#: Words of a joined passage at most; the longest notices have about 80.
+PASSAGE_WORDS = 120
 #: Ordinary paragraphs that the classifier learns its unknown class from, at most; chosen by a hash.
 ORDINARY_ROWS = 4_000
 #: Damaged copies of each template in the training set.
 COPIES = 30
-#: Share of a template's word pairs that a paragraph must hold to confirm a prediction.
+#: Share of a template's word pairs that a passage must hold to confirm a prediction.
 CONFIRMED = 0.6
 #: Share of held-out statements of each family that the calibrated threshold must still accept.
 ACCEPTED = 0.98
@@ -73,35 +87,94 @@ def grams_of(paragraph: str) -> set:
     return {*words, *zip(words, words[1:])}
 
 
+def identified(line: str) -> list[str]:
+    """Families that a line's short identifiers name; ``unknown`` for other identifiers after the standard tag."""
+    families = []
+    for tag, value in IDENTIFIER_TAG.findall(line):
+        for name in re.split(r"[() \t]+(?:or|and)[() \t]+", value.lower()):
+            name = name.rstrip(".")
+            family = next((f for f in TEMPLATES if name.startswith(f) and IDENTIFIER_REST.fullmatch(name[len(f) :])), None)
+            if family or tag.lower().startswith("spdx"):
+                families.append(family or "unknown")
+    return list(dict.fromkeys(families))
+
+
 @dataclass
 class LicenseModel:
     """One linear model for each family over the templates' own n-grams."""
 
     places: dict
-    pairs: list[tuple[str, frozenset]]  # family and word pairs of each template
-    weights: dict[str, np.ndarray]
-    thresholds: dict[str, float]
-
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Family, probability and template overlap; family ``unknown`` if no model or template is sure; None without a likeness."""
-        grams = grams_of(paragraph)
-        found = grams & self.places.keys()
-        if not any(isinstance(g, tuple) for g in found):
-            return None
-        overlaps = {}
-        for family, pairs in self.pairs:
-            overlaps[family] = max(overlaps.get(family, 0.0), len(pairs & found) / len(pairs))
-        if max(overlaps.values()) < CONFIRMED:
+    families: list[str]
+    weights: np.ndarray  # a row for each family, the intercept last
+    thresholds: np.ndarray
+    held: np.ndarray  # templates by places: 1 for each word pair of a template
+    owner: np.ndarray  # family number of each template
+
+    def classify(self, grams: set) -> tuple[str, float, float, int] | None:
+        """Family, probability, template overlap and matched word pairs of a passage; None if nothing speaks for a licence.
+
+        ``family`` is ``unknown`` if only the model or only a template is sure.
+        """
+        at = [self.places[g] for g in grams]
+        scores = 1 / (1 + np.exp(-(self.weights[:, at].sum(axis=1) + self.weights[:, -1])))
+        matched = self.held[:, at].sum(axis=1)
+        shares = matched / self.held.sum(axis=1)
+        best = int(scores.argmax())
+        likely, confirmed = scores[best] >= self.thresholds[best], shares >= CONFIRMED
+        own = confirmed & (self.owner == best)
+        if not likely and not confirmed.any():
             return None
-        at = [self.places[g] for g in found]
-        scores = {f: float(predict_one(w, at)) for f, w in self.weights.items()}
-        family = max(scores, key=lambda f: (scores[f], f))
-        sure = scores[family] >= self.thresholds[family] and overlaps[family] >= CONFIRMED
-        return (family if sure else "unknown"), scores[family], overlaps[family]
+        sure = likely and own.any()
+        pairs = matched[own if sure else confirmed if confirmed.any() else slice(None)].max()
+        return self.families[best] if sure else "unknown", float(scores[best]), float(shares[self.owner == best].max()), int(pairs)
 
+    def statements(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Line number, family, probability and template overlap of every statement, however its lines are wrapped."""
+        made, run, last = [], [], None
+        for number, line in enumerate(text.split("\n")):
+            words = WORD.findall(line.lower())
+            if not words:  # blank, or only a comment mark
+                made += self._best_of(run)
+                run, last = [], None
+                continue
+            if ("license" in words or "licence" in words) and (named := identified(line)):
+                made += [(number, family, 1.0, 1.0) for family in named]
+                words = WORD.findall(IDENTIFIER_TAG.sub(" ", line).lower())
+            for start in range(0, len(words), PIECE_WORDS):
+                piece = words[start : start + PIECE_WORDS]
+                link = (last, piece[0])
+                linked = link in self.places
+                pairs = self.places.keys() & zip(piece, piece[1:])
+                if run and not (linked or run[-1][3]):  # the piece before has no word pair of a template
+                    made += self._best_of(run[:-1])
+                    run = []
+                if linked and run:
+                    run[-1][3] = True
+                run.append([number, len(piece), pairs | (self.places.keys() & piece), bool(pairs) or linked, link if linked else None])
+                last = piece[-1]
+        return sorted(made + self._best_of(run))
 
-def predict_one(weights: np.ndarray, at: list[int]) -> float:
-    return 1 / (1 + np.exp(-(weights[at].sum() + weights[-1])))
+    def _best_of(self, run: list) -> list[tuple[int, str, float, float]]:
+        """Statements among neighbouring pieces: those with most of a template first, each in the fewest pieces that hold it."""
+        found = []
+        for i in range(len(run)):
+            grams, words = set(), 0
+            for j in range(i, len(run)):
+                words += run[j][1]
+                if words > PASSAGE_WORDS:
+                    break
+                grams |= run[j][2]
+                if j > i and run[j][4]:
+                    grams.add(run[j][4])
+                if any(isinstance(g, tuple) for g in grams) and (made := self.classify(grams)):
+                    family, score, overlap, pairs = made
+                    found.append((family == "unknown", -pairs, j - i, i, (run[i][0], family, score, overlap)))
+        taken, chosen = set(), []
+        for *_, length, i, statement in sorted(found):
+            if taken.isdisjoint(range(i, i + length + 1)):
+                taken.update(range(i, i + length + 1))
+                chosen.append(statement)
+        return chosen
 
 
 def damaged(template: str, filler: list[str], rng: random.Random) -> str:
@@ -130,26 +203,31 @@ def fit_license_model(ordinary: list[str]) -> LicenseModel:
     for i, (_, grams) in enumerate(rows):
         x[i, [places[g] for g in grams & places.keys()]] = 1
     family, fold = np.array([f for f, _ in rows]), folds(len(rows), 3)
-    weights, thresholds = {}, {}
+    weights, thresholds = [], []
     for name in TEMPLATES:
         y = (family == name).astype(float)
         held_out = np.zeros(len(rows))
         for f in range(3):
             held_out[fold == f] = predict(x[fold == f], fit_logistic(x[fold != f], y[fold != f], steps=10))
-        weights[name] = fit_logistic(x, y, steps=10)
-        thresholds[name] = max(0.5, float(np.quantile(held_out[y == 1], 1 - ACCEPTED)))
-    return LicenseModel(places, pairs, weights, thresholds)
+        weights.append(fit_logistic(x, y, steps=10))
+        thresholds.append(max(0.5, float(np.quantile(held_out[y == 1], 1 - ACCEPTED))))
+    held = np.zeros((len(pairs), len(places)), np.float32)
+    for i, (_, own) in enumerate(pairs):
+        held[i, [places[g] for g in own]] = 1
+    names = list(TEMPLATES)
+    return LicenseModel(places, names, np.array(weights), np.array(thresholds), held, np.array([names.index(f) for f, _ in pairs]))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each paragraph that states a licence.
+    """One row for each statement of a licence.
 
-    Returns ``id_col``, ``paragraph`` (line number from 0), ``family``,
-    ``probability`` and ``template_overlap``. ``family`` is ``unknown`` where
-    a paragraph reads like a licence but no family is certain. Every
-    paragraph of every text is classified; those like no template are left
-    out, as are null and empty texts. Repeated rows are reported each; other
-    columns are ignored.
+    Returns ``id_col``, ``paragraph`` (number of the line it starts in, from
+    0), ``family``, ``probability`` and ``template_overlap``. ``family`` is
+    ``unknown`` where a passage reads like a licence but no family is certain.
+    Statements may be wrapped over several lines, stand behind comment marks,
+    or be short identifiers, where each named family gets a row. Null and
+    empty texts have none. Repeated rows are reported each; other columns are
+    ignored.
 
     The classifier is trained here on the templates and at most
     ``ORDINARY_ROWS`` of the documents' own first paragraphs.
@@ -162,10 +240,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for number, line in enumerate((text or "").split("\n")):
-                    if line and (made := model.value.classify(line)):
-                        rows.append(row)
-                        found.append((number, *made))
+                made = model.value.statements(text or "")
+                rows += [row] * len(made)
+                found += made
             numbers, families, scores, overlaps = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from indicatorlake.llm.licenses import TEMPLATES, find_licenses
 
@@ -28,3 +29,33 @@ def test_damaged_statements_are_found(spark):
 def test_odd_rows(docs, no_docs):
     assert find_licenses(docs).count() == 0
     assert find_licenses(no_docs).count() == 0
+
+
+def test_wrapped_notices_and_short_identifiers_are_found(spark):
+    notices = {
+        "mit": TEMPLATES["mit"][0],
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    }
+    rows, want = [], set()
+    for family, notice in notices.items():
+        for width in (40, 72, 80):
+            for mark in ("", "# "):
+                wrapped = textwrap.fill(notice, width, initial_indent=mark, subsequent_indent=mark)
+                want.add((len(rows), 2, family))
+                rows.append((len(rows), f"{prose(random.Random(width), 9)}\n\n{wrapped}\n{prose(random.Random(1), 30)}"))
+    short = {
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": ["bsd", "gpl"],
+        '"license": "Apache-2.0", Released under the MIT License.': ["apache", "mit"],
+        "SPDX-License-Identifier: Zlib": ["unknown"],
+        "Released under MIT license.": ["unknown"],
+        "license: see the river": [],
+    }
+    for line, families in short.items():
+        want |= {(len(rows), 0, family) for family in families}
+        rows.append((len(rows), line))
+    found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == want
+    assert len(found) == len(want)
