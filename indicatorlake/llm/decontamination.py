@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 #: three words replaced, and longer passages with a fifth of their words replaced.
 MASKS = ("11111", "110111")
 MIN_OVERLAP = 0.8
+#: Words of an excerpt that is long enough to count whatever share of the item it covers.
+EXCERPT_WORDS = 15
 #: Benchmark words that one pass over the documents broadcasts; a larger benchmark takes several passes.
 WORDS_PER_PASS = 500_000
 WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
@@ -47,11 +50,13 @@ def find_overlaps(
     masks: tuple[str, ...] = MASKS,
     words_per_pass: int = WORDS_PER_PASS,
 ) -> DataFrame:
-    """One row per document and benchmark item that it holds.
+    """One row per document and benchmark item that it holds, whole or as an excerpt.
 
     Returns ``id_col``, ``item_col``, ``matched_words``, ``item_words`` and
     ``overlap``: the share of the item's words found in place, at the best
-    alignment, ``min_overlap`` or more. Case and punctuation don't count.
+    alignment. An alignment counts if that share is ``min_overlap`` or more,
+    or if it is so within any ``EXCERPT_WORDS`` successive words of the item;
+    ``overlap`` can then be lower. Case and punctuation don't count.
 
     Null and empty texts match nothing, and neither do items shorter than
     a seed reads (five words): such phrases are ordinary language. Repeated
@@ -95,16 +100,26 @@ def _overlaps_of(own: DataFrame, items: DataFrame, masks: tuple[str, ...], min_o
         .join(F.broadcast(texts), F.col("text_key") == F.col("item_key"))
     )
     start = F.col("at") % F.size("words") - F.col("item_at")
-    same = F.filter(F.col("item_hashes"), lambda h, i: F.get(F.col("words"), F.col("start") + i) == h)
+    places = F.sequence(F.lit(0), F.size("item_hashes") - 1)
+    same = F.filter(places, lambda i: F.get(F.col("words"), F.col("start") + i) == F.get(F.col("item_hashes"), i))
+    needed = math.ceil(round(min_overlap * EXCERPT_WORDS, 6))
+
+    def counted(found: Column) -> Column:  # matched words of an alignment that counts, else null
+        excerpt = F.filter(found, lambda at, k: F.get(found, k + (needed - 1)) - at < EXCERPT_WORDS)
+        whole = F.size(found) / F.size("item_hashes") >= min_overlap
+        return F.when(whole | ((F.size(found) >= needed) & (F.size(excerpt) > 0)), F.size(found))
+
+    # the array of one makes the matched places a variable, which would else be worked out again for each place
+    matched = F.get(F.transform(F.array(same), counted), F.lit(0))
     return (
         hits.withColumn("start", start)
-        .select("doc", "item", F.size(same).alias("matched"), F.size("item_hashes").alias("length"))
+        .select("doc", "item", matched.alias("matched"), F.size("item_hashes").alias("length"))
+        .where("matched is not null")
         .withColumn("overlap", F.col("matched") / F.col("length"))
-        .where(F.col("overlap") >= min_overlap)
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows without an id stay."""
+    """``docs`` without those that hold a benchmark item or an excerpt of one; rows without an id stay."""
     found = find_overlaps(docs, benchmark, id_col, **options).select(F.col(id_col).alias("found_id")).distinct()
     return docs.join(found, docs[id_col] == found["found_id"], "left_anti")

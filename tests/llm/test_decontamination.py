@@ -12,15 +12,18 @@ def words_of(text):
 
 
 def plain_overlaps(docs, items):
-    """Best share of each item's words found in place, over every alignment."""
+    """Most words of each item found in place, over every alignment that counts."""
     found = {}
     for i, text in docs:
         words = words_of(text)
         for k, item in items:
             own = words_of(item)
-            best = max((sum(0 <= s + j < len(words) and words[s + j] == w for j, w in enumerate(own))
-                        for s in range(-len(own), len(words))), default=0)
-            if len(own) >= 5 and best / len(own) >= 0.8:
+            best = 0
+            for s in range(-len(own), len(words)):
+                same = [0 <= s + j < len(words) and words[s + j] == w for j, w in enumerate(own)]
+                if sum(same) >= 0.8 * len(own) or any(sum(same[j : j + 15]) >= 12 for j in range(len(own) - 14)):
+                    best = max(best, sum(same))
+            if len(own) >= 5 and best:
                 found[i, k] = (best, len(own))
     return found
 
@@ -49,6 +52,18 @@ def test_overlaps_equal_brute_force(spark):
     assert find_overlaps(d.limit(0), b).count() == find_overlaps(d, b.limit(0)).count() == 0
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    rng = random.Random(12)
+    words = [f"{w}{i}" for i, w in enumerate(prose(rng, 59).split())]
+    cut = {1: words[:45], 2: words[20:], 3: words[30:45], 4: [*words[5:12], "replaced", *words[13:20]], 5: words[30:41]}
+    docs = [(i, f"{prose(rng, 40)} {' '.join(part)} {prose(rng, 40)}") for i, part in cut.items()]
+    d = spark.createDataFrame(docs, "doc_id int, text string")
+    b = spark.createDataFrame([(7, " ".join(words))], "item_id int, text string")
+    found = {r["doc_id"]: r["matched_words"] for r in find_overlaps(d, b).collect()}
+    assert found == {1: 45, 2: 39, 3: 15, 4: 14}
+    assert [r["doc_id"] for r in remove_contaminated(d, b).collect()] == [5]
+
+
 def test_masks_find_any_three_replaced_words_of_fifteen():
     for bad in itertools.combinations(range(15), 3):
         assert any(
