@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 #: Word positions that a seed reads (1) or ignores (0). Together the two find every 15-word passage with any
 #: three words replaced, and longer passages with a fifth of their words replaced.
 MASKS = ("11111", "110111")
+#: Further seeds for items under ``SHORT_WORDS`` words, where a replaced word or two can hide every longer seed.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
+SHORT_WORDS = 12
 MIN_OVERLAP = 0.8
 #: Words of an excerpt that is long enough to count whatever share of the item it covers.
 EXCERPT_WORDS = 15
@@ -69,13 +72,15 @@ def find_overlaps(
     width = min(mask.count("1") for mask in masks)
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_hashes"))
     items = items.where(F.size("item_hashes") >= width).distinct()
-    total = items.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
-    passes = -(-total // words_per_pass) or 1
+    short = F.size("item_hashes") < SHORT_WORDS
+    totals = {r["short"]: r["words"] for r in items.groupBy(short.alias("short")).agg(F.sum(F.size("item_hashes")).alias("words")).collect()}
     own = docs.select(F.col(id_col).alias("doc"), word_hashes(F.col(text_col)).alias("words"))
     found = []
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_hashes"), F.lit(passes)) == k)
-        found.append(_overlaps_of(own, part, masks, min_overlap))
+    for is_short, total in (totals or {False: 0}).items():
+        passes = -(-total // words_per_pass) or 1
+        for k in range(passes):
+            part = items.where((short == is_short) & (F.pmod(F.xxhash64("item_hashes"), F.lit(passes)) == k))
+            found.append(_overlaps_of(own, part, (*masks, *SHORT_MASKS) if is_short else masks, min_overlap))
     best = reduce(DataFrame.unionAll, found).groupBy("doc", "item").agg(F.max(F.struct("overlap", "matched", "length")).alias("best"))
     return best.select(
         F.col("doc").alias(id_col),

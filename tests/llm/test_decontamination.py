@@ -52,6 +52,22 @@ def test_overlaps_equal_brute_force(spark):
     assert find_overlaps(d.limit(0), b).count() == find_overlaps(d, b.limit(0)).count() == 0
 
 
+def test_short_items_with_replaced_words_equal_brute_force(spark):
+    rng = random.Random(14)
+    items, docs = [], []
+    for n in range(5, 15):
+        items.append((n, " ".join(f"{w}{n}" for w in prose(rng, n).split())))
+        for bad in itertools.combinations(range(n), n // 5):
+            words = items[-1][1].split()
+            for at in bad:
+                words[at] = "replaced"
+            docs.append((len(docs), f"before {' '.join(words)} after"))
+    d = spark.createDataFrame(docs, "doc_id int, text string")
+    b = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["item_words"]) for r in find_overlaps(d, b).collect()}
+    assert found == plain_overlaps(docs, items) and len(found) == len(docs)
+
+
 def test_excerpts_of_long_items_are_found(spark):
     rng = random.Random(12)
     words = [f"{w}{i}" for i, w in enumerate(prose(rng, 59).split())]
