@@ -25,7 +25,26 @@ DIGITS = re.compile(r"[0-9]++")
 FOUR_PARTS = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CUE_VALUE = re.compile(r"""["']?[ ]{0,3}[:=][ ]{0,3}["']?([A-Za-z0-9_+/.-]{8,})""")
+#: What may stand between a cue and its value: ``number``, ``No.``, a quote, a colon or equals sign, spaces.
+LABEL = re.compile(r"""(?:[ _-]{0,3}(?:(?:number|num|no|nr)\b\.?|\#))?["']?[ ]{0,3}(?:[:=]|is\b)?[ ]{0,3}["']?""", re.I)
+CODE = re.compile(r"[A-Za-z0-9_+/.-]{8,}")
+PLAIN_NUMBER = re.compile(r"[0-9]{8,}+(?!\w)")
+SPACED_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9]){5,}+(?!\w)")
+PASSWORD = re.compile(r"""["']?[ ]{0,3}[:=][ ]{0,3}(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|["']?([^\s"'<>]{5,}[^\s"'<>.,;:)\]}]))""")
+IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}(?=[ -]?[A-Z0-9])", re.I)
+#: Characters of each country's account numbers in the international form.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        row.split(":") for row in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+            "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+            "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HU LB NI PL SV",
+            "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
 LOGIN = re.compile(r"[^\s/@:\"'<>]{1,100}:[^\s/@\"'<>]{1,100}@[A-Za-z0-9.-]+")
 
 
@@ -38,7 +57,7 @@ def anchors() -> ahocorasick.Automaton:
         automaton.add_word(anchor, (kind, len(anchor)))
     for cue in CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("account", len(form)))
+            automaton.add_word(form, (cue, len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -48,6 +67,46 @@ def passes_luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """End of the valid international account number that starts at ``at``, single spaces or hyphens allowed."""
+    size = IBAN_LENGTHS.get(text[at : at + 2].upper()) if IBAN_START.match(text, at) else None
+    if not size:
+        return None
+    found, end = "", at
+    while len(found) < size and end < len(text):
+        c = text[end]
+        if c.isascii() and c.isalnum():
+            found += c
+        elif c not in " -" or text[end - 1] in " -":
+            return None
+        end += 1
+    if len(found) < size or text[end : end + 1].isalnum():
+        return None
+    return end if int("".join(str(int(c, 36)) for c in found[4:] + found[:4])) % 97 == 1 else None
+
+
+def cue_value(cue: str, text: str, at: int) -> tuple[int, int] | None:
+    """Span of the value that a cue ending at ``at`` announces."""
+    if cue in ("password", "passwd"):
+        m = PASSWORD.match(text, at)
+        return m.span(m.lastindex) if m else None
+    label = LABEL.match(text, at)
+    start = label.end()
+    if start == at:
+        return None
+    if cue in ("account", "iban"):
+        if end := iban_end(text, start):
+            return start, end
+        if IBAN_START.match(text, start) and text[start : start + 2].upper() in IBAN_LENGTHS and cue == "iban":
+            return None  # fails its check digits
+        if m := (SPACED_NUMBER if label[0].strip(" \"'") else PLAIN_NUMBER).match(text, start):
+            return m.span()
+    elif ":" not in label[0] and "=" not in label[0]:
+        return None
+    m = CODE.match(text, start) if label[0].strip(" \"'") else None
+    return m.span() if m and any(c.isdigit() for c in m[0]) else None
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by kind as listed, then by start.
 
@@ -59,7 +118,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
 
     for last, (kind, length) in automaton.iter(text):
         at = last - length + 1
-        if at < ends[kind]:
+        if at < ends["account" if kind in CUES else kind]:
             continue
         if kind == "digit":
             ends["digit"] = DIGITS.match(text, at).end()
@@ -90,9 +149,9 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
             if m := LOGIN.match(text, last + 1):
                 ends["login"] = m.end()
                 spans["login"].append((last + 1, m.end()))
-        elif (m := CUE_VALUE.match(text, last + 1)) and any(c.isdigit() for c in m[1]):
-            ends["account"] = m.end()
-            spans["account"].append(m.span(1))
+        elif span := cue_value(kind, text, last + 1):
+            ends["account"] = span[1]
+            spans["account"].append(span)
     return [(kind, *span) for kind in KINDS for span in spans[kind]]
 
 
@@ -105,7 +164,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``spans`` lists ``kind:start:end`` (code points, end exclusive) by kind,
     then start; beside the four counted kinds it holds values announced by a
-    cue such as ``password=`` (``account``) and credentials inside links
+    cue such as ``password=`` or ``IBAN`` (``account``) and credentials inside links
     (``login``). ``base_sha256`` is the digest of the four kinds' part.
 
     Null and empty texts have no spans; repeated rows each get a row; other

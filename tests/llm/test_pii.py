@@ -56,6 +56,29 @@ def test_found_beyond_the_base_kinds():
     assert len([k for k, _ in found if k == "account"]) == 2
 
 
+def test_values_after_each_cue():
+    # account numbers and passwords made up for this test
+    for text, value in {
+        "IBAN: DE89 3704 0044 0532 0130 00 and more": "DE89 3704 0044 0532 0130 00",
+        "iban DE89370400440532013000.": "DE89370400440532013000",
+        "IBAN: DE88 3704 0044 0532 0130 00": None,  # wrong check digits
+        "account number: 12345678": "12345678",
+        "Account No. 12345678, thanks": "12345678",
+        "account 12345678": "12345678",
+        "Account number is 1234-5678-90": "1234-5678-90",
+        "account: GB82 WEST 1234 5698 7654 32": "GB82 WEST 1234 5698 7654 32",
+        "account=ab12cd34": "ab12cd34",
+        "password: correcthorse.": "correcthorse",
+        'Password = "river & stone"': "river & stone",
+        "account of 2023": None,
+        "on account 2023 2024": None,
+        "token of thanks": None,
+        "the secret is everything2": None,
+    }.items():
+        found = [text[a:b] for k, a, b in find_spans(text, anchors()) if k == "account"]
+        assert found == ([value] if value else []), text
+
+
 def test_table(docs, texts, no_docs):
     rows = find_personal_data(docs).collect()
     assert len(rows) == len(texts) and find_personal_data(no_docs).count() == 0
@@ -74,5 +97,6 @@ def test_masks(spark):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "a" * 200_000 + "@", "1" * 300_000, "1." * 150_000, "+1" * 100_000, "@" * 300_000):
+    for text in ("a" * 300_000, "a" * 200_000 + "@", "1" * 300_000, "1." * 150_000, "+1" * 100_000, "@" * 300_000,
+                 "password:" * 30_000, "account:" * 30_000, "iban " * 60_000, "account 1" * 30_000, "account: " + "1 " * 100_000):
         find_spans(text, anchors())
