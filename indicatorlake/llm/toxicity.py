@@ -21,6 +21,8 @@ TERMS = 256
 #: Letters of a word's stem, which stands for its inflected forms.
 STEM = 5
 FOLDS = 4
+#: Share of clean documents that the verdict may reject, by predictions for documents that a model was not fitted on.
+FALSE_ALARMS = 0.005
 #: The chain's order. Each model reads the probabilities of those before it, so the verdict, last, weighs all.
 CATEGORIES = ("dense", "repeated", "toxic")
 WORD = re.compile(r"\w+")
@@ -39,6 +41,7 @@ class Chain:
     terms: list[str]
     categories: tuple[str, ...]
     weights: list[np.ndarray]
+    threshold: float = 0.5  # of the last category
 
     def presence(self, texts: list) -> np.ndarray:
         place = {t: i for i, t in enumerate(self.terms)}
@@ -56,18 +59,29 @@ class Chain:
         return made
 
 
+def calibrated(scores: np.ndarray, toxic: np.ndarray, false_alarms: float = FALSE_ALARMS) -> float:
+    """Lowest threshold that rejects at most ``false_alarms`` of the clean rows, halfway to the next toxic row's score."""
+    clean = np.sort(scores[toxic == 0])[::-1]
+    limit = clean[int(false_alarms * len(clean))] if len(clean) else 0.0
+    above = scores[(toxic == 1) & (scores > limit)]
+    highest = above.min() if len(above) else 1.0
+    return float((limit + highest) / 2)
+
+
 def fit_chain(terms: list[str], categories: tuple[str, ...], x: np.ndarray, y: np.ndarray) -> Chain:
-    """Fit one model for each column of ``y``, feeding each the earlier ones' out-of-fold predictions."""
+    """Fit one model for each column of ``y``, feeding each the earlier ones' out-of-fold predictions.
+
+    The last model's own out-of-fold predictions set the chain's threshold.
+    """
     earlier, weights, fold = np.zeros((len(x), 0)), [], folds(len(x), FOLDS)
     for k in range(len(categories)):
         read = np.column_stack([x, earlier])
         weights.append(fit_logistic(read, y[:, k]))
         held_out = np.zeros(len(x))
-        if k + 1 < len(categories):
-            for f in range(FOLDS):
-                held_out[fold == f] = predict(read[fold == f], fit_logistic(read[fold != f], y[fold != f, k]))
+        for f in range(FOLDS):
+            held_out[fold == f] = predict(read[fold == f], fit_logistic(read[fold != f], y[fold != f, k]))
         earlier = np.column_stack([earlier, held_out])
-    return Chain(terms, categories, weights)
+    return Chain(terms, categories, weights, calibrated(earlier[:, -1], y[:, -1]))
 
 
 def telling_terms(training: DataFrame, count: int = TERMS) -> list[str]:
@@ -152,17 +166,18 @@ def score_toxicity(docs: DataFrame, chain: Chain, text_col: str = "text", keep_t
 
 
 def find_toxic(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, threshold: float | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Every document with its category probabilities and ``toxic``: whether the last reaches ``threshold``."""
+    """Every document with its category probabilities and ``toxic``: whether the last reaches ``threshold``, by default the chain's own."""
     chain = train_toxicity(docs, labels, id_col, text_col)
     scored = score_toxicity(docs.select(id_col, text_col), chain, text_col)
-    return scored.withColumn("toxic", F.col(f"p_{chain.categories[-1]}") >= threshold)
+    return scored.withColumn("toxic", F.col(f"p_{chain.categories[-1]}") >= (chain.threshold if threshold is None else threshold))
 
 
-def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, text_col: str = "text", **options) -> DataFrame:
+def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float | None = None, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without toxic documents; all columns stay."""
     chain = train_toxicity(docs, labels, text_col=text_col, **options)
     numbered = docs.toDF(*[f"in{i}" for i in range(len(docs.columns))])  # no name can then clash with a score's
     scored = score_toxicity(numbered, chain, f"in{docs.columns.index(text_col)}", keep_text=True)
-    return scored.where(F.col(f"p_{chain.categories[-1]}") < threshold).select(*numbered.columns).toDF(*docs.columns)
+    limit = chain.threshold if threshold is None else threshold
+    return scored.where(F.col(f"p_{chain.categories[-1]}") < limit).select(*numbered.columns).toDF(*docs.columns)

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from indicatorlake.llm.linear import fit_logistic, predict
-from indicatorlake.llm.toxicity import find_toxic, remove_toxic
+from indicatorlake.llm.toxicity import calibrated, find_toxic, remove_toxic
 
+from ..conftest import data_dir
 from .conftest import prose
 
 #: Abusive words made up for this test, with endings as in inflected languages.
@@ -39,6 +41,27 @@ def test_held_out_accuracy(spark, labelled):
     assert {r["doc_id"] for r in left.collect()} == {i for i, r in rows.items() if not r["toxic"]}
 
 
+def test_held_out_recall_in_each_language(spark):
+    docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    half, seen = F.pmod(F.xxhash64("doc_id"), F.lit(2)), Counter()
+    for part in (0, 1):
+        judged = find_toxic(docs, labels.where(half != part)).select("doc_id", F.col("toxic").alias("found"))
+        held_out = judged.join(labels.where(half == part), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+        seen.update((r["lang"] if r["toxic"] else "clean", r["found"]) for r in held_out.collect())
+    shares = {k: seen[k, True] / (seen[k, True] + seen[k, False]) for k, _ in seen}
+    assert shares.pop("clean") <= 0.01
+    assert min(shares.values()) >= 0.7 and shares["de"] >= 0.85, shares
+
+
+def test_threshold_keeps_to_the_false_alarm_rate():
+    rng = np.random.default_rng(2)
+    toxic = np.repeat([0, 1], [4_000, 500])
+    scores = np.concatenate([rng.beta(1, 12, 4_000), rng.beta(4, 4, 500)])
+    for rate in (0.0, 0.005, 0.05):
+        assert (scores[:4_000] >= calibrated(scores, toxic, rate)).mean() <= rate
+    assert calibrated(scores, toxic) < 0.5
+
+
 def test_odd_rows(docs, texts, no_docs, spark):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert find_toxic(docs, none).where("not toxic").count() == len(texts)
