@@ -18,8 +18,9 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
-#: Half the width of a language's band, in median absolute deviations of its documents.
-BAND_WIDTH = 8.0
+#: Half the width of a language's band, in median absolute deviations of its documents. Chosen on labelled documents:
+#: the narrowest whole number at which the band loses at most one in a hundred good ones.
+BAND_WIDTH = 4.0
 #: Texts of this many characters get a band wider by half; short texts vary more than long ones.
 SHORT_CHARS = 1_000
 #: Characters that one task turns into n-grams at once; bounds its memory whatever the texts' lengths.
