@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicatorlake.llm import byte_bpe, decontamination, licenses, perplexity, pii, sharding, simhash, token_counts, toxicity
+from indicatorlake.llm import byte_bpe, decontamination, licenses, perplexity, pii, sharding, simhash, token_counts, toxicity, vector_codes
 from indicatorlake.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-part code of every embedding, with what the code loses."""
+    return vector_codes.code_errors(read_table(spark, tables_dir, "embeddings"))

@@ -7,15 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Products of larger components would not fit into 64 bits.
-LARGEST = 1 << 31
+#: Inner products and squared distances of smaller components fit into 64 bits.
+LARGEST = 1 << 28
 
 
 def scale_vectors(rows: DataFrame, vector_col: str, scale: int = 256) -> DataFrame:
     """Keep rows whose vector has only finite components, and turn each component x into ``floor(scale * x)``.
 
     A null vector, a null, infinite or not-a-number component, and a scaled
-    component of 2**31 or more drop the row. An empty vector stays.
+    component of 2**28 or more drop the row. An empty vector stays.
     """
     vector = F.col(f"`{vector_col}`")
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) * scale < LARGEST, F.lit(False)))
