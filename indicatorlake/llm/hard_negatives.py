@@ -23,6 +23,8 @@ BLOCK_ROWS = 1024
 PACK_ROWS = 256
 #: Blocks whose bounds are compared with a pack at once.
 ZONES = 1024
+#: Finds that a task gathers before it hands them on.
+HELD_ROWS = 1_000_000
 #: Tasks among which one group of blocks' bounds is shared.
 SHARES = 32
 #: Dimensions of the curve, those of the largest spread, and bits for each.
@@ -121,12 +123,13 @@ def _batch(rows: list[dict], columns: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema([(c.split()[0], _TYPES[c.split()[1]]) for c in columns.split(", ")]))
 
 
-def _first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Indexes of the ``k`` best entries of each group: higher scores first, then smaller ids."""
-    order = np.lexsort((ids, -score, group))
-    at = np.arange(len(order))
-    new = np.r_[True, np.diff(group[order]) != 0] if len(order) else np.zeros(0, bool)
-    return order[at - np.maximum.accumulate(np.where(new, at, 0)) < k]
+def _best_of_each(anchor: np.ndarray, window: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> list[np.ndarray]:
+    """The ``k`` best entries of each anchor and window: higher scores first, then smaller ids."""
+    order = np.lexsort((ids, -score, window, anchor))
+    at, entries = np.arange(len(order)), [c[order] for c in (anchor, window, ids, score)]
+    new = np.r_[True, (np.diff(entries[0]) != 0) | (np.diff(entries[1]) != 0)][: len(order)]
+    best = at - np.maximum.accumulate(np.where(new, at, 0)) < k
+    return [c[best] for c in entries]
 
 
 def find_anchors(blocks: DataFrame, width: int, positives: int) -> DataFrame:
@@ -198,24 +201,35 @@ def best_in_windows(anchors: DataFrame, blocks: DataFrame, width: int, same_labe
                         }], f"block bigint, {PACK}")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def best() -> list[np.ndarray]:
+            return _best_of_each(*(np.concatenate(c) for c in zip(*held)), k)
+
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 a = np.frombuffer(row["vectors"], np.int32).reshape(-1, width)
                 m = np.frombuffer(row["block_vectors"], np.int32).reshape(-1, width)
                 lows, highs = (np.frombuffer(row[c], np.int64).reshape(len(a), -1) for c in ("lows", "highs"))
-                ids, scores = np.array(row["ids"], np.int64), inner_products(a, m)
+                anchors, ids, scores = np.array(row["anchors"], np.int64), np.array(row["ids"], np.int64), inner_products(a, m)
                 fits = (np.array(row["labels"])[:, None] == np.array(row["block_labels"])) == same_label
                 at_home = np.flatnonzero(np.array(row["homes"]) == row["block"])
                 fits[at_home, np.array(row["home_rows"])[at_home]] = False
                 for window in range(lows.shape[1]):
                     who, which = np.nonzero(fits & (scores >= lows[:, window, None]) & (scores <= highs[:, window, None]))
-                    best = _first_of_each(who, scores[who, which], ids[which], k)
-                    who, which = who[best], which[best]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(row["anchors"], np.int64)[who]), pa.array(np.full(len(who), window, np.int32)),
-                         pa.array(ids[which]), pa.array(scores[who, which])], ["anchor", "window", "id", "score"])
-
+                    held.append(_best_of_each(anchors[who], np.full(len(who), window, np.int32), ids[which], scores[who, which], k))
+                    size += len(held[-1][0])
+                if size > HELD_ROWS:
+                    held = [best()]
+                    size = len(held[0][0])
+                    if size > HELD_ROWS // 2:  # too many anchors for one task's memory: others merge them
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[0]], names)
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in best()], names)
+
+    names = ["anchor", "window", "id", "score"]
     groups = blocks.count() // ZONES + 1
     zones = (
         blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(groups)).alias("group"))
