@@ -19,6 +19,8 @@ from indicatorlake.llm.tables import map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A place where one match always ends and the next begins: a single space between two visible characters.
 SAFE_BREAK = regex.compile(r"(?<=\S)(?= \S)")
+#: White space that the pattern takes as one match, too long for its search: it fails at about a million characters.
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
 #: Characters encoded at once. Longer texts are cut at the next safe break.
 PIECE_CHARS = 100_000
 
@@ -49,8 +51,18 @@ def pieces(text: str, size: int = PIECE_CHARS):
 
 
 def encode(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a whole text as unsigned 32-bit integers; none for null."""
-    parts = [encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces(text or "")]
+    """Token ids of a whole text as unsigned 32-bit integers; none for null.
+
+    A very long stretch of white space is encoded as the single match that it
+    is. Its last character belongs to the text that follows, if any.
+    """
+    text, at, parts = text or "", 0, []
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        parts += [encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces(text[at : space.start()])]
+        parts.append(np.array(encoder._encode_single_piece(text[space.start() : end]), dtype="<u4"))
+        at = end
+    parts += [encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces(text[at:] if at else text)]
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).astype("<u4", copy=False)
 
 
@@ -58,7 +70,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", out_c
     """Replace the text column by ``out_col``, the array of its token ids.
 
     Null and empty texts give an empty array. Rows are handled one by one, so
-    repeated rows stay, and all other columns pass through. The rank file is
+    repeated rows stay, and all other columns pass through, but for an earlier
+    one named like ``out_col``. An empty table stays empty. The rank file is
     read once and sent to the executors, so only this process must see it.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))

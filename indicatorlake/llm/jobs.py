@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicatorlake.llm import byte_bpe, decontamination, licenses, perplexity, pii, sharding, simhash, token_counts, toxicity, vector_codes
+from indicatorlake.llm import byte_bpe, decontamination, licenses, packing, perplexity, pii, sharding, simhash, token_counts, toxicity, vector_codes
 from indicatorlake.sources.tables import read_table
 
 
@@ -60,3 +62,9 @@ def assign_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sixteen-part code of every embedding, with what the code loses."""
     return vector_codes.code_errors(read_table(spark, tables_dir, "embeddings"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, end_id=2)

@@ -29,6 +29,16 @@ def test_long_texts_are_cut_where_no_token_reaches_across(encoder):
         assert [t for p in parts for t in encoder.encode_ordinary(p)] == encoder.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 60_000 + "b  c", "x\n" + "\n" * 50_000, " " * 50_000, "\u3000" * 50_001 + "\t9", "\t" * 55_555 + "\x1c" + " " * 60_000 + "é"])
+def test_long_white_space_is_one_match(encoder, text):
+    assert byte_bpe.encode(encoder, text).tolist() == encoder.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("text", ["\n" * 1_000_000, "a" + " " * 2_000_000 + "b"])
+def test_white_space_beyond_the_reach_of_the_pattern_search(encoder, text):
+    assert encoder.decode_bytes(byte_bpe.encode(encoder, text)) == text.encode()
+
+
 def test_round_trip(docs, texts, no_docs):
     path = byte_bpe.ranks_file()
     back = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs.select("doc_id", "text", "seed"), path), path)
