@@ -65,25 +65,25 @@ def token_pieces(
             return np.concatenate([*found, np.array([end_id], "<u4")])
 
         def each(texts):
-            rows = []
+            made = {name: [] for name in columns}
             for text in texts:
                 ids = ids_of(text or "")
-                first = (len(ids) - 1) % most + 1
-                starts = [0, *range(first, len(ids), most)]
+                starts = [0, *range((len(ids) - 1) % most + 1, len(ids), most)]
                 pieces = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
-                rows.append([
-                    {"piece": n, "start": a, "length": len(p), "ids_crc32": zlib.crc32(p.tobytes())} | ({"token_ids": p.astype(np.int32)} if with_ids else {})
-                    for n, (a, p) in enumerate(zip(starts, pieces))
-                ])
-            return {"pieces": pa.array(rows, kind)}
+                made["start"].append(starts)
+                made["length"].append([len(p) for p in pieces])
+                made["ids_crc32"].append([zlib.crc32(p.tobytes()) for p in pieces])
+                if with_ids:
+                    made["token_ids"].append([p.astype(np.int32) for p in pieces])
+            return {name: pa.array(values, pa.list_(columns[name])) for name, values in made.items()}
 
         return each
 
-    fields = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()} | ({"token_ids": pa.list_(pa.int32())} if with_ids else {})
-    kind = pa.list_(pa.struct(list(fields.items())))
-    columns = "piece: int, start: bigint, length: bigint, ids_crc32: bigint" + (", token_ids: array<int>" if with_ids else "")
-    own = docs.select(F.col(f"`{id_col}`").alias(id_col), F.col(f"`{text_col}`").alias("__text"))
-    return map_texts(own, "__text", f"pieces array<struct<{columns}>>", start).select(id_col, F.inline("pieces"))
+    columns = {"start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()} | ({"token_ids": pa.list_(pa.int32())} if with_ids else {})
+    types = ", ".join(f"{name} array<{'array<int>' if name == 'token_ids' else 'bigint'}>" for name in columns)
+    own = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    found = map_texts(own, "text", types, start)
+    return found.select(F.col("id").alias(id_col), F.posexplode(F.arrays_zip(*columns)).alias("piece", "of")).select(id_col, "piece", "of.*")
 
 
 def _in_order(rows: DataFrame, by: str, then: str, label: str) -> DataFrame:
