@@ -182,7 +182,8 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, size_col: str =
     given = pieces.select(
         F.coalesce(F.col(f"`{size_col}`").cast("bigint"), F.lit(0)).alias("size"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.monotonically_increasing_id().alias("tie")
     )
-    stored = _in_order(given, "size", "tie", "pieces-by-size")
+    # range-sorting reads its input twice, once for the boundaries, so what leads here is stored first
+    stored = _in_order(keep(given, "pieces"), "size", "tie", "pieces-by-size")
     runs = _runs(stored, "size")
     waiting = _total(runs)
     if waiting and (min(waiting) < 1 or max(waiting) > capacity):
