@@ -8,4 +8,5 @@ that table. Every operator is a ``DataFrame -> DataFrame`` or
 ``Column -> Column`` function, so the whole build is one lazy Spark plan.
 """
 
-__version__ = "0.1.0"
+#: Stored tables are reused only by the version that built them, so it changes with every change of their rows.
+__version__ = "0.3.0"

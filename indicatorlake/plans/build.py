@@ -1,17 +1,17 @@
 """The full build: every source reshaped, unioned, cleaned, classified and stored.
 
-The build is one lazy plan. Setup failures (a missing manifest sheet, an
-absent column) surface while each source's plan is constructed; all of them
-are collected and reported together before anything runs. Value tokens that
-strict cleaning would reject are listed by one preflight aggregate, so a
-bad input is reported in full rather than one token per attempt. The table
-is then written as a new committed version; row counts per source and the
-country match rate are gathered by ``observe`` during that single write.
+Sheet rows are assembled from their cells once and shared by all workbook
+sources. The rows of all sources are then written in one pass to a staged
+version that no reader sees. Texts that cleaning rejects go along, in
+partitions of their own; if there are any, the build fails with the full
+list, else the version is published. Faults that show earlier (a missing
+sheet, an absent table, a bad classifier key) are gathered first. The sources that
+are left are still searched for rejected texts, so one run names everything
+that must be mended. Row counts and the match rate are observed during the write.
 """
 
 from __future__ import annotations
 
-import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -20,13 +20,13 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from indicatorlake import presets, schema
+from indicatorlake import __version__, presets, schema
 from indicatorlake.operators.joins import attach_classifiers, check_classifiers
 from indicatorlake.plans import publisher, secrecy, seizures, survey, workbook_sources
-from indicatorlake.plans.clean import invalid_tokens, invalid_years
+from indicatorlake.plans.clean import clean_observations, clean_or_mark, rejected_texts
 from indicatorlake.plans.publisher import union_sources
 from indicatorlake.sources import store
-from indicatorlake.sources.sheets import missing_sheets
+from indicatorlake.sources.sheets import missing_sheets, sheet_rows
 from indicatorlake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -65,57 +65,50 @@ class BuildMode:
         return BuildMode(default_country=presets.LEGACY_DEFAULT_COUNTRY, unit_scope="table", keep_country=False)
 
 
-def source_plans(t: Tables, mode: BuildMode = BuildMode(), check: bool = True) -> dict[str, Callable[[], DataFrame]]:
-    """Constructors of each source's clean rows, by source name."""
+def source_plans(t: Tables, mode: BuildMode = BuildMode(), check: bool = True,
+                 clean: Callable[[DataFrame], DataFrame] = clean_observations) -> dict[str, Callable[[], DataFrame]]:
+    """Constructors of each source's rows, by source name; ``clean`` turns text values into typed ones."""
     return {
-        "survey": lambda: survey.survey_observations(
-            t.sheet_cells, t.sheet_merges, t.sheet_bounds, t.country_aliases, check=check
-        ),
-        "publisher_bundle": lambda: publisher.ingest_publisher_bundle(
-            t.sheet_cells, t.tax_capacity, t.dev_indicators, t.governance_scores
-        ),
-        "trade_gaps": lambda: workbook_sources.ingest_trade_gaps(
-            t.sheet_cells, t.sheet_bounds, t.country_aliases, default_country=mode.default_country, check=check
-        ),
-        "tax_effort": lambda: workbook_sources.ingest_tax_effort(
-            t.sheet_cells, t.country_aliases, default_country=mode.default_country
-        ),
-        "secrecy_index": lambda: secrecy.ingest_secrecy_index(t.secrecy_scores),
+        "survey": lambda: clean(survey.ingest_survey_blocks(
+            t.sheet_cells, t.sheet_merges, t.sheet_bounds, t.country_aliases, check=check, blank_rows=False
+        )),
+        "publisher_bundle": lambda: union_sources([
+            clean(publisher.ingest_assessments(t.sheet_cells, raw=True)),
+            clean(publisher.ingest_governance(t.governance_scores, raw=True)),
+            publisher.ingest_tax_gap(t.tax_capacity),
+            publisher.ingest_indicator_dump(t.dev_indicators),
+        ]),
+        "trade_gaps": lambda: clean(workbook_sources.ingest_trade_gaps(
+            t.sheet_cells, t.sheet_bounds, t.country_aliases, default_country=mode.default_country, check=check, raw=True
+        )),
+        "tax_effort": lambda: clean(workbook_sources.ingest_tax_effort(
+            t.sheet_cells, t.country_aliases, default_country=mode.default_country, raw=True
+        )),
+        "secrecy_index": lambda: clean(secrecy.ingest_secrecy_index(t.secrecy_scores, raw=True)),
         "seizure_value": lambda: seizures.ingest_seizure_value(
             t.drug_prices, t.drug_seizures, t.country_aliases, unit_scope=mode.unit_scope
         ),
     }
 
 
-def raw_text_sources(t: Tables, mode: BuildMode = BuildMode()) -> list[DataFrame]:
-    """Long rows, before cleaning, of every source whose values are text."""
-    return [
-        survey.ingest_survey_blocks(t.sheet_cells, t.sheet_merges, t.sheet_bounds, t.country_aliases, check=False),
-        publisher.ingest_assessments(t.sheet_cells, raw=True),
-        publisher.ingest_governance(t.governance_scores, raw=True),
-        workbook_sources.ingest_trade_gaps(
-            t.sheet_cells, t.sheet_bounds, t.country_aliases, default_country=mode.default_country,
-            check=False, raw=True,
-        ),
-        workbook_sources.ingest_tax_effort(t.sheet_cells, t.country_aliases, default_country=mode.default_country,
-                                           raw=True),
-        secrecy.ingest_secrecy_index(t.secrecy_scores, raw=True),
-    ]
-
-
 def invalid_value_tokens(t: Tables, mode: BuildMode = BuildMode()) -> DataFrame:
     """Every value token strict cleaning would reject, per source, database and collection."""
-    frames = [f.select(*schema.LONG_COLUMNS) for f in raw_text_sources(t, mode)]
-    return invalid_tokens(union_sources(frames)).select("source", "database", "collection", "token", "rows")
+    marked = [make() for name, make in source_plans(t, mode, check=False, clean=clean_or_mark).items() if name != "seizure_value"]
+    found = rejected_texts(union_sources(marked))
+    return found.where("field = 'value'").select("source", "database", "collection", "token", "rows")
 
 
 @dataclass
-class SourceFailures(Exception):
+class SourceFailures(ValueError):
     failures: dict[str, str] = field(default_factory=dict)
 
     def __str__(self) -> str:
         listed = "; ".join(f"{k}: {v}" for k, v in self.failures.items())
-        return f"{len(self.failures)} source(s) failed, nothing written: {listed}"
+        return f"{len(self.failures)} source(s) failed, no table written: {listed}"
+
+
+def _first_line(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}".splitlines()[0]
 
 
 def missing_manifest_sheets(t: Tables) -> dict[str, str]:
@@ -131,27 +124,35 @@ def missing_manifest_sheets(t: Tables) -> dict[str, str]:
     return {k: "manifest sheet(s) missing from the workbooks: " + "; ".join(v) for k, v in failures.items()}
 
 
-def construct_sources(t: Tables, mode: BuildMode = BuildMode()) -> dict[str, DataFrame]:
-    """Construct every source's plan, collecting all setup failures before failing.
+def plan_sources(t: Tables, mode: BuildMode, clean: Callable[[DataFrame], DataFrame],
+                 names: tuple[str, ...] = SOURCE_NAMES) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Plan the named sources: their rows, and what is wrong with those that cannot be planned.
 
     The manifest sheets of both manifest-driven sources are checked by one job.
     """
     built, failures = {}, {}
-    try:
-        failures.update(missing_manifest_sheets(t))
-    except Exception as exc:  # an unreadable manifest fails both sources
-        message = f"{type(exc).__name__}: {exc}".splitlines()[0]
-        failures.update({"survey": message, "trade_gaps": message})
-    for name, make in source_plans(t, mode, check=False).items():
-        if name in failures:
-            continue
+    if {"survey", "trade_gaps"} & set(names):
         try:
-            built[name] = schema.as_clean(make())
-        except Exception as exc:  # every failure is reported together below
-            failures[name] = f"{type(exc).__name__}: {exc}".splitlines()[0]
+            failures.update(missing_manifest_sheets(t))
+        except Exception as exc:  # an unreadable manifest fails both sources
+            failures.update(dict.fromkeys(("survey", "trade_gaps"), _first_line(exc)))
+    failures = {name: failures[name] for name in names if name in failures}
+    plans = source_plans(t, mode, check=False, clean=clean)
+    for name in names:
+        if name not in failures:
+            try:
+                built[name] = plans[name]()
+            except Exception as exc:  # every failure is reported together
+                failures[name] = _first_line(exc)
+    return built, failures
+
+
+def construct_sources(t: Tables, mode: BuildMode = BuildMode()) -> dict[str, DataFrame]:
+    """Each source's clean rows, or one error that names every source that cannot be planned."""
+    built, failures = plan_sources(t, mode, clean_observations)
     if failures:
         raise SourceFailures(failures)
-    return built
+    return {name: schema.as_clean(rows) for name, rows in built.items()}
 
 
 def indicator_rows(t: Tables, mode: BuildMode = BuildMode()) -> DataFrame:
@@ -164,27 +165,104 @@ def indicator_table(t: Tables, mode: BuildMode = BuildMode()) -> DataFrame:
     return attach_classifiers(indicator_rows(t, mode), t.country_groups, keep_country=mode.keep_country)
 
 
-def validate_values(t: Tables, table_path: str, mode: BuildMode = BuildMode()) -> None:
-    """Fail before anything is built if cleaning would reject any value or year.
+#: Staged partitions whose rows hold rejected texts start so.
+REJECTED = "rejected from "
+
 
-    Every rejected text is stored as a table beside ``table_path``. The error
-    names each failing source with its number of rejected texts, and that
-    table's folder.
+def _with_marks(rows: DataFrame) -> DataFrame:
+    """Clean columns in order, then ``rejected``, null for sources whose values are numbers already."""
+    marks = F.col("rejected") if "rejected" in rows.columns else F.lit(None).cast("struct<value: string, year: string>").alias("rejected")
+    return rows.select(*[F.col(c).cast(t).alias(c) for c, t in schema.CLEAN_TYPES.items()], marks)
+
+
+def rejections(found: DataFrame, table_path: str) -> dict[str, str]:
+    """Store the rejected texts beside the table; returns a message for each source that has any."""
+    found = found.persist()
+    try:
+        summary = found.groupBy("source", "field").agg(F.count(F.lit(1)).alias("texts"), F.min("token").alias("one"))
+        failing: dict[str, list[str]] = {}
+        for r in summary.orderBy("source", "field").collect():
+            failing.setdefault(r["source"], []).append(f"{r['texts']} {r['field']} text(s) such as {r['one']!r}")
+        if not failing:
+            return {}
+        path = store.write_table(found, f"{table_path}-rejected")
+        return {source: f"unknown {', '.join(texts)}, all listed in {path}" for source, texts in failing.items()}
+    finally:
+        found.unpersist()
+
+
+def _search_rest(built: dict[str, DataFrame], table_path: str) -> dict[str, str]:
+    """Rejected texts and read errors of sources that could be planned, while others could not."""
+    failures, found = {}, []
+    for name, rows in built.items():
+        try:
+            texts = rejected_texts(_with_marks(rows))
+            found += [tuple(r) for r in texts.collect()]  # distinct faulty texts only
+        except Exception as exc:
+            failures[name] = _first_line(exc)
+    if found:
+        spark = next(iter(built.values())).sparkSession
+        columns = "field string, source string, database string, collection string, token string, rows bigint"
+        failures |= rejections(spark.createDataFrame(found, columns), table_path)
+    return failures
+
+
+def stage_sources(t: Tables, table_path: str, mode: BuildMode, names: tuple[str, ...] = SOURCE_NAMES,
+                  faults: dict[str, str] | None = None) -> tuple[str, dict]:
+    """Write the named sources' classified rows to a staged version; returns it with the observed counts.
+
+    Fails with :class:`SourceFailures`, which names every fault found,
+    ``faults`` included; nothing is published then.
     """
-    long = union_sources([f.withColumn("year", F.col("year").cast("string")).select(*schema.LONG_COLUMNS)
-                          for f in raw_text_sources(t, mode)])
-    columns = ["source", "database", "collection", "token", "rows"]
-    rejected = invalid_tokens(long).select(F.lit("value").alias("field"), *columns).unionByName(
-        invalid_years(long).select(F.lit("year").alias("field"), *columns)).persist()
+    faults = dict(faults or {})
+    try:
+        check_classifiers(t.country_groups)
+    except Exception as exc:
+        faults["country classifiers"] = _first_line(exc)
+    rows_at = None
     try:
-        failing = rejected.groupBy("source", "field").agg(F.count(F.lit(1)).alias("texts"), F.min("token").alias("one"))
-        found = failing.orderBy("source", "field").collect()
-        if found:
-            path = store.write_table(rejected, f"{table_path.rstrip('/')}-rejected")
-            listed = "; ".join(f"{r['source']}: {r['texts']} {r['field']} text(s) such as {r['one']!r}" for r in found)
-            raise ValueError(f"unknown values, no table written: {listed}. All are listed in {path}")
+        rows_at = store.stage_table(sheet_rows(t.sheet_cells).sortWithinPartitions("workbook", "sheet_index", "row_num"),
+                                    f"{table_path}/_sheet_rows")
+        t = t.replaced(sheet_cells=store.read_staged(t.spark, f"{table_path}/_sheet_rows", rows_at))
+    except Exception as exc:  # sources that need the workbooks then fail by themselves
+        log.warning("sheet rows could not be assembled: %s", _first_line(exc))
+    try:
+        built, failures = plan_sources(t, mode, clean_or_mark, names)
+        faults |= failures
+        if faults:
+            raise SourceFailures(faults | _search_rest(built, table_path))
+        marked = union_sources([_with_marks(rows) for rows in built.values()])
+        table = attach_classifiers(marked, t.country_groups, keep_country=mode.keep_country, checked=True)
+        seen = Observation("indicator_build")
+        counted = table.observe(
+            seen,
+            F.count(F.lit(1)).alias("total"),
+            F.count("iso3").alias("matched"),
+            F.count("rejected").alias("rejected"),
+            *[F.count_if(F.col("source").isin(*stamps)).alias(name) for name, stamps in SOURCE_STAMPS.items()],
+        )
+        kept = F.when(F.col("rejected").isNull(), F.col("source")).otherwise(F.concat(F.lit(REJECTED), "source"))
+        texts = F.when(F.col("rejected").isNull(), F.col("value_meta")).otherwise(F.to_json("rejected"))
+        # Partitioned by source so slices by source prune whole folders. No repartition
+        # before the write: each task writes at most one file per source, and a source
+        # holding most rows is never gathered into one task.
+        try:
+            version = store.stage_table(
+                counted.withColumns({"source": kept, "value_meta": texts}).drop("rejected"), table_path, ["source"])
+        except Exception as exc:
+            raise SourceFailures(_search_rest(built, table_path) or {"build": _first_line(exc)}) from exc
+        counts = seen.get
+        if counts["rejected"]:
+            staged = store.read_staged(t.spark, table_path, version).where(F.col("source").startswith(REJECTED))
+            marks = F.from_json("value_meta", "value string, year string").alias("rejected")
+            source = F.expr(f"substr(source, {len(REJECTED) + 1})").alias("source")
+            texts = rejections(rejected_texts(staged.select(source, "database", "collection", marks)), table_path)
+            store.drop_staged(t.spark, table_path, version)
+            raise SourceFailures(texts)
+        return version, counts
     finally:
-        rejected.unpersist()
+        if rows_at:  # made above, and of no use to anyone else
+            store.drop_staged(t.spark, f"{table_path}/_sheet_rows", rows_at)
 
 
 @dataclass
@@ -203,40 +281,24 @@ class BuildReport:
         return float(share.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
 
 
-def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
-                          mode: BuildMode = BuildMode(), validate: bool = True) -> BuildReport:
-    """Build and store the indicator table; the previous version stays until this one commits.
+def build_indicator_table(spark: SparkSession, tables: str | Tables, table_path: str,
+                          mode: BuildMode = BuildMode(), faults: dict[str, str] | None = None) -> BuildReport:
+    """Build and store the indicator table; the previous one stays until this one is complete.
 
-    Values and years that cleaning would reject fail the build before it
-    writes, with the full list (see ``validate_values``). ``validate=False``
-    saves that pass over the text sources; a bad value then fails the write,
-    which commits nothing.
+    ``tables`` is the raw tables or their folder. Values and years that
+    cleaning rejects fail the build like any other fault, with the full list;
+    ``faults`` are some that are known already.
     """
-    t = Tables(spark, tables_dir)
-    check_classifiers(t.country_groups)
-    built = construct_sources(t, mode)
-    if validate:
-        validate_values(t, table_path, mode)
-    facts = union_sources(list(built.values()))
-    table = attach_classifiers(facts, t.country_groups, keep_country=mode.keep_country, checked=True)
-    obs = Observation("indicator_build")
-    counted = table.observe(
-        obs,
-        F.count(F.lit(1)).alias("total"),
-        F.count("iso3").alias("matched"),
-        *[F.count_if(F.col("source").isin(*stamps)).alias(name) for name, stamps in SOURCE_STAMPS.items()],
-    )
-    # Partitioned by source so slices by source prune whole folders. No repartition
-    # before the write: each task writes at most one file per source, and a source
-    # holding most rows is never gathered into one task.
-    path = store.write_table(counted, table_path, partition_by=["source"])
-    m = obs.get
+    t = Tables(spark, tables) if isinstance(tables, str) else tables
+    table_path = table_path.rstrip("/")
+    version, m = stage_sources(t, table_path, mode, faults=faults)
+    store.publish(spark, table_path, version)
     report = BuildReport(
-        path=path,
+        path=table_path,
         rows_by_source={name: int(m[name]) for name in SOURCE_STAMPS},
         matched=int(m["matched"]),
         total=int(m["total"]),
-        columns=len(facts.columns),
+        columns=len(schema.CLEAN_COLUMNS),
     )
     log.info("indicator table written to %s", report.path)
     for name, rows in report.rows_by_source.items():
@@ -245,20 +307,6 @@ def build_indicator_table(spark: SparkSession, tables_dir: str, table_path: str,
     return report
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Digest of this package's source as loaded by this process, so changed code never reuses an older table."""
-    import hashlib
-    import pathlib
-
-    root = pathlib.Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        digest.update(f.relative_to(root).as_posix().encode())
-        digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 # Raw tables the build reads.
 BUILD_INPUTS = (
     "sheet_bounds", "sheet_cells", "sheet_merges", "country_aliases", "tax_capacity", "dev_indicators",
@@ -270,7 +318,7 @@ def stored_table_path(spark: SparkSession, tables_dir: str, root: str, mode: Bui
     """Storage folder of the table built from these inputs by this library version in this mode."""
     from indicatorlake.sources.tables import table_path
 
-    key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + code_fingerprint()
+    key = store.fingerprint(spark, [table_path(tables_dir, n) for n in BUILD_INPUTS]) + "-" + __version__
     tag = "legacy" if mode == BuildMode.legacy() else "default"
     return f"{root.rstrip('/')}/{tag}-{key}"
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from indicatorlake import schema
-from indicatorlake.functions.text import capture_value_meta, normalize_value_text, to_number_strict, to_year
+from indicatorlake.functions.text import (
+    capture_value_meta,
+    is_known_value,
+    is_year,
+    normalize_value_text,
+    strip_text,
+    to_number_strict,
+    to_year,
+)
 
 
 def _context():
@@ -25,53 +33,49 @@ def clean_observations(long: DataFrame) -> DataFrame:
     """
     year_type = long.schema["year"].dataType
     year = F.col("year") if isinstance(year_type, IntegralType) else to_year("year", _context())
-    t = normalize_value_text("value")
+    return _cleaned(long, year, to_number_strict("__t", _context()), capture_value_meta("__t"))
+
+
+def clean_or_mark(long: DataFrame) -> DataFrame:
+    """Clean as :func:`clean_observations` does, but mark what it would reject instead of failing.
+
+    Marked rows have null ``year`` and ``value``; ``rejected`` holds their
+    unknown value text and their unusable year text, and is null for all other rows.
+    """
+    year = strip_text(F.col("year").cast("string"))
+    value_fault, year_fault = F.when(~is_known_value("__t"), F.col("__t")), F.when(~is_year(year), year)
+    fault = F.coalesce(value_fault, year_fault).isNotNull()
+    rejected = F.when(fault, F.struct(value_fault.alias("value"), year_fault.alias("year")))
+    return _cleaned(
+        long, F.when(~fault, to_year("year")), F.when(~fault, to_number_strict("__t")), capture_value_meta("__t"), rejected.alias("rejected")
+    )
+
+
+def _cleaned(long: DataFrame, year: Column, value: Column, meta: Column, *more: Column) -> DataFrame:
     return (
         long.where(F.col("value").isNotNull())
-        .withColumn("__t", t)
+        .withColumn("__t", normalize_value_text("value"))
         .select(
             F.col("country").cast("string").alias("country"),
             year.cast("bigint").alias("year"),
-            to_number_strict("__t", _context()).alias("value"),
-            capture_value_meta("__t").alias("value_meta"),
+            value.alias("value"),
+            meta.alias("value_meta"),
             *[F.col(c).cast("string").alias(c) for c in schema.LONG_COLUMNS[3:]],
+            *more,
         )
     )
 
 
+def rejected_texts(marked: DataFrame) -> DataFrame:
+    """The texts in ``rejected``, by field, source, database and collection: ``field, source, database, collection, token, rows``."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"rejected.{f}").alias("token")) for f in ("value", "year")])
+    keys = ["field", "source", "database", "collection", "token"]
+    found = marked.where("rejected is not null").select("source", "database", "collection", F.inline(fields))
+    return found.where("token is not null").groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def numeric_observations(long: DataFrame) -> DataFrame:
     """Long rows whose value is already a number: drop nulls, no token kept."""
     return schema.as_clean(
         long.where(F.col("value").isNotNull()).withColumn("value_meta", F.lit(None).cast("string"))
     )
-
-
-def invalid_tokens(long: DataFrame) -> DataFrame:
-    """Tokens strict cleaning would reject, counted per source, database and collection."""
-    from indicatorlake import presets
-    from indicatorlake.functions.text import is_decimal
-
-    t = normalize_value_text("value")
-    allowed = list(presets.MISSING_CODES) + list(presets.ANSWER_VALUES)
-    return (
-        long.where(F.col("value").isNotNull())
-        .select("source", "database", "collection", t.alias("token"))
-        .where(~is_decimal("token") & ~F.col("token").isin(*allowed))
-        .groupBy("source", "database", "collection", "token")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-
-
-def invalid_years(long: DataFrame) -> DataFrame:
-    """Year texts strict cleaning would reject, counted per source, database and collection."""
-    from indicatorlake.functions.text import is_decimal, strip_text
-
-    number = F.col("token").try_cast("double")
-    whole = is_decimal("token") & (number == F.floor(number))
-    return (
-        long.where(F.col("value").isNotNull())
-        .select("source", "database", "collection", strip_text(F.col("year").cast("string")).alias("token"))
-        .where((F.col("token") != "") & ~F.coalesce(whole, F.lit(False)))
-        .groupBy("source", "database", "collection", "token")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

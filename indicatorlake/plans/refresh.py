@@ -1,18 +1,16 @@
 """Keep the indicator table current source by source, as publishers deliver new data.
 
-Each source has its own folder of committed versions below the table folder,
-and the table is the newest version of each. A refresh compares the raw files
-that a source reads with those behind its newest version, and rebuilds only
-sources whose files changed. A failed or stopped refresh leaves every source
-at its previous or its new version, never in between.
+The table's manifest notes what each source was built from. A refresh
+compares that with the raw files as they are now, rebuilds only sources whose
+files changed, and publishes them together. If it fails or stops, readers keep
+the previous table, whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicatorlake import schema
-from indicatorlake.operators.joins import attach_classifiers, check_classifiers
+from indicatorlake import __version__
 from indicatorlake.plans import build
 from indicatorlake.sources import store
 from indicatorlake.sources.tables import Tables, table_path
@@ -33,41 +31,24 @@ def refresh_indicator_table(
 ) -> list[str]:
     """Bring the table at ``stored_path`` up to date; returns the sources that were rebuilt.
 
-    The first call builds all of them, and a call without new data none. All
-    stale sources are planned before any is written, and setup failures are
-    reported together.
+    The first call builds all of them, and a call without new data none.
+    Every fault of the stale sources is reported together, as in a build.
     """
-    t = Tables(spark, tables_dir)
+    stored_path = stored_path.rstrip("/")
+    known = store.manifest(spark, stored_path)["states"] if store.committed_versions(spark, stored_path) else {}
     stale = {}
     for name, inputs in SOURCE_INPUTS.items():
         state = store.fingerprint(spark, [table_path(tables_dir, i) for i in (*inputs, "country_groups")])
-        state += f"-{build.code_fingerprint()}-{mode.default_country}-{mode.unit_scope}-{mode.keep_country}"
-        versions = store.committed_versions(spark, f"{stored_path}/{name}")
-        if not versions or not versions[-1].endswith(state):
+        state += f"-{__version__}-{mode.default_country}-{mode.unit_scope}-{mode.keep_country}"
+        if known.get(name) != state:
             stale[name] = state
-    if not stale:
-        return []
-    check_classifiers(t.country_groups)
-    planned, failures = {}, {}
-    plans = build.source_plans(t, mode)
-    for name in stale:
-        try:
-            planned[name] = schema.as_clean(plans[name]())
-        except Exception as exc:  # every failure is reported together below
-            failures[name] = f"{type(exc).__name__}: {exc}".splitlines()[0]
-    if failures:
-        raise build.SourceFailures(failures)
-    for name, rows in planned.items():
-        table = attach_classifiers(rows, t.country_groups, keep_country=mode.keep_country, checked=True)
-        store.write_table(table, f"{stored_path}/{name}", tag=stale[name])
+    if stale:
+        version, _ = build.stage_sources(Tables(spark, tables_dir), stored_path, mode, tuple(stale))
+        parts = [f"source={stamp}" for name in stale for stamp in build.SOURCE_STAMPS[name]]
+        store.publish(spark, stored_path, version, replaces=parts, states=stale)
     return list(stale)
 
 
 def read_refreshed_table(spark: SparkSession, stored_path: str) -> DataFrame:
-    """The newest version of every source, as one table."""
-    folders = [f"{stored_path}/{name}" for name in SOURCE_INPUTS]
-    versions = [store.committed_versions(spark, f) for f in folders]
-    missing = [f for f, v in zip(folders, versions) if not v]
-    if missing:
-        raise FileNotFoundError(f"no committed version under {', '.join(missing)}")
-    return spark.read.parquet(*[f"{f}/{v[-1]}" for f, v in zip(folders, versions)])
+    """The table as last published."""
+    return store.read_table_version(spark, stored_path.rstrip("/"))

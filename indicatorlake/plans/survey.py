@@ -18,7 +18,7 @@ from indicatorlake import presets, schema
 from indicatorlake.functions.text import null_reader_tokens
 from indicatorlake.operators.joins import broadcast_if_small, resolve_country, resolve_country_fallback
 from indicatorlake.plans.clean import clean_observations
-from indicatorlake.sources.sheets import cell, require_sheets, row_maps
+from indicatorlake.sources.sheets import cell, require_sheets, sheet_rows
 
 SHEET = ["workbook", "sheet"]
 
@@ -33,9 +33,9 @@ def survey_manifest(bounds: DataFrame, prefix: str = presets.SURVEY_PREFIX) -> D
 def _header_cells(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """Cells of the label row and the year row of each manifest sheet."""
     return (
-        cells.join(manifest, SHEET)
+        sheet_rows(cells).join(manifest, SHEET)
         .where(F.col("row_num").between(F.col("header_row"), F.col("header_row") + 1))
-        .select(*SHEET, "row_num", "col_num", "cell_text", "header_row")
+        .select(*SHEET, "row_num", "header_row", F.explode("cells").alias("col_num", "cell_text"))
     )
 
 
@@ -92,25 +92,20 @@ def blocks_with_years(cols: DataFrame) -> DataFrame:
     )
 
 
-def sheet_range(cells: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Headerless data rows of each manifest sheet, blank rows included (see :func:`data_rows`)."""
-    return data_rows(cells, manifest)
-
-
 def unpivot_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row per data row and block column: country name, year text, value text, block label.
+    """One row per data row and block column: country, year text, value text, block label.
 
     ``blocks`` holds one row per block with its years in column order (see
     :func:`header_blocks`); each block's columns are generated after the join.
     """
     return (
         rows.join(blocks, SHEET)
-        .select("workbook", "sheet", "cells", "min_col", "label",
+        .select("workbook", "sheet", "country", "cells", "min_col", "label",
                 F.posexplode("years").alias("offset", "year"))
         .select(
             "workbook",
             "sheet",
-            cell(1).alias("country_name"),
+            "country",
             F.col("year"),
             null_reader_tokens(F.try_element_at(F.col("cells"), F.col("min_col") + F.col("offset"))).alias("value"),
             F.col("label"),
@@ -118,48 +113,52 @@ def unpivot_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(cells: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every data row of each sheet, blank rows included, with its cell map.
+def data_rows(cells: DataFrame, manifest: DataFrame, blank_rows: bool = True) -> DataFrame:
+    """Every data row of each sheet with its cell map, blank rows included unless told otherwise.
 
     Rows ``h+2`` up to the last row at or above ``e`` that holds a cell.
     Output: ``workbook, sheet, row_num, cells`` (``cells`` null for a blank row).
     """
-    body = (
-        cells.join(manifest, SHEET)
+    rows = (
+        sheet_rows(cells).join(manifest, SHEET)
         .where(F.col("row_num").between(F.col("header_row") + 2, F.col("end_row")))
-        .select(*SHEET, "row_num", "col_num", "cell_text")
+        .select(*SHEET, "row_num", "cells")
     )
-    maps = row_maps(body, tuple(SHEET))
-    last = maps.groupBy(*SHEET).agg(F.max("row_num").alias("last_row"))
+    if not blank_rows:
+        return rows
+    last = rows.groupBy(*SHEET).agg(F.max("row_num").alias("last_row"))
     grid = (
         manifest.join(last, SHEET)
         .select(*SHEET, F.explode(F.sequence(F.col("header_row") + 2, F.col("last_row"))).alias("row_num"))
     )
-    return grid.join(maps, [*SHEET, "row_num"], "left")
+    return grid.join(rows, [*SHEET, "row_num"], "left")
 
 
 def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame, aliases: DataFrame,
-                         prefix: str = presets.SURVEY_PREFIX, check: bool = True) -> DataFrame:
+                         prefix: str = presets.SURVEY_PREFIX, check: bool = True,
+                         blank_rows: bool = True) -> DataFrame:
     """Long rows (all text) of every survey sheet: one per data row and block column.
 
     Country names in column 1 are resolved through the alias table, then
     through a short table of exact fallback names. Values that are blank or
-    a reader null token are null; nothing is deduplicated.
+    a reader null token are null; nothing is deduplicated. Where only values
+    count, ``blank_rows=False`` leaves out the rows that have none.
     """
     manifest = broadcast_if_small(survey_manifest(bounds, prefix), bound=bounds)
-    cells = cells.where(F.col("workbook").startswith(prefix))
+    cells = sheet_rows(cells.where(F.col("workbook").startswith(prefix)))
     if check:
         require_sheets(cells, manifest, "survey ingestion")
     # One row per block, so at most one per merged range: broadcast on the merge table's
     # proven row count, and data rows are never shuffled by sheet.
     blocks = blocks_with_years(block_columns(cells, merges.where(F.col("workbook").startswith(prefix)), manifest))
-    long = unpivot_blocks(sheet_range(cells, manifest), broadcast_if_small(blocks, bound=merges))
+    named = data_rows(cells, manifest, blank_rows).withColumn("country_name", cell(1))
     # Every column-1 text of the survey sheets: a cheap superset of the country names.
-    names = cells.where(F.col("col_num") == 1).select("cell_text")
-    resolved = resolve_country(long, "country_name", aliases, out_col="__code", names=names)
+    resolved = resolve_country(named, "country_name", aliases, out_col="__code", names=cells.select(cell(1)))
+    rows = resolved.withColumn("country", resolve_country_fallback("__code", "country_name"))
+    long = unpivot_blocks(rows, broadcast_if_small(blocks, bound=merges))
     return schema.as_long(
-        resolved.select(
-            resolve_country_fallback("__code", "country_name").alias("country"),
+        long.select(
+            "country",
             "year",
             "value",
             F.col("label").alias("indicator_code"),
@@ -174,7 +173,7 @@ def ingest_survey_blocks(cells: DataFrame, merges: DataFrame, bounds: DataFrame,
 def survey_observations(cells: DataFrame, merges: DataFrame, bounds: DataFrame, aliases: DataFrame,
                         check: bool = True) -> DataFrame:
     """Cleaned survey rows."""
-    return clean_observations(ingest_survey_blocks(cells, merges, bounds, aliases, check=check))
+    return clean_observations(ingest_survey_blocks(cells, merges, bounds, aliases, check=check, blank_rows=False))
 
 
 def survey_sheet_report(cells: DataFrame, merges: DataFrame, bounds: DataFrame,

@@ -10,7 +10,7 @@ from indicatorlake.functions.text import code_from_brackets, fill_default_countr
 from indicatorlake.operators.filters import drop_summary_rows
 from indicatorlake.operators.joins import broadcast_if_small, resolve_country
 from indicatorlake.plans.clean import clean_observations
-from indicatorlake.sources.sheets import cell, field, manifest_sheet_table, require_sheets, sheet_table
+from indicatorlake.sources.sheets import cell, field, manifest_sheet_table, require_sheets, sheet_rows, sheet_table
 
 
 def trade_gap_manifest(bounds: DataFrame, prefix: str = presets.TRADE_GAP_PREFIX) -> DataFrame:
@@ -31,26 +31,24 @@ def ingest_trade_gaps(cells: DataFrame, bounds: DataFrame, aliases: DataFrame,
     in cleaning.
     """
     manifest = broadcast_if_small(trade_gap_manifest(bounds, prefix), bound=bounds)
-    cells = cells.where(F.col("workbook").startswith(prefix))
+    cells = sheet_rows(cells.where(F.col("workbook").startswith(prefix)))
     if check:
         require_sheets(cells, manifest, "trade-gap ingestion")
     rows = manifest_sheet_table(cells, manifest)
-    entries = rows.select(
-        "workbook", "sheet", "indicator_code", "indicator_label", "by_col",
-        cell(2).alias("country_name"),
+    named = rows.withColumn("country_name", cell(2))
+    resolved = resolve_country(named, "country_name", aliases, out_col="country", names=cells.select(cell(2)))
+    if default_country is not None:
+        resolved = resolved.withColumn("country", fill_default_country("country", default_country))
+    entries = resolved.select(
+        "workbook", "sheet", "indicator_code", "indicator_label", "by_col", "country",
         F.explode(F.map_filter("cells", lambda k, v: k > 2)).alias("col_num", "text"),
     )
     long = entries.select(
-        "workbook", "sheet", "indicator_code", "indicator_label", "country_name",
+        "workbook", "sheet", "indicator_code", "indicator_label", "country",
         F.try_element_at(F.col("by_col"), F.col("col_num")).alias("year"),
         null_reader_tokens("text").alias("value"),
     )
-    names = cells.where(F.col("col_num") == 2).select("cell_text")
-    resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
-    if default_country is not None:
-        resolved = resolved.withColumn("country", fill_default_country("country", default_country))
-    resolved = drop_summary_rows(resolved)
-    out = resolved.select(
+    out = drop_summary_rows(long).select(
         "country", "year", "value", "indicator_code", "indicator_label",
         F.lit(presets.TRADE_GAP_SOURCE).alias("source"),
         F.col("workbook").alias("database"),
@@ -70,30 +68,22 @@ def ingest_tax_effort(cells: DataFrame, aliases: DataFrame, default_country: str
     ``default_country`` is given.
     """
     first, last = measures
-    book = cells.where(F.col("workbook").startswith(prefix) & (F.col("sheet") == sheet))
-    rows = sheet_table(book, header_row=1)
-    entries = rows.select(
-        "workbook", "by_col",
-        field("country_name").alias("country_name"),
+    book = sheet_rows(cells.where(F.col("workbook").startswith(prefix) & (F.col("sheet") == sheet)))
+    rows = sheet_table(book, header_row=1).withColumn("country_name", field("country_name"))
+    resolved = resolve_country(rows, "country_name", aliases, out_col="country", names=rows.select("country_name"))
+    if default_country is not None:
+        resolved = resolved.withColumn("country", fill_default_country("country", default_country))
+    entries = resolved.select(
+        "country", "by_col",
         field("year").alias("year"),
         F.explode(F.map_filter("cells", lambda k, v: k.between(first, last))).alias("col_num", "text"),
     )
     long = entries.select(
-        "country_name", "year",
+        "country", "year",
         null_reader_tokens("text").alias("value"),
         F.try_element_at(F.col("by_col"), F.col("col_num")).alias("indicator_label"),
     )
-    # Texts of each workbook's country_name column: a cheap superset of the names.
-    name_cols = book.where((F.col("row_num") == 1) & (F.col("cell_text") == "country_name")).select(
-        "workbook", "sheet_index", "col_num"
-    )
-    names = book.where(F.col("row_num") > 1).join(
-        name_cols, ["workbook", "sheet_index", "col_num"], "left_semi"
-    ).select("cell_text")
-    resolved = resolve_country(long, "country_name", aliases, out_col="country", names=names)
-    if default_country is not None:
-        resolved = resolved.withColumn("country", fill_default_country("country", default_country))
-    out = resolved.select(
+    out = long.select(
         "country", "year", "value",
         code_from_brackets("indicator_label", presets.TAX_EFFORT_CODE_PREFIX).alias("indicator_code"),
         "indicator_label",

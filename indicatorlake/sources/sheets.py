@@ -7,10 +7,11 @@ joins and aggregations, so many workbooks are read by one distributed job.
 
 Rows are assembled by grouping a row's cells into a ``map<int, string>`` of
 column to text: one shuffle keyed by (workbook, sheet, row), after which a
-column is a map lookup. Header rows become a per-sheet map in both
-directions (column to text and text to column). Those maps hold one row per
-sheet, so they are broadcast after a size check: rows never shuffle by
-sheet, and one huge sheet never lands in one task.
+column is a map lookup. A build assembles them once (:func:`sheet_rows`) and
+stores them; every adapter takes such rows in place of cells. Header rows are
+rows like others, turned into a lookup in both directions (column to text and
+text to column). There is one per sheet, so they are broadcast after a size
+check: rows never shuffle by sheet, and one huge sheet never lands in one task.
 """
 
 from __future__ import annotations
@@ -23,40 +24,26 @@ from indicatorlake.operators.joins import broadcast_if_small
 SHEET_KEY = ("workbook", "sheet", "sheet_index")
 
 
-def _starts_with(col: str, prefix: str) -> Column:
-    return F.col(col).startswith(prefix)
-
-
-def family_cells(cells: DataFrame, prefix: str) -> DataFrame:
-    """Cells of the workbooks whose name starts with a prefix (pushed to the scan)."""
-    return cells.where(_starts_with("workbook", prefix))
-
-
-def row_maps(cells: DataFrame, keys: tuple[str, ...] = SHEET_KEY) -> DataFrame:
-    """One row per sheet row holding a cell: ``keys..., row_num, cells``.
+def sheet_rows(cells: DataFrame) -> DataFrame:
+    """One row per sheet row holding a cell: ``workbook, sheet, sheet_index, row_num, cells``.
 
     ``cells`` maps column number to text. Exact repeated cells are collapsed;
-    the cell table promises at most one text per position.
+    the cell table promises at most one text per position. Rows that are
+    assembled already are returned as they are.
     """
+    if "cells" in cells.columns:
+        return cells
     entry = F.struct(F.col("col_num").alias("key"), F.col("cell_text").alias("value"))
-    return cells.groupBy(*keys, "row_num").agg(
+    return cells.groupBy(*SHEET_KEY, "row_num").agg(
         F.map_from_entries(F.array_distinct(F.collect_list(entry))).alias("cells")
     )
 
 
-def header_maps(header_cells: DataFrame, keys: tuple[str, ...] = SHEET_KEY) -> DataFrame:
-    """Per sheet, ``by_col`` (column -> header text) and ``by_name`` (text -> first column).
-
-    ``header_cells`` are the cells of each sheet's header row.
-    """
-    firsts = header_cells.groupBy(*keys, "cell_text").agg(F.min("col_num").alias("col_num"))
-    by_name = firsts.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("cell_text", "col_num"))).alias("by_name")
-    )
-    by_col = header_cells.groupBy(*keys).agg(
-        F.map_from_entries(F.array_distinct(F.collect_list(F.struct("col_num", "cell_text")))).alias("by_col")
-    )
-    return by_col.join(by_name, list(keys))
+def header_maps(header_rows: DataFrame, keys: tuple[str, ...] = SHEET_KEY) -> DataFrame:
+    """Per sheet, ``by_col`` (column -> header text) and ``by_name`` (text -> first column)."""
+    names = F.array_distinct(F.map_values("cells"))
+    first = F.transform(names, lambda n: F.array_min(F.map_keys(F.map_filter("cells", lambda _, text: text == n))))
+    return header_rows.select(*keys, F.col("cells").alias("by_col"), F.map_from_arrays(names, first).alias("by_name"))
 
 
 def field(name: str, cells: str = "cells", by_name: str = "by_name") -> Column:
@@ -73,11 +60,11 @@ def cell(col_num: int | Column, cells: str = "cells") -> Column:
 def sheet_table(cells: DataFrame, header_row: int, keys: tuple[str, ...] = SHEET_KEY) -> DataFrame:
     """Rows below a fixed header row, each with its cell map and its sheet's header maps.
 
-    Output: ``keys..., row_num, cells, by_col, by_name``.
+    Output: ``workbook, sheet, sheet_index, row_num, cells, by_col, by_name``.
     """
-    headers = broadcast_if_small(header_maps(cells.where(F.col("row_num") == header_row), keys))
-    body = row_maps(cells.where(F.col("row_num") > header_row), keys)
-    return body.join(headers, list(keys), "left")
+    rows = sheet_rows(cells)
+    headers = broadcast_if_small(header_maps(rows.where(F.col("row_num") == header_row), keys))
+    return rows.where(F.col("row_num") > header_row).join(headers, list(keys), "left")
 
 
 def manifest_sheet_table(cells: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -87,11 +74,10 @@ def manifest_sheet_table(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     which are carried onto every row. Output adds ``row_num, cells, by_col,
     by_name``.
     """
-    spec = cells.join(manifest.select("workbook", "sheet", "header_row"), ["workbook", "sheet"])
+    rows = sheet_rows(cells).join(manifest, ["workbook", "sheet"])
     # One header row per manifest sheet: the manifest's proven count bounds it.
-    headers = broadcast_if_small(header_maps(spec.where(F.col("row_num") == F.col("header_row"))), bound=manifest)
-    body = row_maps(spec.where(F.col("row_num") > F.col("header_row")))
-    return body.join(headers, list(SHEET_KEY), "left").join(manifest, ["workbook", "sheet"])
+    headers = broadcast_if_small(header_maps(rows.where(F.col("row_num") == F.col("header_row"))), bound=manifest)
+    return rows.where(F.col("row_num") > F.col("header_row")).join(headers, list(SHEET_KEY), "left")
 
 
 def missing_sheets(cells: DataFrame, manifest: DataFrame) -> DataFrame:

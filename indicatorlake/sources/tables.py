@@ -26,6 +26,12 @@ class Tables:
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables with some of them taken from the given DataFrames."""
+        other = Tables(self.spark, self.folder)
+        other._frames = {**self._frames, **frames}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -52,21 +52,21 @@ def start_survey_ingestion(spark: SparkSession, cells_dir: str, merges_dir: str,
 
 
 def require_header_rows(cells: DataFrame, manifest: DataFrame) -> None:
-    """Fail, naming workbook and sheet, if a batch holds rows of a sheet but not its header row.
+    """Fail, naming workbook and sheet, if a batch holds rows of a sheet but not its label and year rows.
 
     That happens when a workbook's files land apart; its rows would otherwise
     lose their years and indicators.
     """
     sheets = manifest.where("indicator_code is null").select("workbook", "sheet", "header_row")
-    at_header = F.count_if(F.col("row_num") == F.col("header_row"))
+    at_header = F.when(F.col("row_num").between(F.col("header_row"), F.col("header_row") + 1), F.col("row_num"))
     apart = (
         cells.join(sheets, ["workbook", "sheet"])
-        .groupBy("workbook", "sheet").agg(at_header.alias("headers"))
-        .where("headers = 0").select("workbook", "sheet").collect()
+        .groupBy("workbook", "sheet").agg(F.count_distinct(at_header).alias("headers"))
+        .where("headers < 2").select("workbook", "sheet").collect()
     )
     if apart:
         listed = "; ".join(f"{r['workbook']!r} / {r['sheet']!r}" for r in apart)
-        raise ValueError(f"sheet(s) landed without their header row: {listed}")
+        raise ValueError(f"sheet(s) landed without their header rows: {listed}")
 
 
 def ingested_rows(spark: SparkSession, output_path: str, like: DataFrame | None = None) -> DataFrame:
@@ -78,9 +78,8 @@ def ingested_rows(spark: SparkSession, output_path: str, like: DataFrame | None
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(BATCH_PREFIX):
                 batch_path = f"{output_path.rstrip('/')}/{name}"
-                versions = store.committed_versions(spark, batch_path)
-                if versions:
-                    paths.append(f"{batch_path}/{versions[-1]}")
+                if store.committed_versions(spark, batch_path):
+                    paths += [f for folders in store.current_folders(spark, batch_path).values() for f in folders]
     if not paths:
         if like is None:
             raise FileNotFoundError(f"no committed batch under {output_path}")

@@ -151,7 +151,7 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     assert "2 value text(s)" in str(err.value) and "4 year text(s) such as '20x9'" in str(err.value)
     listed = spark.read.parquet(str(err.value).rpartition(" ")[2]).collect()
     assert {(r["field"], r["token"]) for r in listed} == {("value", "12%"), ("value", "yes"), ("year", "20x9")}
-    assert not os.path.exists(path)
+    assert store.committed_versions(spark, path) == [] and not [n for n in os.listdir(path) if "staged" in n]
     tokens = {r["token"] for r in build.invalid_value_tokens(Tables(spark, str(tmp_path))).collect()}
     assert tokens == {"12%", "yes"}
     report = {r["source"]: r for r in build.source_report(spark, str(tmp_path)).collect()}
@@ -161,6 +161,32 @@ def test_bad_token_fails_build_listing_tokens(spark, sf001, tmp_path):
     assert all(report[s]["status"] == "ok" for s in report if s not in ("survey", "trade_gaps"))
 
 
+def test_faults_of_every_kind_are_named_at_once(spark, sf001, tmp_path):
+    # Made-up faults: a manifest sheet that no workbook has, a bad secrecy score, a repeated classifier key.
+    changed = ("sheet_bounds.parquet", "secrecy_scores.parquet", "country_groups.parquet")
+    for name in os.listdir(sf001):
+        if name not in changed:
+            os.symlink(os.path.join(sf001, name), tmp_path / name)
+    bounds, scores, groups = (spark.read.parquet(os.path.join(sf001, name)) for name in changed)
+    ghost = spark.createDataFrame([("trade gap estimates ghost.xlsx", "Table Z", 5, 9, "Z", "z")], bounds.schema)
+    bounds.unionByName(ghost).write.parquet(str(tmp_path / changed[0]))
+    scores.withColumn("rank20", F.lit("12%")).write.parquet(str(tmp_path / changed[1]))
+    groups.unionByName(groups.where("iso3 = 'KEN'")).write.parquet(str(tmp_path / changed[2]))
+    path = os.path.join(tempfile.mkdtemp(prefix="faulty-"), "t")
+    with pytest.raises(build.SourceFailures) as err:
+        build.build_indicator_table(spark, str(tmp_path), path)
+    assert set(err.value.failures) == {"trade_gaps", "TJN", "country classifiers"}
+    assert "Table Z" in str(err.value) and "'12%'" in str(err.value) and "'KEN'" in str(err.value)
+    assert store.committed_versions(spark, path) == []
+
+
+def test_a_build_reads_the_cells_once(spark, sf001, monkeypatch):
+    plans, stage = [], store.stage_table
+    monkeypatch.setattr(store, "stage_table", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df, *a))
+    build.build_indicator_table(spark, sf001, os.path.join(tempfile.mkdtemp(prefix="once-"), "t"))
+    assert sum(line.count("sheet_cells.parquet") for plan in plans for line in plan.splitlines() if "FileScan" in line) == 1
+
+
 def test_missing_manifest_sheets_fail_both_sources(spark, sf001, tmp_path):
     # Made-up manifest rows naming sheets that no workbook has.
     for name in os.listdir(sf001):

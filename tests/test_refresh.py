@@ -27,9 +27,33 @@ def test_late_seizures_refresh_one_source(spark, sf001, tmp_path):
         read_refreshed_table(spark, stored)
     assert len(refresh_indicator_table(spark, raw, stored)) == 6
     assert refresh_indicator_table(spark, raw, stored) == []
+    before = store.manifest(spark, stored)["parts"]
 
     seizures.where(late).write.mode("append").parquet(table_path(raw, "drug_seizures"))
     assert refresh_indicator_table(spark, raw, stored) == ["seizure_value"]
-    assert len(store.committed_versions(spark, f"{stored}/survey")) == 1
+    after = store.manifest(spark, stored)["parts"]
+    assert {part for part in after if after[part] != before[part]} == {"source=UNODC"}
     whole = build.indicator_table(Tables(spark, sf001))
     assert same_rows(rows_of(read_refreshed_table(spark, stored).select(whole.columns)), rows_of(whole))
+
+
+def test_a_failed_refresh_leaves_the_previous_table(spark, sf001, tmp_path):
+    raw, stored = str(tmp_path / "raw"), str(tmp_path / "stored")
+    os.mkdir(raw)
+    changed = ("governance_scores", "secrecy_scores")
+    for name in build.BUILD_INPUTS:
+        if name not in changed:
+            os.symlink(table_path(sf001, name), table_path(raw, name))
+    tables = Tables(spark, sf001)
+    for name in changed:
+        getattr(tables, name).limit(50).coalesce(1).write.parquet(table_path(raw, name))
+    refresh_indicator_table(spark, raw, stored)
+    old = rows_of(read_refreshed_table(spark, stored))
+    # Made-up deliveries: one good, one with a value that no source knows.
+    tables.governance_scores.limit(80).write.mode("append").parquet(table_path(raw, "governance_scores"))
+    tables.secrecy_scores.limit(1).withColumn("rank20", F.lit("12%")).write.mode("append").parquet(table_path(raw, "secrecy_scores"))
+    with pytest.raises(build.SourceFailures, match="12%"):
+        refresh_indicator_table(spark, raw, stored)
+    assert same_rows(rows_of(read_refreshed_table(spark, stored)), old)
+    plain = spark.read.parquet(stored)
+    assert same_rows(rows_of(plain.select(read_refreshed_table(spark, stored).columns)), old)
