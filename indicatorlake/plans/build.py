@@ -221,9 +221,10 @@ def stage_sources(t: Tables, table_path: str, mode: BuildMode, names: tuple[str,
         faults["country classifiers"] = _first_line(exc)
     rows_at = None
     try:
-        rows_at = store.stage_table(sheet_rows(t.sheet_cells).sortWithinPartitions("workbook", "sheet_index", "row_num"),
-                                    f"{table_path}/_sheet_rows")
-        t = t.replaced(sheet_cells=store.read_staged(t.spark, f"{table_path}/_sheet_rows", rows_at))
+        if "cells" not in t.sheet_cells.columns:  # else assembled and stored already
+            ordered = sheet_rows(t.sheet_cells).sortWithinPartitions("workbook", "sheet_index", "row_num")
+            rows_at = store.stage_table(ordered, f"{table_path}/_sheet_rows")
+            t = t.replaced(sheet_cells=store.read_staged(t.spark, f"{table_path}/_sheet_rows", rows_at))
     except Exception as exc:  # sources that need the workbooks then fail by themselves
         log.warning("sheet rows could not be assembled: %s", _first_line(exc))
     try:

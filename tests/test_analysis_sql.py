@@ -11,7 +11,6 @@ from indicatorlake import jobs
 from indicatorlake.plans import build
 from indicatorlake.plans.explore import ANALYSIS_SQL
 from indicatorlake.session import workspace_dir
-from indicatorlake.sources import store
 from tests.conftest import rows_of, same_rows
 
 
@@ -19,9 +18,8 @@ from tests.conftest import rows_of, same_rows
 def stored(spark, sf001):
     jobs.build_indicator_table(spark, sf001)
     path = build.stored_table_path(spark, sf001, f"{workspace_dir(spark)}/indicator_tables")
-    version = store.committed_versions(spark, path)[-1]
     con = duckdb.connect()
-    files = sorted(glob.glob(f"{path.replace('file:', '')}/{version}/**/*.parquet", recursive=True))
+    files = sorted(glob.glob(f"{path.replace('file:', '')}/version=*/**/*.parquet", recursive=True))
     con.execute(
         f"CREATE VIEW indicator_table AS SELECT * REPLACE (CASE WHEN source = '__HIVE_DEFAULT_PARTITION__' "
         f"THEN NULL ELSE source END AS source) FROM read_parquet({files!r}, hive_partitioning = true)"
