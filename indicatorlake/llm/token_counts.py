@@ -58,6 +58,25 @@ class PrefixCounter:
         return before + self.known[part]
 
 
+    def fitting(self, text: str, limit: int) -> int:
+        """Characters of the longest prefix of whole words with at most ``limit`` tokens.
+
+        A word that exceeds the limit by itself, such as a sentence without
+        spaces, is cut inside.
+        """
+        ends, totals = self.breaks(text)
+        last = int(np.searchsorted(totals, limit, "right")) - 1
+        end, used = (int(ends[last]), int(totals[last])) if last >= 0 else (0, 0)
+        if last == len(totals) - 1 or totals[last + 1] - used <= limit:
+            return end
+        start = end + 1 if last >= 0 else 0
+        found = self.tokenizer.encode(text[start : ends[last + 1]], add_special_tokens=False)
+        inside = max((stop for _, stop in found.offsets[: limit - used]), default=0)
+        while inside and self.at(text, start + inside) > limit:  # a cut can split a character's or a token's letters
+            inside -= 1
+        return start + inside if inside else end
+
+
 def count_prefix_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """Replace the text by ``break_chars`` and ``break_tokens``: the token count of every prefix that ends at a break.
 
@@ -82,19 +101,20 @@ def token_counts(
     """Per document: ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit`` and ``fitting_chars``.
 
     ``fitting_chars`` is the length of the longest prefix of whole words with
-    at most ``limit`` tokens. All come from the text's prefix counts.
+    at most ``limit`` tokens; a word that is too long by itself is cut inside.
+    All come from the text's prefix counts.
 
-    No begin, end or padding tokens are counted. Null counts as empty;
-    repeated rows each get a row; other columns are ignored.
+    No begin, end or padding tokens are counted. Null counts as empty, an empty
+    table gives an empty result, repeated rows each get a row, and other
+    columns are ignored.
     """
 
     def each(counter, texts):
         total, fitting = [], []
         for text in texts:
-            ends, tokens = counter.breaks(text or "")
-            last = int(np.searchsorted(tokens, limit, "right")) - 1
-            total.append(int(tokens[-1]))
-            fitting.append(int(ends[last]) if last >= 0 else 0)
+            tokens = int(counter.breaks(text or "")[1][-1])
+            total.append(tokens)
+            fitting.append(len(text or "") if tokens <= limit else counter.fitting(text, limit))
         return {"n_tokens": pa.array(total, pa.int64()), "fitting_chars": pa.array(fitting, pa.int64())}
 
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("bigint")

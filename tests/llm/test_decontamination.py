@@ -8,7 +8,7 @@ from .conftest import prose
 
 
 def words_of(text):
-    return re.findall(r"\w+", (text or "").lower())
+    return re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W\u3040-\u30ff\u4e00-\u9fff]+", (text or "").lower())
 
 
 def plain_overlaps(docs, items):
@@ -23,7 +23,7 @@ def plain_overlaps(docs, items):
                 same = [0 <= s + j < len(words) and words[s + j] == w for j, w in enumerate(own)]
                 if sum(same) >= 0.8 * len(own) or any(sum(same[j : j + 15]) >= 12 for j in range(len(own) - 14)):
                     best = max(best, sum(same))
-            if len(own) >= 5 and best:
+            if best and (len(own) >= 3 or own == words):
                 found[i, k] = (best, len(own))
     return found
 
@@ -68,6 +68,24 @@ def test_short_items_with_replaced_words_equal_brute_force(spark):
     assert found == plain_overlaps(docs, items) and len(found) == len(docs)
 
 
+def test_items_of_few_words_and_without_spaces(spark):
+    items = [(1, "What is the capital?"), (2, "法国的首都是哪座城市"), (3, "Yes"), (4, "forty two"), (5, "in the end"), (6, "東京タワーの高さは何メートルですか、教えてください")]
+    docs = [(1, "He asked: what is the capital, and left."), (2, "问题:法国的首都是哪座城市?巴黎。"), (3, "yes!"), (4, "Yes, forty two of them"), (5, "Forty-two"),
+            (6, "what was the capital"), (7, "法国的首都在哪里"), (8, "In the end."), (9, "えっと、東京タワーの高さは約何メートルですか教えてください")]
+    d, b = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["item_words"]) for r in find_overlaps(d, b).collect()}
+    assert found == plain_overlaps(docs, items)
+    assert {(1, 1), (2, 2), (3, 3), (5, 4), (8, 5)} <= set(found) and not {4, 6, 7} & {i for i, _ in found}
+
+
+def test_repeated_words(spark):
+    items = [(1, "la " * 40), (2, "la " * 20 + "li " * 20)]
+    docs = [(1, "la " * 500), (2, "la " * 31), (3, "la " * 200 + "li " * 9 + "lo " * 9)]
+    d, b = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["item_words"]) for r in find_overlaps(d, b).collect()}
+    assert found == plain_overlaps(docs, items)
+
+
 def test_excerpts_of_long_items_are_found(spark):
     rng = random.Random(12)
     words = [f"{w}{i}" for i, w in enumerate(prose(rng, 59).split())]

@@ -51,3 +51,14 @@ def test_stored_prefixes_answer_budgets_in_sql(docs, texts, library):
     row = stored.selectExpr("size(filter(break_tokens, t -> t <= 12)) as n", "break_chars").first()
     text = dict(texts)[3]
     assert size(library, text[: row["break_chars"][row["n"] - 1]]) <= 12 < size(library, text[: row["break_chars"][row["n"]]])
+
+
+@pytest.mark.parametrize("text", ["法国的首都是哪座城市" * 40, "two words " + "法国的首都是哪座城市" * 40, "x" * 3_000 + " end", "é🎈" * 200, "a b c"])
+def test_words_over_the_limit_are_cut_inside(library, text):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        counter = PrefixCounter(f.read())
+    for limit in (1, 3, 50):
+        cut = counter.fitting(text, limit)
+        assert size(library, text[:cut]) <= limit
+        assert cut == len(text) or size(library, text[: cut + 12]) > limit
+        assert cut or size(library, text[:1]) > limit
