@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicatorlake.llm.tables import keep
+
 #: Word positions that a seed reads (1) or ignores (0). Together the two find every 15-word passage with any
 #: three words replaced, and longer passages with a fifth of their words replaced.
 MASKS = ("11111", "110111")
@@ -158,4 +160,5 @@ def _overlaps_of(own: DataFrame, items: DataFrame, masks: tuple[str, ...], min_o
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without those that hold a benchmark item or an excerpt of one; rows without an id stay."""
     found = find_overlaps(docs, benchmark, id_col, **options).select(F.col(id_col).alias("found_id")).distinct()
+    found = keep(found, "contaminated-ids")  # Spark then knows how few they are and needn't move the documents
     return docs.join(found, docs[id_col] == found["found_id"], "left_anti")

@@ -198,9 +198,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     can't be told apart and stay.
     """
     groups = simhash_components(docs.where(F.col(id_col).isNotNull()), id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("kept_id"))
-    kept = keep(kept.agg(F.count("*").alias("rows")), "kept-documents")
-    single, repeated = kept.where("rows = 1"), kept.where("rows > 1")
-    once = docs.join(single, docs[id_col] == single["kept_id"], "left_semi")
-    several = docs.join(repeated, docs[id_col] == repeated["kept_id"], "left_semi").dropDuplicates([id_col])
-    return once.unionByName(several).unionByName(docs.where(F.col(id_col).isNull()))
+    by_id = groups.groupBy(F.col(id_col).alias("found_id")).agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    # stored, so that Spark knows how few these ids are and needn't move the documents to meet them
+    apart = keep(by_id.where("rows > 1 or found_id <> first"), "ids-in-groups")
+    once = docs.join(apart, docs[id_col] == apart["found_id"], "left_anti")
+    repeated = apart.where("found_id = first")
+    several = docs.join(repeated, docs[id_col] == repeated["found_id"], "left_semi").dropDuplicates([id_col])
+    return once.unionByName(several)
