@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicatorlake import presets
 from indicatorlake.operators import joins
-from indicatorlake.plans import build, correlations, explore, publisher, secrecy, seizures, survey, workbook_sources
+from indicatorlake.plans import build, correlations, explore, publisher, secrecy, seizures, series, survey, workbook_sources
 from indicatorlake.plans.clean import clean_observations as _clean
 from indicatorlake.session import workspace_dir
 from indicatorlake.sources import store
@@ -298,6 +298,37 @@ def illicit_flows_to_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.illicit_flows_to_gdp(_table(spark, tables_dir))
 
 
+def fill_indicator_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One value per country, indicator and year, with gaps of up to five years interpolated and marked."""
+    return series.fill_gaps(_table(spark, tables_dir))
+
+
+def find_value_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that leap away from both neighbouring years by a factor of five or more."""
+    return series.value_spikes(_table(spark, tables_dir))
+
+
+def country_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of each country's latest values among its region and its income group."""
+    return series.country_scorecard(_table(spark, tables_dir))
+
+
+def tax_effort_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax revenue against what countries of similar GDP and corruption control collect that year."""
+    return series.tax_effort_estimates(_table(spark, tables_dir))
+
+
+def crosscheck_shared_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures for the same measure from different datasets, pair by pair."""
+    return series.shared_measures(_table(spark, tables_dir))
+
+
+def seizure_value_nearest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of every weighed seizure at the nearest known price of its drug."""
+    t = Tables(spark, tables_dir)
+    return seizures.value_at_nearest_price(t.drug_prices, t.drug_seizures, t.country_aliases)
+
+
 def indicator_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of every pair of indicators over the countries and years that both cover."""
     return correlations.indicator_correlations(_table(spark, tables_dir))

@@ -126,6 +126,56 @@ def ingest_seizure_value(prices: DataFrame, seizures: DataFrame, aliases: DataFr
     )
 
 
+#: Where a price may come from, nearest first: level and the column that both tables share there.
+PRICE_LEVELS = (("country", "iso3"), ("sub_region", "sub_region"), ("region", "region"), ("world", None))
+
+
+def value_at_nearest_price(prices: DataFrame, seizures: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Value per country, year and price level, each weighed seizure at the nearest known price of its drug.
+
+    The nearest level that has prices of the drug counts (country, sub-region,
+    region, world), and in it the year closest to the seizure's, or both if
+    equally close; the median of their prices applies. Drugs without any price have level
+    ``none`` and no value. A case that was submitted several times counts once.
+
+    Seizures are summed by place, drug and year before they meet a price, and
+    medians are worked out once for each such key.
+    """
+    unit = scale_unit_price("typical_usd", "unit", {presets.GRAM_UNIT: presets.GRAMS_PER_KILOGRAM, presets.KILOGRAM_UNIT: 1.0})
+    usable = prices.withColumn("price", unit).where(F.col("price").isNotNull() & F.col("year").isNotNull())
+    priced = resolve_country(usable, "country_territory", aliases, out_col="iso3")
+    cases = seizures.dropDuplicates(["case_id"]).where("kilograms is not null and reference_year is not null")
+    place = ["country", "region", "sub_region", "drug_name", "reference_year"]
+    sums = cases.groupBy(*place).agg(F.count(F.lit(1)).alias("seizures"), F.sum("kilograms").alias("kilograms"))
+    sums = resolve_country(sums, "country", aliases, out_col="iso3")
+
+    wanted = [c for _, c in PRICE_LEVELS if c] + ["drug_name", "reference_year"]
+    open_keys = sums.select(*wanted).distinct()
+    found = None
+    for number, (level, column) in enumerate(PRICE_LEVELS):
+        at = F.col(column) if column else F.lit("everywhere")
+        known = priced.where(at.isNotNull()).select(F.col("drug").alias("of_drug"), at.alias("of_place"), F.col("year").alias("of_year"), "price")
+        keys = open_keys.select(at.alias("place"), "drug_name", "reference_year").where("place is not null").distinct()
+        years = known.groupBy("of_drug", "of_place").agg(F.collect_set("of_year").alias("years"))  # calendar years only
+        here = (F.col("drug_name") == F.col("of_drug")) & (F.col("place") == F.col("of_place"))
+        away = F.transform("years", lambda y: F.abs(y - F.col("reference_year")))
+        nearest = F.filter("years", lambda y: F.abs(y - F.col("reference_year")) == F.array_min(away))
+        chosen = keys.join(years, here).select("place", "drug_name", "reference_year", F.explode(nearest).alias("price_year"))
+        medians = chosen.join(known, here & (F.col("price_year") == F.col("of_year"))).groupBy("place", "drug_name", "reference_year").agg(F.median("price").alias("price"))
+        level_prices = medians.select(F.lit(number).alias("number"), F.lit(level).alias("level"), "place", "drug_name", "reference_year", "price")
+        found = level_prices if found is None else found.unionByName(level_prices)
+
+    places = F.array(*[F.struct(F.lit(n).alias("number"), (F.col(c) if c else F.lit("everywhere")).alias("place")) for n, (_, c) in enumerate(PRICE_LEVELS)])
+    offers = open_keys.select("*", F.inline(places)).join(found, ["number", "place", "drug_name", "reference_year"])
+    best = offers.groupBy(*[F.col(c).alias(f"of_{c}") for c in wanted]).agg(F.min(F.struct("number", "level", "price")).alias("best"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in wanted]
+    return (
+        sums.join(best, same, "left")
+        .groupBy(F.col("iso3").alias("country"), F.col("reference_year").alias("year"), F.coalesce("best.level", F.lit("none")).alias("price_level"))
+        .agg(F.sum("seizures").alias("seizures"), F.sum("kilograms").alias("kilograms"), F.sum(F.col("kilograms") * F.col("best.price")).alias("value"))
+    )
+
+
 def unmatched_seizures(prices: DataFrame, seizures: DataFrame) -> DataFrame:
     """Seizures no usable price matches, per country text and year, with their kilograms."""
     keys = price_totals(prices).select(*KEY)
