@@ -15,6 +15,12 @@ from indicatorlake.llm.linear import fit_logistic, folds, predict
 
 #: Usual notices and opening grants of each licence family.
 TEMPLATES = {
+    "agpl": [
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more details.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Licensed under the Apache License, Version 2.0.",
@@ -33,16 +39,44 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
     ],
+    "cc-by-nc-nd": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "cc-by-nc-sa": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is dedicated to the public domain under the CC0 1.0 Universal Public Domain Dedication.",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which is available at",
+        "Licensed under the Eclipse Public License, version 2.0.",
+    ],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version 1.3 or any later version published by the Free Software Foundation.",
+        "This text is licensed under the GNU Free Documentation License.",
+    ],
     "gpl": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+    ],
     "lgpl": [
         "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.",
         "You should have received a copy of the GNU Lesser General Public License along with this library.",
@@ -54,12 +88,19 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "This project is MIT licensed.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
 }
+#: Words and word pairs that turn one licence into another. A passage must hold those of the template that confirms it,
+#: and none that its family's templates lack.
+TELLING = frozenset({
+    "affero", "lesser", "noncommercial", "noderivatives", "noderivs", "sharealike",
+    ("non", "commercial"), ("no", "derivatives"), ("share", "alike"), ("by", "nc"), ("by", "nd"), ("by", "sa"), ("nc", "nd"), ("nc", "sa"),
+})
 #: What may follow a family's name in a short identifier: versions, clause counts and the like.
 IDENTIFIER_REST = re.compile(r"(?:-?v?[0-9][0-9.]*|-clause|-only|-or-later|\+)*")
 #: A tag such as ``SPDX-License-Identifier: MIT OR Apache-2.0`` or ``"license": "MIT"``.
@@ -109,11 +150,13 @@ class LicenseModel:
     thresholds: np.ndarray
     held: np.ndarray  # templates by places: 1 for each word pair of a template
     owner: np.ndarray  # family number of each template
+    telling: list[set]  # what each template holds of ``TELLING``
 
-    def classify(self, grams: set) -> tuple[str, float, float, int] | None:
+    def classify(self, grams: set, around: set = frozenset()) -> tuple[str, float, float, int] | None:
         """Family, probability, template overlap and matched word pairs of a passage; None if nothing speaks for a licence.
 
-        ``family`` is ``unknown`` if only the model or only a template is sure.
+        ``family`` is ``unknown`` if only the model or only a template is sure,
+        or if the passage or the text that it goes on in (``around``) tells of another licence.
         """
         at = [self.places[g] for g in grams]
         scores = 1 / (1 + np.exp(-(self.weights[:, at].sum(axis=1) + self.weights[:, -1])))
@@ -121,7 +164,9 @@ class LicenseModel:
         shares = matched / self.held.sum(axis=1)
         best = int(scores.argmax())
         likely, confirmed = scores[best] >= self.thresholds[best], shares >= CONFIRMED
-        own = confirmed & (self.owner == best)
+        told = TELLING & (grams | around)
+        allowed = set().union(*(t for t, owner in zip(self.telling, self.owner) if owner == best))
+        own = confirmed & (self.owner == best) & np.array([t <= told <= allowed for t in self.telling])
         if not likely and not confirmed.any():
             return None
         sure = likely and own.any()
@@ -150,7 +195,10 @@ class LicenseModel:
                     run = []
                 if linked and run:
                     run[-1][3] = True
-                run.append([number, len(piece), pairs | (self.places.keys() & piece), bool(pairs) or linked, link if linked else None])
+                grams = pairs | (self.places.keys() & piece)
+                # what the words at either end tell also counts for the piece before and the one after
+                ends = [grams & TELLING if linked else TELLING & {*piece[:3]}, TELLING & {*piece[-3:]}]
+                run.append([number, len(piece), grams, bool(pairs) or linked, link if linked else None, *ends])
                 last = piece[-1]
         return sorted(made + self._best_of(run))
 
@@ -166,7 +214,9 @@ class LicenseModel:
                 grams |= run[j][2]
                 if j > i and run[j][4]:
                     grams.add(run[j][4])
-                if any(isinstance(g, tuple) for g in grams) and (made := self.classify(grams)):
+                around = run[i - 1][6] if i else set()
+                around = around | run[j + 1][5] if j + 1 < len(run) else around
+                if any(isinstance(g, tuple) for g in grams) and (made := self.classify(grams, around)):
                     family, score, overlap, pairs = made
                     found.append((family == "unknown", -pairs, j - i, i, (run[i][0], family, score, overlap)))
         taken, chosen = set(), []
@@ -185,7 +235,7 @@ def damaged(template: str, filler: list[str], rng: random.Random) -> str:
     return " ".join([*around[:cut], *words, *around[cut:]])
 
 
-def fit_license_model(ordinary: list[str]) -> LicenseModel:
+def fit_license_model(ordinary: list[str], templates: dict[str, list[str]] = TEMPLATES) -> LicenseModel:
     """Fit on damaged templates against each other and ``ordinary`` paragraphs.
 
     Each family's threshold is calibrated on out-of-fold predictions: as high
@@ -193,18 +243,18 @@ def fit_license_model(ordinary: list[str]) -> LicenseModel:
     """
     rng = random.Random(0)
     filler = [w for p in ordinary[:500] for w in p.split()[:20]]
-    pairs = [(f, frozenset(g for g in grams_of(t) if isinstance(g, tuple))) for f, ts in TEMPLATES.items() for t in ts]
-    places = {g: i for i, g in enumerate(sorted({g for ts in TEMPLATES.values() for t in ts for g in grams_of(t)}, key=str))}
+    pairs = [(f, frozenset(g for g in grams_of(t) if isinstance(g, tuple))) for f, ts in templates.items() for t in ts]
+    places = {g: i for i, g in enumerate(sorted({g for ts in templates.values() for t in ts for g in grams_of(t)} | TELLING, key=str))}
     known = [p for _, p in pairs]
     plain = [g for g in map(grams_of, ordinary) if all(len(p & g) < CONFIRMED * len(p) / 2 for p in known)]
-    rows = [(f, grams_of(damaged(t, filler, rng))) for f, ts in TEMPLATES.items() for t in ts for _ in range(COPIES)]
+    rows = [(f, grams_of(damaged(t, filler, rng))) for f, ts in templates.items() for t in ts for _ in range(COPIES)]
     rows += [("unknown", g) for g in plain]
     x = np.zeros((len(rows), len(places)), np.float32)
     for i, (_, grams) in enumerate(rows):
         x[i, [places[g] for g in grams & places.keys()]] = 1
     family, fold = np.array([f for f, _ in rows]), folds(len(rows), 3)
     weights, thresholds = [], []
-    for name in TEMPLATES:
+    for name in templates:
         y = (family == name).astype(float)
         held_out = np.zeros(len(rows))
         for f in range(3):
@@ -214,8 +264,9 @@ def fit_license_model(ordinary: list[str]) -> LicenseModel:
     held = np.zeros((len(pairs), len(places)), np.float32)
     for i, (_, own) in enumerate(pairs):
         held[i, [places[g] for g in own]] = 1
-    names = list(TEMPLATES)
-    return LicenseModel(places, names, np.array(weights), np.array(thresholds), held, np.array([names.index(f) for f, _ in pairs]))
+    names = list(templates)
+    telling = [TELLING & grams_of(t) for ts in templates.values() for t in ts]
+    return LicenseModel(places, names, np.array(weights), np.array(thresholds), held, np.array([names.index(f) for f, _ in pairs]), telling)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

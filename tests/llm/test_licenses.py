@@ -1,7 +1,9 @@
 import random
 import textwrap
 
-from indicatorlake.llm.licenses import TEMPLATES, find_licenses
+import pytest
+
+from indicatorlake.llm.licenses import TEMPLATES, find_licenses, fit_license_model
 
 from .conftest import prose
 
@@ -59,3 +61,23 @@ def test_wrapped_notices_and_short_identifiers_are_found(spark):
     found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == want
     assert len(found) == len(want)
+
+
+@pytest.mark.parametrize("family", ["agpl", "lgpl", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd", "cc-by-nc", "cc-by-sa", "isc", "gfdl", "epl", "cc0"])
+def test_families_left_out_of_training_never_become_a_neighbour(family):
+    ordinary = [prose(random.Random(i), 20) for i in range(300)]
+    model = fit_license_model(ordinary, {f: t for f, t in TEMPLATES.items() if f != family})
+    for notice in TEMPLATES[family]:
+        if family == "lgpl" and "lesser" not in notice.lower():
+            continue
+        for width in (60, 75, 1_000):
+            named = {f for _, f, *_ in model.statements(textwrap.fill(notice, width))}
+            # what it shares word for word with another family, such as a warranty, is all that may be found
+            assert named <= {"unknown"}, (notice, width, named)
+
+
+def test_each_family_is_told_from_its_neighbours():
+    model = fit_license_model([prose(random.Random(i), 20) for i in range(300)])
+    for family, notices in TEMPLATES.items():
+        for notice in notices:
+            assert [f for _, f, *_ in model.statements(textwrap.fill(notice, 72))] == [family], notice
