@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from indicatorlake.plans import survey
 from indicatorlake.sources import store
+from indicatorlake.sources.sheets import sheet_rows
 
 BATCH_PREFIX = "batch="
 
@@ -30,13 +31,20 @@ def start_survey_ingestion(spark: SparkSession, cells_dir: str, merges_dir: str,
                            available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream; each batch's clean rows land under ``output_path/batch=<id>``."""
 
-    def publish(cells: DataFrame, batch_id: int) -> None:
-        books = cells.select("workbook").distinct()
-        merges = spark.read.schema(merge_schema).parquet(merges_dir).join(books, "workbook", "left_semi")
-        manifest = bounds.join(books, "workbook", "left_semi")
-        require_header_rows(cells, manifest)
-        rows = survey.survey_observations(cells, merges, manifest, aliases)
-        store.write_table(rows, f"{output_path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}")
+    def publish(landed: DataFrame, batch_id: int) -> None:
+        # A batch cannot prune what it reads, so the landed cells are read once, into sheet rows that all steps share.
+        assembled = f"{output_path.rstrip('/')}/_sheet_rows"
+        version = store.stage_table(sheet_rows(landed), assembled)
+        try:
+            cells = store.read_staged(spark, assembled, version)
+            books = cells.select("workbook").distinct()
+            merges = spark.read.schema(merge_schema).parquet(merges_dir).join(books, "workbook", "left_semi")
+            manifest = bounds.join(books, "workbook", "left_semi")
+            require_header_rows(cells, manifest)
+            rows = survey.survey_observations(cells, merges, manifest, aliases)
+            store.write_table(rows, f"{output_path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}")
+        finally:
+            store.drop_staged(spark, assembled, version)
 
     reader = spark.readStream.schema(cell_schema)
     if max_files_per_trigger:
