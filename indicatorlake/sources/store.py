@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 VISIBLE, STAGED, SUPERSEDED = "version=", "_staged-", "_superseded-"
 MANIFESTS = "_manifests"
+#: Partitions that a task writes side by side. Only a task with rows of more partitions sorts them first.
+OPEN_FILES = 8
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -68,17 +70,26 @@ def manifest(spark: SparkSession, table_path: str, version: str | None = None) -
 
 
 def stage_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` where no reader sees it yet; returns the version to publish."""
+    """Write ``df`` where no reader sees it yet; returns the version to publish.
+
+    Rows go straight to the files of their partitions. Spark would otherwise
+    sort all rows of a task by partition, in memory that grows with the task.
+    """
     now = time.time_ns() // 1_000_000
     version = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1000)) + f"{now % 1000:03d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    conf, option = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(option)
+    conf.set(option, str(max(OPEN_FILES, int(before))))
     try:
         writer.parquet(f"{table_path}/{STAGED}{version}")
     except BaseException:
         drop_staged(df.sparkSession, table_path, version)
         raise
+    finally:
+        conf.set(option, before)
     return version
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from indicatorlake.sources import store
 
@@ -56,3 +57,12 @@ def test_a_run_stopped_after_its_commit_is_finished_later(spark, tmp_path, monke
     store.arrange_folders(spark, path)
     assert rows(spark.read.parquet(path)) == [("a", 2)]
     assert not [n for n in os.listdir(path) if n.startswith("_staged")]
+
+
+def test_partitions_are_written_without_sorting_a_task(spark, tmp_path, monkeypatch):
+    option, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a: seen.append(int(spark.conf.get(option))) or write(self, *a))
+    before = spark.conf.get(option)
+    store.write_table(spark.range(40).selectExpr("id", "id % 4 AS part"), str(tmp_path / "t"), ["part"])
+    assert seen[0] >= 4 and spark.conf.get(option) == before
+    assert store.read_table_version(spark, str(tmp_path / "t")).where("part = id % 4").count() == 40
