@@ -2,60 +2,29 @@
 
 from __future__ import annotations
 
-import unicodedata
-from functools import cache
-
 import numpy as np
 
-#: Characters fall into 64 classes, so an n-gram packs into 6 * n bits and every table is bounded.
-BITS = 6
+#: Characters are read as UTF-16 units, so four of any script fill one 64-bit number. Those beyond 65,535 take two units.
+BITS = 16
 ORDER = 4
-CLASSES = 1 << BITS
-
-
-@cache
-def class_table() -> np.ndarray:
-    """Class of each code point below 65,536.
-
-    0-25 are a-z; 26-49 other letters and marks, spread by code point; 50-51
-    upper case; 52 digits; 53 space; 54 other white space; 55 full stop; 56
-    comma; 57-63 other symbols, spread by code point.
-    """
-
-    def of(code: int) -> int:
-        char = chr(code)
-        kind = unicodedata.category(char)
-        if "a" <= char <= "z":
-            return code - ord("a")
-        if kind in ("Lu", "Lt"):
-            return 50 + code % 2
-        if kind[0] in "LM":
-            return 26 + code % 24
-        if kind[0] == "N":
-            return 52
-        return {" ": 53, ".": 55, ",": 56}.get(char, 54 if char.isspace() else 57 + code % 7)
-
-    return np.fromiter(map(of, range(65_536)), np.int32, 65_536)
 
 
 def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed 4-grams of all texts, one ending at each character: ``(grams, starts, inside)``.
+    """Packed 4-grams of all texts, one ending at each unit: ``(grams, starts, inside)``.
 
     Every text is led by three line breaks, so its first characters are
     predicted too. ``starts`` holds each text's first gram; grams that end in
     the next text's lead are not ``inside``.
     """
-    lead = "\n" * (ORDER - 1)
-    codes = np.frombuffer("".join([x for t in texts for x in (lead, t)]).encode("utf-32-le", "surrogatepass"), "<u4")
-    if codes.max(initial=0) > 0xFFFF:
-        codes = np.where(codes > 0xFFFF, 0x2200 + codes % 7, codes)
-    classes = class_table()[codes]
-    n = max(0, len(classes) - ORDER + 1)
-    grams = np.zeros(n, np.int32)
+    lead = ("\n" * (ORDER - 1)).encode("utf-16-le")
+    coded = [t.encode("utf-16-le", "surrogatepass") for t in texts]
+    units = np.frombuffer(b"".join([x for t in coded for x in (lead, t)]), "<u2").astype(np.uint64)
+    n = max(0, len(units) - ORDER + 1)
+    grams = np.zeros(n, np.uint64)
     for k in range(ORDER):
-        grams <<= BITS
-        grams |= classes[k : k + n]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        grams <<= np.uint64(BITS)
+        grams |= units[k : k + n]
+    lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 2
     starts = np.concatenate([[0], np.cumsum(lengths + ORDER - 1)[:-1]])
     inside = np.ones(n, bool)
     inside[(starts[1:, None] - np.arange(1, ORDER)).ravel()] = False
@@ -65,64 +34,71 @@ def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Packed 4-grams of all texts with their counts."""
     grams, _, inside = packed_grams(texts)
-    counts = np.bincount(grams[inside], minlength=1)
-    seen = np.flatnonzero(counts)
-    return seen, counts[seen]
+    return np.unique(grams[inside], return_counts=True)
+
+
+def _last(grams: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` units of each gram."""
+    return grams & np.uint64((1 << BITS * n) - 1)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted number in sorted keys, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
-def _discounted(counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Share kept by each n-gram, and the share that each context hands to the lower order."""
+def _discounts(counts: np.ndarray) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes off each count."""
     n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     cuts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-    cut = cuts[np.minimum(counts, 3).astype(int)]
-    size = int(contexts.max()) + 1
-    total = np.bincount(contexts, counts, size)
-    return (counts - cut) / total[contexts], np.bincount(contexts, cut, size) / np.maximum(total, 1)
+    return cuts[np.minimum(counts, 3).astype(int)]
 
 
 class CharModel:
     """Interpolated modified Kneser-Ney probabilities of packed 4-grams.
 
-    Seen 4-grams lie in one sorted array with their probabilities. Shorter
-    ones number at most 64 ** 3 and are kept in full.
+    For each length, the seen n-grams lie in one sorted array with their
+    probabilities, and their contexts in another with the share that each
+    hands to the shorter n-grams. All characters never seen count as one.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         order = np.argsort(grams)
-        self.grams, counts = grams[order].astype(np.int32), counts[order].astype(np.float64)
-        levels = [(self.grams, counts)]
+        seen = [(grams[order], counts[order])]
         for n in range(ORDER - 1, 0, -1):  # a shorter gram counts once for each character seen before it
-            levels.append(np.unique(levels[-1][0] & ((1 << BITS * n) - 1), return_counts=True))
-        lower = np.full(1, 1 / CLASSES)
-        for n, (keys, seen) in enumerate(reversed(levels), 1):
-            kept, handed = _discounted(seen, keys >> BITS)
-            if n == ORDER:
-                self.values = np.log2(kept + handed[keys >> BITS] * lower[keys & (len(lower) - 1)]).astype(np.float32)
-                rest = np.ones(CLASSES ** (ORDER - 1))
-                rest[: len(handed)] = np.where(np.bincount(keys >> BITS, minlength=len(handed)) > 0, handed, 1)
-                self.handed, self.lower = np.log2(rest).astype(np.float32), np.log2(lower).astype(np.float32)
-                break
-            share = np.ones(CLASSES ** (n - 1))
-            share[: len(handed)] = np.where(np.bincount(keys >> BITS, minlength=len(handed)) > 0, handed, 1)
-            full = np.repeat(share, CLASSES) * lower[np.arange(CLASSES**n) & (len(lower) - 1)]
-            full[keys] += kept
-            lower = full
-
-    def direct_table(self) -> np.ndarray:
-        """Log probability of every possible 4-gram by its packed number, for scoring long runs of text."""
-        every = (self.handed.reshape(CLASSES, -1, 1) + self.lower.reshape(1, -1, CLASSES)).astype(np.float16).ravel()
-        every[self.grams] = self.values
-        return every
-
-    def bits_per_character(self, texts: list[str], table: np.ndarray | None = None) -> np.ndarray:
+            seen.append(np.unique(_last(seen[-1][0], n), return_counts=True))
+        self.unseen = 1 / (len(seen[-1][0]) + 1)
+        self.levels: list[tuple] = []
+        for keys, often in reversed(seen):
+            contexts, of = np.unique(keys >> np.uint64(BITS), return_inverse=True)
+            cut, total = _discounts(often), np.bincount(of, often)
+            handed = np.bincount(of, cut) / total
+            shorter = self.probabilities(keys, len(self.levels))
+            self.levels.append((keys, (often - cut) / total[of] + handed[of] * shorter, contexts, handed))
+
+    def probabilities(self, grams: np.ndarray, n: int = ORDER) -> np.ndarray:
+        """Probability of each gram's last unit after the ``n - 1`` units before it."""
+        if n == 0:
+            return np.full(len(grams), self.unseen)
+        keys, values, contexts, handed = self.levels[n - 1]
+        grams = _last(grams, n)
+        at, known = _find(keys, grams)
+        out = values[at]
+        if not known.all():
+            rest = grams[~known]
+            at, continued = _find(contexts, rest >> np.uint64(BITS))
+            out[~known] = np.where(continued, handed[at], 1) * self.probabilities(rest, n - 1)
+        return out
+
+    def bits_per_character(self, texts: list[str]) -> np.ndarray:
         """Mean surprise of each text; 0 for an empty one. Perplexity is 2 to this power."""
         if not texts:
             return np.zeros(0)
         grams, starts, inside = packed_grams(texts)
         if not len(grams):
             return np.zeros(len(texts))
-        values = (self.direct_table() if table is None else table)[grams]
-        values[~inside] = 0
-        sums = np.add.reduceat(np.append(values, np.float16(0)), starts, dtype=np.float64)
-        return -sums / np.maximum(1, np.fromiter(map(len, texts), np.int64, len(texts)))
+        values = np.zeros(len(grams) + 1)
+        values[:-1][inside] = np.log2(self.probabilities(grams[inside]))
+        return -np.add.reduceat(values, starts) / np.maximum(1, np.fromiter(map(len, texts), np.int64, len(texts)))

@@ -82,11 +82,11 @@ def count_character_grams(texts: DataFrame) -> DataFrame:
             for language, rows in by_language(languages, own):
                 grams, counts = count_grams([own[i] for i in rows])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(counts)],
+                    [pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
                     names=["lang", "gram", "count"],
                 )
 
-    found = texts.mapInArrow(run, "lang string, gram int, count bigint")
+    found = texts.mapInArrow(run, "lang string, gram bigint, count bigint")
     return found.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -110,12 +110,12 @@ def quality_verdicts(
     """
     language = F.when(F.col(lang_col).rlike("^[a-z]{2,3}$"), F.col(lang_col)).otherwise("other")
     own = docs.select(F.col(id_col).alias("id"), language.alias("lang"), F.col(text_col).alias("text"))
-    # at most 64 ** 4 grams for each language, and far fewer in practice: the alphabet is folded to 64 classes
+    # distinct 4-grams only: some hundred thousand for a language, growing far more slowly than the text
     counted = count_character_grams(own.select("lang", "text")).toArrow()
     tables = {}
     for name in counted.column("lang").unique().to_pylist():
         part = counted.filter(pa.compute.equal(counted.column("lang"), name))
-        tables[name] = (part.column("gram").to_numpy(), part.column("count").to_numpy())
+        tables[name] = (part.column("gram").to_numpy().view(np.uint64), part.column("count").to_numpy())
     models = docs.sparkSession.sparkContext.broadcast({name: CharModel(*t) for name, t in tables.items()})
     scored = keep(_scores(own, models), "text-scores")
 
@@ -152,17 +152,11 @@ def _scores(own: DataFrame, models) -> DataFrame:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches):
-        tables = {}
         for batch in batches:
             ids, (languages, texts) = batch.column(0), (batch.column(i).to_pylist() for i in (1, 2))
             bits = np.zeros(len(texts))
             for language, rows in by_language(languages, texts):
-                model = models.value[language]
-                if language not in tables:
-                    if len(tables) >= 4:  # a table takes 32 MB
-                        tables.pop(next(iter(tables)))
-                    tables[language] = model.direct_table()
-                bits[rows] = model.bits_per_character([texts[i] for i in rows], tables[language])
+                bits[rows] = models.value[language].bits_per_character([texts[i] for i in rows])
             counts = np.array([base_counts(t) for t in texts], np.int64).reshape(-1, len(names))
             lengths = np.fromiter((len(t or "") for t in texts), np.int64, len(texts))
             yield pa.RecordBatch.from_arrays(

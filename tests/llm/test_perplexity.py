@@ -31,12 +31,23 @@ def test_counts_equal_plain_rules(texts):
 
 def test_model_is_a_probability_distribution():
     model = CharModel(*count_grams([prose(random.Random(1), 3_000), "Ünï çødé 🎈"]))
-    table = np.exp2(model.direct_table().astype(float)).reshape(-1, 64).sum(axis=1)
-    assert np.allclose(table, 1, atol=0.01)
+    characters = np.append(model.levels[0][0], np.uint64(0xFFFE))  # all that were seen, and one that was not
+    contexts = np.append(model.levels[3][2], np.uint64(0xFFFE))
+    every = (contexts[:, None] << np.uint64(16) | characters).ravel()
+    table = model.probabilities(every).reshape(len(contexts), -1).sum(axis=1)
+    assert np.allclose(table, 1, atol=1e-9)
     usual, odd = model.bits_per_character([prose(random.Random(2), 200), "zq xj kvw qqz jxk " * 20])
     assert usual < 2 < 4 < odd
 
 
+def test_model_tells_every_character_apart():
+    rng = random.Random(3)
+    usual = [" ".join("".join(rng.choice("αβγδε") for _ in range(4)) for _ in range(500))]  # made up
+    model = CharModel(*count_grams(usual))
+    same, shifted = model.bits_per_character([usual[0], usual[0].translate({ord(a): ord(a) + 24 for a in "αβγδε"})])
+    assert same < 3 < 4 < shifted
+
+
 def test_verdicts(spark, docs, texts, no_docs):
     rng = random.Random(6)
     rows = [(i, prose(rng, 300), "en") for i in range(150)]
