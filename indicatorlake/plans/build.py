@@ -16,6 +16,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,14 @@ log = logging.getLogger(__name__)
 # Names of the build's sources, in build order.
 SOURCE_NAMES = ("survey", "publisher_bundle", "trade_gaps", "tax_effort", "secrecy_index", "seizure_value")
 
+# How the names of the workbooks start that a source reads; the others read none.
+SOURCE_WORKBOOKS = {
+    "survey": presets.SURVEY_PREFIX,
+    "publisher_bundle": presets.ASSESSMENT_PREFIX,
+    "trade_gaps": presets.TRADE_GAP_PREFIX,
+    "tax_effort": presets.TAX_EFFORT_PREFIX,
+}
+
 # Value of the ``source`` column each build source stamps.
 SOURCE_STAMPS = {
     "survey": (presets.SURVEY_SOURCE,),
@@ -220,9 +230,10 @@ def stage_sources(t: Tables, table_path: str, mode: BuildMode, names: tuple[str,
     except Exception as exc:
         faults["country classifiers"] = _first_line(exc)
     rows_at = None
+    read = [F.col("workbook").startswith(SOURCE_WORKBOOKS[name]) for name in names if name in SOURCE_WORKBOOKS]
     try:
-        if "cells" not in t.sheet_cells.columns:  # else assembled and stored already
-            ordered = sheet_rows(t.sheet_cells).sortWithinPartitions("workbook", "sheet_index", "row_num")
+        if read and "cells" not in t.sheet_cells.columns:  # else assembled and stored already
+            ordered = sheet_rows(t.sheet_cells.where(reduce(or_, read))).sortWithinPartitions("workbook", "sheet_index", "row_num")
             rows_at = store.stage_table(ordered, f"{table_path}/_sheet_rows")
             t = t.replaced(sheet_cells=store.read_staged(t.spark, f"{table_path}/_sheet_rows", rows_at))
     except Exception as exc:  # sources that need the workbooks then fail by themselves

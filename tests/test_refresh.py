@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from indicatorlake import presets
 from indicatorlake.plans import build
 from indicatorlake.plans.refresh import read_refreshed_table, refresh_indicator_table
 from indicatorlake.sources import store
@@ -57,3 +58,18 @@ def test_a_failed_refresh_leaves_the_previous_table(spark, sf001, tmp_path):
     assert same_rows(rows_of(read_refreshed_table(spark, stored)), old)
     plain = spark.read.parquet(stored)
     assert same_rows(rows_of(plain.select(read_refreshed_table(spark, stored).columns)), old)
+
+
+def test_only_workbooks_of_the_named_sources_are_assembled(spark, sf001, tmp_path, monkeypatch):
+    books, stage = [], store.stage_table
+
+    def noted(df, path, *rest):
+        if path.endswith("_sheet_rows"):
+            books.append({r[0] for r in df.select("workbook").distinct().collect()})
+        return stage(df, path, *rest)
+
+    monkeypatch.setattr(store, "stage_table", noted)
+    build.stage_sources(Tables(spark, sf001), f"{tmp_path}/t", build.BuildMode(), ("seizure_value",))
+    assert books == []
+    build.stage_sources(Tables(spark, sf001), f"{tmp_path}/t", build.BuildMode(), ("publisher_bundle",))
+    assert len(books) == 1 and books[0] and all(b.startswith(presets.ASSESSMENT_PREFIX) for b in books[0])
