compare_indicator_tables: sort observations once, sum only those that differ

Symptom: Comparing two large tables spilled to disk: counting repeats and summing runs kept hash tables of nearly all rows in each task, and all rows were shuffled twice.
Evidence: the profiler at 0.09 GB showed 568 MB of shuffle written, 618 MB read and no spill yet; comparing 19.5 million stored rows with 2 GB of memory spilled 2630 MB, and one task used up to 826 MB.
Fix: Bring the rows of an observation together in one shuffle and one sort, follow the balance of old and new rows along the sorted values, and sum only observations that differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1991 -> 2080 s, shuffle 6.24 -> 5.08 GB, spill 0.86 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 25 -> 43 s, peak JVM execution memory of a task 1065 -> 403 MB; at 6 GB of input CPU 9181 -> 7887 s, shuffle 36.37 -> 29.82 GB, spill 16.29 -> 9.88 GB, read 6.80 -> 6.80 GB, longest task 145 -> 46 s, peak JVM execution memory of a task 2248 -> 680 MB.

@@ -18,38 +18,31 @@ def compare_indicator_tables(old: DataFrame, new: DataFrame, tolerance: float =
     not the same on both sides, repeats included. Classifier columns are
     ignored.
 
-    Equal values are counted where they lie, before the one shuffle that
-    brings an observation together; there sorted neighbours are compared, so
-    no observation's rows are ever gathered in memory.
+    One shuffle brings an observation's rows together, sorted by token and value.
+    Going through them, old and new rows must be balanced wherever a run of
+    equal values ends. Only observations that differ are then summed, so no
+    task holds a table of all observations, or one observation's rows, in memory.
     """
 
-    def side(table: DataFrame, is_new: int) -> DataFrame:
-        return table.select(*KEYS, "value_meta", "value", F.lit(1 - is_new).alias("old"), F.lit(is_new).alias("new"))
+    def side(table: DataFrame, is_new: bool) -> DataFrame:
+        return table.select(*KEYS, "value_meta", "value", F.lit(is_new).alias("is_new"))
 
-    counted = (
-        side(old, 0).unionAll(side(new, 1))
-        .groupBy(*KEYS, "value_meta", "value")
-        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-    )
-    order = Window.partitionBy(*KEYS).orderBy("value_meta", "value")
+    observation = Window.partitionBy(*KEYS)
+    order = observation.orderBy("value_meta", "value")
     before = F.lag(F.struct("value_meta", "value")).over(order)
     near = F.abs(F.col("value") - before["value"]) <= tolerance * F.greatest(F.abs("value"), F.abs(before["value"]))
-    starts = ~(F.col("value_meta").eqNullSafe(before["value_meta"]) & F.coalesce(near, F.lit(False)))
-    numbered = counted.withColumn("starts", starts.cast("int")).withColumn("same", F.sum("starts").over(order))
-
-    def total(name: str):
-        return F.sum(F.when(F.col("value").isNotNull(), F.col(name))).alias(f"{name}_valued"), F.sum(
-            F.when(F.col(name) > 0, F.col("value") * F.col(name))
-        ).alias(f"{name}_sum")
-
-    values = numbered.groupBy(*KEYS, "same").agg(F.sum("old").alias("old"), F.sum("new").alias("new"), *total("old"), *total("new"))
-    sums = [F.sum(c).alias(c) for c in ("old", "new", "old_valued", "new_valued", "old_sum", "new_sum")]
-    changed = values.groupBy(*KEYS).agg(F.max(F.col("old") != F.col("new")).alias("differs"), *sums).where("differs")
-    return changed.select(
-        *KEYS,
-        F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed").otherwise("revised").alias("change"),
-        F.col("old").alias("old_rows"),
-        F.col("new").alias("new_rows"),
-        F.when(F.col("old_valued") > 0, F.col("old_sum") / F.col("old_valued")).alias("old_value"),
-        F.when(F.col("new_valued") > 0, F.col("new_sum") / F.col("new_valued")).alias("new_value"),
+    same = F.col("value").eqNullSafe(before["value"]) | F.coalesce(near, F.lit(False))
+    starts = ~(F.col("value_meta").eqNullSafe(before["value_meta"]) & same)
+    surplus = F.when(F.col("is_new"), 1).otherwise(-1)
+    earlier = F.sum(surplus).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    rows = side(old, False).unionAll(side(new, True)).withColumns({"starts": starts, "earlier": earlier})
+    differs = F.max(F.col("starts") & (F.col("earlier") != 0)).over(observation) | (F.sum(surplus).over(observation) != 0)
+    changed = rows.withColumn("differs", differs).where("differs").groupBy(*KEYS).agg(
+        F.count_if(~F.col("is_new")).alias("old_rows"),
+        F.count_if("is_new").alias("new_rows"),
+        F.avg(F.when(~F.col("is_new"), F.col("value"))).alias("old_value"),
+        F.avg(F.when(F.col("is_new"), F.col("value"))).alias("new_value"),
     )
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("revised")
+    return changed.select(*KEYS, change.alias("change"), "old_rows", "new_rows", "old_value", "new_value")
