seizure_value_nearest_price: find prices without shuffling the seizures anew for each level

Symptom: Valuing seizures at the nearest price shuffled several times the size of its input, most of it copies of the seizure table.
Evidence: At 0.07 GB the profiler showed 545 MB of shuffle written, 971 MB read and 15.7 million rows read; the plan removed repeated cases in five separate shuffles, one for each set of columns that a price level needed.
Fix: Work out medians from the price table alone, for years with prices and years halfway between two, and look them up for the places, drugs and years of the seizures, so that all steps share one shuffle of the cases. Lists of price years are broadcast only while the price table is small.
Effect: at 1 GB of input CPU 1012 -> 507 s, shuffle 4.90 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4046 -> 1737 s, shuffle 29.59 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 1.67 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1003 -> 541 s, shuffle 4.91 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.27 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from indicatorlake import presets
 from indicatorlake.functions.text import sale_value, scale_unit_price
-from indicatorlake.operators.joins import resolve_country
+from indicatorlake.operators.joins import broadcast_if_small, resolve_country
 
 KEY = ["country_name", "drug", "year"]
 
@@ -138,8 +138,9 @@ def value_at_nearest_price(prices: DataFrame, seizures: DataFrame, aliases: Data
     equally close; the median of their prices applies. Drugs without any price have level
     ``none`` and no value. A case that was submitted several times counts once.
 
-    Seizures are summed by place, drug and year before they meet a price, and
-    medians are worked out once for each such key.
+    Medians are worked out from the prices alone, for every year with prices and every
+    year halfway between two of them; any other year is nearest to one of these. So cases are
+    told apart in one shuffle, and summed by place, drug and year before they meet a price.
     """
     unit = scale_unit_price("typical_usd", "unit", {presets.GRAM_UNIT: presets.GRAMS_PER_KILOGRAM, presets.KILOGRAM_UNIT: 1.0})
     usable = prices.withColumn("price", unit).where(F.col("price").isNotNull() & F.col("year").isNotNull())
@@ -147,27 +148,31 @@ def value_at_nearest_price(prices: DataFrame, seizures: DataFrame, aliases: Data
     cases = seizures.dropDuplicates(["case_id"]).where("kilograms is not null and reference_year is not null")
     place = ["country", "region", "sub_region", "drug_name", "reference_year"]
     sums = cases.groupBy(*place).agg(F.count(F.lit(1)).alias("seizures"), F.sum("kilograms").alias("kilograms"))
-    sums = resolve_country(sums, "country", aliases, out_col="iso3")
+    sums = resolve_country(sums, "country", aliases, out_col="iso3", names=seizures.select("country"))
+
+    def nearest(year: str) -> Column:
+        away = F.array_min(F.transform("years", lambda y: F.abs(y - F.col(year))))
+        return F.filter("years", lambda y: F.abs(y - F.col(year)) == away)
+
+    at = {level: F.col(column) if column else F.lit("everywhere") for level, column in PRICE_LEVELS}
+    places = F.array(*[F.struct(F.lit(level).alias("level"), place.alias("place")) for level, place in at.items()])
+    key = ["level", "place", "drug_name"]
+    known = priced.select(F.col("drug").alias("drug_name"), "year", "price", F.inline(places)).where("place is not null")
+    years = known.groupBy(*key).agg(F.sort_array(F.collect_set("year")).alias("years"))  # calendar years only
+    halfway = F.transform("years", lambda y, i: F.floor((y + F.get("years", i + 1)) / 2))
+    asked = years.select(*key, "years", F.explode(F.array_union("years", F.array_compact(halfway))).alias("at_year"))
+    chosen = asked.select(*key, "at_year", F.explode(nearest("at_year")).alias("year"))
+    medians = chosen.join(known, [*key, "year"]).groupBy(*key, "at_year").agg(F.median("price").alias("price"))
 
     wanted = [c for _, c in PRICE_LEVELS if c] + ["drug_name", "reference_year"]
     open_keys = sums.select(*wanted).distinct()
-    found = None
-    for number, (level, column) in enumerate(PRICE_LEVELS):
-        at = F.col(column) if column else F.lit("everywhere")
-        known = priced.where(at.isNotNull()).select(F.col("drug").alias("of_drug"), at.alias("of_place"), F.col("year").alias("of_year"), "price")
-        keys = open_keys.select(at.alias("place"), "drug_name", "reference_year").where("place is not null").distinct()
-        years = known.groupBy("of_drug", "of_place").agg(F.collect_set("of_year").alias("years"))  # calendar years only
-        here = (F.col("drug_name") == F.col("of_drug")) & (F.col("place") == F.col("of_place"))
-        away = F.transform("years", lambda y: F.abs(y - F.col("reference_year")))
-        nearest = F.filter("years", lambda y: F.abs(y - F.col("reference_year")) == F.array_min(away))
-        chosen = keys.join(years, here).select("place", "drug_name", "reference_year", F.explode(nearest).alias("price_year"))
-        medians = chosen.join(known, here & (F.col("price_year") == F.col("of_year"))).groupBy("place", "drug_name", "reference_year").agg(F.median("price").alias("price"))
-        level_prices = medians.select(F.lit(number).alias("number"), F.lit(level).alias("level"), "place", "drug_name", "reference_year", "price")
-        found = level_prices if found is None else found.unionByName(level_prices)
-
-    places = F.array(*[F.struct(F.lit(n).alias("number"), (F.col(c) if c else F.lit("everywhere")).alias("place")) for n, (_, c) in enumerate(PRICE_LEVELS)])
-    offers = open_keys.select("*", F.inline(places)).join(found, ["number", "place", "drug_name", "reference_year"])
-    best = offers.groupBy(*[F.col(c).alias(f"of_{c}") for c in wanted]).agg(F.min(F.struct("number", "level", "price")).alias("best"))
+    for level, place in at.items():
+        here = years.where(F.col("level") == level).select(F.col("place").alias("at"), "drug_name", F.struct("level", "place", "years").alias(f"{level}_prices"))
+        open_keys = open_keys.withColumn("at", place).join(broadcast_if_small(here, bound=prices), ["at", "drug_name"], "left")
+    placed = open_keys.select(*wanted, F.coalesce(*[f"{level}_prices" for level in at]).alias("found")).select(*wanted, "found.*")
+    at_year = F.when(F.size(nearest("reference_year")) == 1, F.get(nearest("reference_year"), F.lit(0))).otherwise(F.col("reference_year"))
+    offers = placed.withColumn("at_year", at_year).join(medians, [*key, "at_year"])
+    best = offers.select(*[F.col(c).alias(f"of_{c}") for c in wanted], F.struct("level", "price").alias("best"))
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in wanted]
     return (
         sums.join(best, same, "left")

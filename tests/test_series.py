@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from indicatorlake import jobs
 from indicatorlake.functions.country import fold_country_name
 from indicatorlake.operators.joins import alias_index
-from indicatorlake.plans import series
+from indicatorlake.plans import seizures, series
 from indicatorlake.sources.tables import Tables
 from tests.conftest import rows_of, same_rows
 
@@ -137,3 +138,30 @@ def test_nearest_prices(spark, request, where):
                 medians[key] = statistics.median([v for y, vs in of.items() if abs(y - key[3]) == gap for v in vs])
             entry[2] = (entry[2] or 0.0) + s["kilograms"] * medians[key]
     assert same_rows(rows_of(jobs.seizure_value_nearest_price(spark, folder)), [(*k, *v) for k, v in out.items()])
+
+
+def test_nearest_years_and_empty_fields(spark):
+    prices = spark.createDataFrame(
+        [("Aland", "R", "S", "x", "Kilograms", 2000, 10.0), ("Aland", "R", "S", "x", "Kilograms", 2004, 20.0), ("Aland", "R", "S", "x", "Grams", 2004, 0.06),
+         ("Aland", "R", "S", "x", "Kilograms", 2007, 70.0), (None, "R", None, "y", "Kilograms", 2000, 5.0), ("Aland", "R", "S", None, "Kilograms", 2000, 9.0),
+         ("Aland", "R", "S", "z", "Tablets", 2000, 9.0), ("Aland", "R", "S", "z", "Kilograms", None, 9.0)],
+        "country_territory string, region string, sub_region string, drug string, unit string, year bigint, typical_usd double")
+    cases = spark.createDataFrame(
+        [("1", "Aland", "R", "S", "x", 2002, 1.0), ("1", "Aland", "R", "S", "x", 2002, 1.0), ("2", "Aland", "R", "S", "x", 2001, 1.0),
+         ("3", "Aland", "R", "S", "x", 2005, 1.0), ("4", "Aland", "R", "S", "x", 1990, 1.0), ("5", None, None, None, "x", 2030, 2.0),
+         ("6", "Aland", "R", "S", "y", 1990, 1.0), ("7", "Aland", "R", "S", None, 1990, 1.0), ("8", "Aland", "R", "S", "z", 1990, 1.0),
+         ("9", "Aland", "R", "S", "x", None, 1.0), ("10", "Aland", "R", "S", "x", 1990, None)],
+        "case_id string, country string, region string, sub_region string, drug_name string, reference_year bigint, kilograms double")
+    aliases = spark.createDataFrame([("Aland", "ALA")], "alias string, iso3 string")
+    valued = seizures.value_at_nearest_price(prices, cases, aliases)
+    assert same_rows(rows_of(valued), [
+        ("ALA", 2002, "country", 1, 1.0, 20.0), ("ALA", 2001, "country", 1, 1.0, 10.0), ("ALA", 2005, "country", 1, 1.0, 40.0),
+        ("ALA", 1990, "country", 1, 1.0, 10.0), (None, 2030, "world", 1, 2.0, 140.0), ("ALA", 1990, "region", 1, 1.0, 5.0),
+        ("ALA", 1990, "none", 2, 2.0, None),
+    ])
+
+
+def test_nearest_prices_share_one_shuffle_of_the_cases(spark, sf001):
+    plan = jobs.seizure_value_nearest_price(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = re.findall(r"FileScan parquet \[(case_id[^]]*)]", re.sub(r"#\d+L?", "", plan))
+    assert read and len(set(read)) == 1  # Spark shuffles anew for each set of columns
